@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft.config import read_input
+from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean
-from tillcraft.operators.paging import PAGE_DEFAULT, page
-from tillcraft.plans import gold
+from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
+from tillcraft.plans import gold, reports
+from tillcraft.plans.scoring import CommentScorer
+from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
 
 
@@ -47,3 +50,216 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time revenue, quantity, mean price and transactions per product."""
     return gold.sales_by_product(_silver_sales(spark, data_dir))
+
+
+def discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated totals that disagree with quantity x price, per month and product."""
+    return reports.discrepancy_audit(_silver_sales(spark, data_dir))
+
+
+def sales_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze sale accounted for as kept, duplicate or rejected by rule."""
+    return reports.sales_rejection_reasons(read_input(spark, data_dir, "sale_entries"))
+
+
+def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, quantity and transactions by product, country and month."""
+    return reports.sales_dashboard(_silver_sales(spark, data_dir))
+
+
+def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month and country."""
+    return reports.approx_distinct_buyers(_silver_sales(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile unit price per product."""
+    return reports.approx_price_quantiles(_silver_sales(spark, data_dir))
+
+
+def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze sale rendered as a JSON object."""
+    return reports.rows_to_json(read_input(spark, data_dir, "sale_entries"))
+
+
+def rank_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products by all-time revenue, highest first, numbered."""
+    return number_all(sales_by_product(spark, data_dir),
+                      [F.col("total_revenue").desc_nulls_first(), F.col("product").asc()])
+
+
+# ---------------------------------------------------------------- pages
+
+
+def page_sales(spark: SparkSession, data_dir: str, limit: int = 500, offset: int = 1000) -> DataFrame:
+    """One page of bronze sales in id order."""
+    return page(read_input(spark, data_dir, "sale_entries"), [F.col("id")], limit, offset)
+
+
+def page_feedback(spark: SparkSession, data_dir: str, limit: int = 200, offset: int = 100) -> DataFrame:
+    """One page of bronze feedback in id order."""
+    return page(read_input(spark, data_dir, "feedback_entries"), [F.col("id")], limit, offset)
+
+
+def page_campaign_products(spark: SparkSession, data_dir: str, limit: int = 10,
+                           offset: int = 5) -> DataFrame:
+    """One page of the bronze campaign map in id order."""
+    links = read_input(spark, data_dir, "campaign_links").select("id", "campaign_id", "product")
+    return page(links, [F.col("id")], limit, offset)
+
+
+def page_silver_sales(spark: SparkSession, data_dir: str, limit: int = 500, offset: int = 500) -> DataFrame:
+    """One page of clean sales by source id."""
+    return page(silver_sales(spark, data_dir), [F.col("source_id")], limit, offset)
+
+
+def page_sales_by_month(spark: SparkSession, data_dir: str, country: str | None = "France",
+                        product: str | None = None, limit: int = 100, offset: int = 10) -> DataFrame:
+    """One page of monthly aggregates, newest month first, optionally filtered by
+    exact country and product (None or '' means no filter)."""
+    rows = sales_by_month(spark, data_dir)
+    for column, value in (("country", country), ("product", product)):
+        if value:
+            rows = rows.filter(F.col(column) == F.lit(value))
+    order = [F.col("year").desc(), F.col("month").desc(), F.col("country").asc(), F.col("product").asc()]
+    return page(rows, order, limit, offset)
+
+
+def latest_runs(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+    """The newest run-log rows, newest first."""
+    log = read_input(spark, data_dir, "load_runs")
+    return page(log, [F.col("ingested_at").desc_nulls_first(), F.col("id").desc()], limit, 0,
+                max_limit=LOG_PAGE_MAX)
+
+
+def failed_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures, loaded rows and time per target table and month."""
+    return reports.failed_load_summary(read_input(spark, data_dir, "load_runs"))
+
+
+# ---------------------------------------------------------------- feedback
+
+
+def scorer(spark: SparkSession, data_dir: str, with_languages: bool = True) -> CommentScorer:
+    """The comment scorer built from the lexicon and language word-list tables."""
+    language_terms = read_input(spark, data_dir, "language_terms") if with_languages else None
+    return CommentScorer(read_input(spark, data_dir, "lexicon_terms"), language_terms)
+
+
+def filter_valid_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of bronze feedback with a user and a non-empty comment."""
+    return clean.filter_valid_feedback(read_input(spark, data_dir, "feedback_entries")).select("id")
+
+
+def enrich_feedback_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback joined to every map row of its campaign, unmatched feedback kept."""
+    return clean.enrich_feedback_product(read_input(spark, data_dir, "feedback_entries"),
+                                         read_input(spark, data_dir, "campaign_links"))
+
+
+def one_product_per_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product each campaign resolves to (lowest map id) and its map row count."""
+    return clean.one_product_per_campaign(read_input(spark, data_dir, "campaign_links"))
+
+
+def _distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (read_input(spark, data_dir, "feedback_entries").select("comment")
+            .filter(F.col("comment").isNotNull()).distinct())
+
+
+def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected language of each distinct bronze comment."""
+    model = LanguageModel(read_input(spark, data_dir, "language_terms"))
+    return model.detect(_distinct_comments(spark, data_dir), "comment").select("comment", "lang")
+
+
+def translate_to_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-by-word English gloss of each distinct bronze comment."""
+    model = LanguageModel(read_input(spark, data_dir, "language_terms"))
+    found = model.detect(_distinct_comments(spark, data_dir), "comment")
+    return model.translate(found, "comment", "lang").select("comment", "lang", "english")
+
+
+def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment score of each distinct bronze comment as written."""
+    return (scorer(spark, data_dir, with_languages=False)
+            .score_distinct(_distinct_comments(spark, data_dir), "comment", translate=False)
+            .select("comment", "sentiment_score"))
+
+
+def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and label of each distinct bronze comment as written."""
+    return (scorer(spark, data_dir, with_languages=False)
+            .score_distinct(_distinct_comments(spark, data_dir), "comment", translate=False)
+            .select("comment", "sentiment_score", "sentiment_label"))
+
+
+def _unscored_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unscored_silver_feedback(read_input(spark, data_dir, "feedback_entries"),
+                                    read_input(spark, data_dir, "campaign_links"))
+
+
+def score_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language, English gloss, score and label of each distinct clean comment."""
+    comments = _unscored_feedback(spark, data_dir).select("comment").distinct()
+    return (scorer(spark, data_dir).score_distinct(comments, "comment")
+            .select("comment", "lang", "english", "sentiment_score", "sentiment_label"))
+
+
+def _scored_feedback(spark: SparkSession, data_dir: str, keep_lang: bool = False) -> DataFrame:
+    rows = _unscored_feedback(spark, data_dir).drop("sentiment_score", "sentiment_label")
+    scored = scorer(spark, data_dir).annotate(rows, "comment")
+    return scored.select(*SILVER_FEEDBACK_COLUMNS, *(["lang"] if keep_lang else []))
+
+
+def silver_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, enriched and scored feedback."""
+    return _scored_feedback(spark, data_dir)
+
+
+def page_silver_feedback(spark: SparkSession, data_dir: str, limit: int = 100, offset: int = 50) -> DataFrame:
+    """One page of clean feedback by source id."""
+    return page(silver_feedback(spark, data_dir), [F.col("source_id")], limit, offset)
+
+
+def feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback count and mean score per campaign and product, null groups included."""
+    return gold.feedback_by_campaign(silver_feedback(spark, data_dir))
+
+
+def rank_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All campaign feedback groups, most feedback first, numbered."""
+    return number_all(feedback_by_campaign(spark, data_dir),
+                      [F.col("feedback_count").desc(), F.col("campaign_id").asc_nulls_first(),
+                       F.col("product").asc_nulls_first()])
+
+
+def sentiment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback volume, mean score and label counts by product and by campaign."""
+    return reports.sentiment_dashboard(silver_feedback(spark, data_dir))
+
+
+def comment_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language mix and mean score of clean feedback per product."""
+    return reports.comment_language_mix(_scored_feedback(spark, data_dir, keep_lang=True))
+
+
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sales beside its customers' sentiment."""
+    return reports.product_scorecard(sales_by_product(spark, data_dir), silver_feedback(spark, data_dir))
+
+
+def unmapped_campaign_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns whose feedback found no product, with near matches in the map."""
+    return reports.unmapped_campaign_feedback(_unscored_feedback(spark, data_dir),
+                                              read_input(spark, data_dir, "campaign_links"))
+
+
+def gold_feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign aggregate as written to gold: empty when any clean feedback row
+    lacks a campaign id, because such a row would break the table's NOT NULL key."""
+    silver = silver_feedback(spark, data_dir)
+    aggregate = gold.feedback_by_campaign(silver)
+    if silver.filter(F.col("campaign_id").isNull()).limit(1).count():
+        return aggregate.limit(0)
+    return aggregate
