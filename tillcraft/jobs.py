@@ -8,16 +8,20 @@ a fresh store below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft.config import read_input
 from tillcraft.functions.language import LanguageModel
-from tillcraft.operators import clean
+from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
-from tillcraft.plans import gold, reports
+from tillcraft.plans import gold, loads, refresh, reports
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
+from tillcraft.sources import csv_files, feedback_json, routing
+from tillcraft.sources.store import LayerStore
 
 
 def _silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +267,148 @@ def gold_feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     if silver.filter(F.col("campaign_id").isNull()).limit(1).count():
         return aggregate.limit(0)
     return aggregate
+
+
+# ---------------------------------------------------------------- loads and refresh
+
+
+def _seeded_store(spark: SparkSession, data_dir: str) -> LayerStore:
+    """A fresh store whose bronze tables hold the input bronze tables."""
+    store = LayerStore(spark)
+    store.declare()
+    store.replace("sales", read_input(spark, data_dir, "sale_entries"))
+    store.replace("feedback", read_input(spark, data_dir, "feedback_entries"))
+    store.replace("campaign_product", read_input(spark, data_dir, "campaign_links"))
+    return store
+
+
+def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind of every landed file: campaign map, sales, feedback or ignored."""
+    return routing.route_files(read_input(spark, data_dir, "csv_lines"),
+                               read_input(spark, data_dir, "feedback_files"))
+
+
+def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the accepted sales CSV files."""
+    return csv_files.read_sales_csv(read_input(spark, data_dir, "csv_lines"))
+
+
+def read_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-product pairs of the accepted map CSV files."""
+    return csv_files.read_campaign_csv(read_input(spark, data_dir, "csv_lines"))
+
+
+def read_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the accepted feedback JSON files."""
+    return feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
+
+
+def parse_feedback_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of the accepted pushed payloads."""
+    return feedback_json.parse_feedback_payloads(read_input(spark, data_dir, "feedback_posts"))
+
+
+def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-or-reject verdict and row count of every routed landed file."""
+    lines = read_input(spark, data_dir, "csv_lines")
+    files = read_input(spark, data_dir, "feedback_files")
+    _, sales = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
+    _, maps = csv_files.read_files(csv_files.campaign_rows(lines), lines, "campaign_product")
+    judged = feedback_json.judge_feedback_files(files)
+    feedback = judged.select("file_name", F.lit("feedback").alias("kind"), "accepted",
+                             F.when(F.col("accepted"), F.size("_records")).otherwise(0).cast("bigint").alias("data_rows"))
+    cols = ["file_name", "kind", "accepted", "data_rows"]
+    return sales.select(*cols).unionByName(maps.select(*cols)).unionByName(feedback)
+
+
+def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed sales rows appended to bronze sales under new increasing ids."""
+    store = _seeded_store(spark, data_dir)
+    appended, _ = loads.sales_load(store.table("sales"), read_input(spark, data_dir, "csv_lines"))
+    appended = appended.cache()
+    store.append("sales", appended)
+    return appended.select("file_name", "line_no", "id", *csv_files.SALES_COLUMNS)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New ids for feedback file records, above the bronze ids, in arrival order."""
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
+    base = merge.max_id(read_input(spark, data_dir, "feedback_entries"))
+    return merge.assign_ids(records, "file_name", "position", base).select("file_name", "position", "id")
+
+
+def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map rows that would be inserted: pairs unseen in bronze and earlier in the batch."""
+    rows = csv_files.read_campaign_csv(read_input(spark, data_dir, "csv_lines"))
+    return merge.insert_new(read_input(spark, data_dir, "campaign_links"), rows, loads.MAP_KEY,
+                            ["file_name", "line_no"]).select("file_name", "line_no", "campaign_id", "product")
+
+
+def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback records that would be inserted when the first write per key wins."""
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
+    return merge.insert_new(read_input(spark, data_dir, "feedback_entries"), records, loads.FEEDBACK_KEY,
+                            ["file_name", "position"]).select(
+        "file_name", "position", "username", "feedback_date", "campaign_id", "comment")
+
+
+def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze feedback after merging the feedback files, last comment winning."""
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
+    merged = merge.upsert_last_wins(read_input(spark, data_dir, "feedback_entries"), records,
+                                    loads.FEEDBACK_KEY, ["file_name", "position"], ["comment"])
+    return merged.select("origin_id", F.col("first_file_name").alias("first_file"), "first_position",
+                         "username", "feedback_date", "campaign_id", "comment", "action")
+
+
+def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted, updated and skipped rows per routed file for one load of all files."""
+    lines = read_input(spark, data_dir, "csv_lines")
+    _, sales = loads.sales_load(read_input(spark, data_dir, "sale_entries"), lines)
+    _, maps = loads.campaign_load(read_input(spark, data_dir, "campaign_links"), lines)
+    _, feedback = loads.feedback_load(read_input(spark, data_dir, "feedback_entries"),
+                                      read_input(spark, data_dir, "feedback_files"))
+    parts = [(sales, "sales"), (maps, "campaign_product"), (feedback, "feedback")]
+    out = None
+    for counts, table in parts:
+        ok = F.col("accepted")
+        rows = counts.select("file_name", F.lit(table).alias("table_name"),
+                             *[F.when(ok, F.col(c)).otherwise(0).cast("bigint").alias(f"rows_{c}")
+                               for c in ("inserted", "updated", "skipped")])
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _load_job(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    store = _seeded_store(spark, data_dir)
+    at = datetime.now()
+    if kind == "sales":
+        log = loads.load_sales_files(store, read_input(spark, data_dir, "csv_lines"), at)
+    elif kind == "campaign_product":
+        log = loads.load_campaign_files(store, read_input(spark, data_dir, "csv_lines"), at)
+    else:
+        log = loads.load_feedback_files(store, read_input(spark, data_dir, "feedback_files"), at)
+    return log.select("file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
+
+
+def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load routed sales files into a fresh store's bronze sales; one log row per file."""
+    return _load_job(spark, data_dir, "sales")
+
+
+def load_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load routed map files into a fresh store's bronze map; one log row per file."""
+    return _load_job(spark, data_dir, "campaign_product")
+
+
+def load_feedback_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load feedback files into a fresh store's bronze feedback; one log row per file."""
+    return _load_job(spark, data_dir, "feedback")
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh over a fresh store seeded with the bronze tables."""
+    store = _seeded_store(spark, data_dir)
+    log = refresh.refresh_all(store, read_input(spark, data_dir, "csv_lines"),
+                              read_input(spark, data_dir, "feedback_files"), scorer(spark, data_dir))
+    return log.select("file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
