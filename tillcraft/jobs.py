@@ -12,11 +12,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import read_input
+from tillcraft import schemas
+from tillcraft.config import fresh_location, read_input
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
-from tillcraft.plans import gold, loads, refresh, reports
+from tillcraft.plans import feedback_jobs, gold, loads, refresh, reports
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
@@ -412,3 +413,99 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     log = refresh.refresh_all(store, read_input(spark, data_dir, "csv_lines"),
                               read_input(spark, data_dir, "feedback_files"), scorer(spark, data_dir))
     return log.select("file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
+
+
+# ---------------------------------------------------------------- tables and maintenance
+
+
+def declare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the nine layer tables over a store whose bronze already holds data,
+    twice; report each table's column and row count."""
+    store = _seeded_store(spark, data_dir)
+    store.declare()
+    store.declare()
+    counts = store.row_counts()
+    sizes = spark.createDataFrame([(t, len(s.fields)) for t, s in schemas.LAYER_TABLES.items()],
+                                  "table_name string, column_count int")
+    return sizes.join(counts, "table_name").select("table_name", "column_count", "row_count")
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every layer table for bronze as given and silver and gold as built."""
+    sales = read_input(spark, data_dir, "sale_entries")
+    silver = build_silver_sales(sales)
+    feedback = _unscored_feedback(spark, data_dir)
+    campaign_gold = gold.feedback_by_campaign(feedback)
+    if feedback.filter(F.col("campaign_id").isNull()).limit(1).count():
+        campaign_gold = campaign_gold.limit(0)
+    tables = [("sales", sales), ("feedback", read_input(spark, data_dir, "feedback_entries")),
+              ("campaign_product", read_input(spark, data_dir, "campaign_links")),
+              ("ingestion_log", read_input(spark, data_dir, "load_runs")),
+              ("silver_sales", silver), ("silver_feedback", feedback),
+              ("gold_sales_by_month", gold.sales_by_month(silver)),
+              ("gold_sales_by_product", gold.sales_by_product(silver)),
+              ("gold_feedback_by_campaign", campaign_gold)]
+    out = None
+    for name, df in tables:
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales written as a table partitioned by year and month, read back whole."""
+    path = fresh_location(spark, "silver-sales-by-month")
+    rows = silver_sales(spark, data_dir)
+    (rows.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
+     .write.partitionBy("year", "month").parquet(path))
+    back = spark.read.parquet(path)
+    return back.select(*SILVER_SALES_COLUMNS, F.col("year").cast("int"), F.col("month").cast("int"))
+
+
+def receive_feedback_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt report of every pushed payload: accepted, records received and stored."""
+    store = _seeded_store(spark, data_dir)
+    report, stored = feedback_jobs.receive_feedback_posts(store.table("feedback"),
+                                                          read_input(spark, data_dir, "feedback_posts"))
+    stored = stored.cache()
+    base = merge.max_id(store.table("feedback"))
+    keyed = stored.withColumn("_arrival", F.struct("received_at", "post_id"))
+    store.replace("feedback", store.table("feedback").unionByName(
+        store.conform("feedback", merge.assign_ids(keyed, "_arrival", "position", base))))
+    return report
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NOT NULL and UNIQUE violations in the candidate silver and gold rows."""
+    silver = _silver_sales(spark, data_dir)
+    feedback = _unscored_feedback(spark, data_dir)
+    parts = [
+        merge.constraint_violations(silver, "silver_sales",
+                                    ["username", "sale_date", "country", "product", "quantity", "unit_price"],
+                                    ["source_id"]),
+        merge.constraint_violations(feedback, "silver_feedback", ["username"], ["source_id"]),
+        merge.constraint_violations(gold.sales_by_month(silver), "gold_sales_by_month",
+                                    ["year", "month", "country", "product"], ["year", "month", "country", "product"]),
+        merge.constraint_violations(gold.sales_by_product(silver), "gold_sales_by_product",
+                                    ["product"], ["product"]),
+        merge.constraint_violations(gold.feedback_by_campaign(feedback), "gold_feedback_by_campaign",
+                                    ["campaign_id"], ["campaign_id", "product"], null_safe_unique=True),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def backfill_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score unscored clean feedback from the comment as written, and log the run."""
+    store = _seeded_store(spark, data_dir)
+    store.replace("silver_feedback", _unscored_feedback(spark, data_dir).withColumn("id", F.col("source_id")))
+    return feedback_jobs.backfill_sentiment(store, scorer(spark, data_dir, with_languages=False), datetime.now())
+
+
+def backfill_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay landed feedback files one landing day at a time into persisted state."""
+    store = _seeded_store(spark, data_dir)
+    return feedback_jobs.backfill_by_landing_day(store, read_input(spark, data_dir, "feedback_files"),
+                                                 scorer(spark, data_dir))

@@ -47,9 +47,10 @@ class LayerStore:
         return self.spark.table(self.qualified(table))
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` with the table's columns, in order and types."""
+        """``df`` with the table's columns, in order and types; absent ones are null."""
         schema = schemas.LAYER_TABLES[table]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                           .cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append(self, table: str, df: DataFrame) -> None:
         self.conform(table, df).write.insertInto(self.qualified(table))
