@@ -23,6 +23,8 @@ from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_si
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
 from tillcraft.sources import csv_files, feedback_json, routing
 from tillcraft.sources.store import LayerStore
+from tillcraft.streaming.feedback_ingest import FeedbackIngest, landed_stream
+from tillcraft.streaming.sales_files import SalesFileIngest
 
 
 def _silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,3 +511,30 @@ def backfill_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _seeded_store(spark, data_dir)
     return feedback_jobs.backfill_by_landing_day(store, read_input(spark, data_dir, "feedback_files"),
                                                  scorer(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pushed payloads into bronze feedback, run twice from the same
+    checkpoint to show a restart adds nothing; the records stored."""
+    location = fresh_location(spark, "feedback-stream")
+    posts = read_input(spark, data_dir, "feedback_posts")
+    ingest = FeedbackIngest(spark, read_input(spark, data_dir, "feedback_entries"),
+                            f"{location}/stored", f"{location}/checkpoint")
+    for _ in range(2):
+        ingest.run_available(landed_stream(spark, data_dir, "feedback_posts.parquet", posts.schema))
+    return ingest.stored().select("post_id", "position", "username", "feedback_date", "campaign_id", "comment")
+
+
+def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed sales files into bronze sales, run twice from the same
+    checkpoint; one registry row per file."""
+    location = fresh_location(spark, "sales-stream")
+    lines = read_input(spark, data_dir, "csv_lines")
+    ingest = SalesFileIngest(spark, read_input(spark, data_dir, "sale_entries"), location,
+                             f"{location}/checkpoint")
+    for _ in range(2):
+        ingest.run_available(landed_stream(spark, data_dir, "csv_lines.parquet", lines.schema))
+    return ingest.registry().select("file_name", "accepted", "rows_appended")
