@@ -21,7 +21,7 @@ from tillcraft.plans import feedback_jobs, gold, loads, refresh, reports
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
-from tillcraft.sources import csv_files, feedback_json, routing
+from tillcraft.sources import archive, csv_files, feedback_json, routing
 from tillcraft.sources.store import LayerStore
 from tillcraft.streaming.feedback_ingest import FeedbackIngest, landed_stream
 from tillcraft.streaming.sales_files import SalesFileIngest
@@ -538,3 +538,11 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         ingest.run_available(landed_stream(spark, data_dir, "csv_lines.parquet", lines.schema))
     return ingest.registry().select("file_name", "accepted", "rows_appended")
+
+
+def archive_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive accepted pushed feedback as one new JSON array file per receipt day."""
+    posts = read_input(spark, data_dir, "feedback_posts")
+    _, records = feedback_jobs.pushed_records(posts)
+    counts = archive.archive_feedback(records, fresh_location(spark, "feedback-archive"))
+    return counts.select("archive_date", "record_count")
