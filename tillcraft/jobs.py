@@ -17,7 +17,7 @@ from tillcraft.config import fresh_location, read_input
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
-from tillcraft.plans import feedback_jobs, gold, loads, refresh, reports
+from tillcraft.plans import feedback_jobs, gold, language_profiles, loads, refresh, reports
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
@@ -546,3 +546,9 @@ def archive_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     _, records = feedback_jobs.pushed_records(posts)
     counts = archive.archive_feedback(records, fresh_location(spark, "feedback-archive"))
     return counts.select("archive_date", "record_count")
+
+
+def learn_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn language profiles from labelled documents; predict held-out ones."""
+    training, held_out = language_profiles.held_out_split(read_input(spark, data_dir, "documents"))
+    return language_profiles.LanguageProfiles(training).predict(held_out)
