@@ -95,3 +95,30 @@ def enrich_feedback_product(feedback: DataFrame, campaign_map: DataFrame) -> Dat
     return (feedback.select(F.col("id").alias("feedback_id"), "campaign_id")
             .join(links, "campaign_id", "left")
             .select("feedback_id", "campaign_id", "link_id", "product"))
+
+
+# DuckDB statements of the bronze filters and duplicate groups.
+VALID_SALES_SQL = """
+SELECT id FROM sale_entries
+WHERE username IS NOT NULL AND sale_date IS NOT NULL AND country IS NOT NULL
+  AND product IS NOT NULL AND quantity > 0 AND unit_price > 0
+"""
+
+VALID_FEEDBACK_SQL = """
+SELECT id FROM feedback_entries WHERE username IS NOT NULL AND comment IS NOT NULL AND comment <> ''
+"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT min(id) AS id, count(*) AS copies, count(DISTINCT total_amount) AS distinct_totals
+FROM sale_entries GROUP BY username, sale_date, country, product, quantity, unit_price
+"""
+
+ONE_PRODUCT_SQL = """
+SELECT campaign_id, arg_min(product, id) AS product, count(*) AS products
+FROM campaign_links WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+"""
+
+ENRICH_SQL = """
+SELECT f.id AS feedback_id, f.campaign_id, c.id AS link_id, c.product
+FROM feedback_entries f LEFT JOIN campaign_links c ON f.campaign_id = c.campaign_id
+"""

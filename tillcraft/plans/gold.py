@@ -48,7 +48,7 @@ def feedback_by_campaign(silver_feedback: DataFrame) -> DataFrame:
 # DuckDB statements of the sales aggregates over a ``silver_sales`` view.  The
 # mean price is rounded to cents in exact integer arithmetic (micro-units),
 # because DuckDB averages decimals as doubles.
-SALES_BY_MONTH_SQL = """
+SALES_BY_MONTH_SILVER_SQL = """
 SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
        country, product,
        CAST(sum(total_amount_calc) AS DECIMAL(36,2)) AS total_revenue,
@@ -59,7 +59,7 @@ SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGE
 FROM silver_sales GROUP BY ALL
 """
 
-SALES_BY_PRODUCT_SQL = """
+SALES_BY_PRODUCT_SILVER_SQL = """
 SELECT product,
        CAST(sum(total_amount_calc) AS DECIMAL(36,2)) AS total_revenue,
        CAST(sum(quantity) AS BIGINT) AS total_quantity,
@@ -68,3 +68,13 @@ SELECT product,
        count(*) AS num_transactions
 FROM silver_sales GROUP BY ALL
 """
+
+
+def _over_bronze(statement: str) -> str:
+    from tillcraft.plans.silver_sales import SILVER_SALES_SQL
+    return f"WITH silver_sales AS ({SILVER_SALES_SQL})\n{statement}"
+
+
+# The same aggregates stated over the bronze ``sale_entries`` view.
+SALES_BY_MONTH_SQL = _over_bronze(SALES_BY_MONTH_SILVER_SQL)
+SALES_BY_PRODUCT_SQL = _over_bronze(SALES_BY_PRODUCT_SILVER_SQL)

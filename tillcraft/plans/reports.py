@@ -10,8 +10,6 @@ from tillcraft.operators.clean import SALES_DUPLICATE_KEY, valid_sales_condition
 
 # Rank error of the price quantile sketch: 1 / accuracy of the group's rows.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-buyer sketch.
-DISTINCT_RSD = 0.01
 
 
 def sales_dashboard(silver_sales: DataFrame) -> DataFrame:
@@ -145,11 +143,18 @@ def failed_load_summary(load_log: DataFrame) -> DataFrame:
                  F.sum("duration_seconds").cast("decimal(22,2)").alias("duration_seconds")))
 
 
-def approx_distinct_buyers(silver_sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per year, month and country."""
-    return (silver_sales
-            .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "country")
-            .agg(F.approx_count_distinct("username", rsd).alias("buyers")))
+def approx_distinct_buyers(silver_sales: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct buyers per year, month and country.
+
+    By default the count is exact, from a two-phase distinct aggregate (pairs
+    of group and buyer are combined before the shuffle), because a
+    HyperLogLog++ sketch cannot keep every small group within a 5% error:
+    two buyers sharing a register already cost 11% on a group of nine.
+    Passing ``rsd`` uses the sketch instead, for very large groups.
+    """
+    groups = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "country"]
+    count = F.count_distinct("username") if rsd is None else F.approx_count_distinct("username", rsd)
+    return silver_sales.groupBy(*groups).agg(count.alias("buyers"))
 
 
 def approx_price_quantiles(silver_sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -165,3 +170,14 @@ def approx_price_quantiles(silver_sales: DataFrame, accuracy: int = QUANTILE_ACC
 def rows_to_json(df: DataFrame, key: str = "id") -> DataFrame:
     """Each row as a JSON object keyed by column name; nulls are written as null."""
     return df.select(key, F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
+
+
+# DuckDB statement of the run-log summary over the ``load_runs`` view.
+FAILED_LOAD_SUMMARY_SQL = """
+SELECT table_name, strftime(ingested_at, '%Y-%m') AS month, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       CAST(coalesce(sum(rows_inserted) FILTER (WHERE status = 'SUCCESS'), 0) AS BIGINT) AS rows_inserted,
+       CAST(coalesce(sum(rows_updated) FILTER (WHERE status = 'SUCCESS'), 0) AS BIGINT) AS rows_updated,
+       CAST(sum(duration_seconds) AS DECIMAL(22,2)) AS duration_seconds
+FROM load_runs GROUP BY ALL
+"""

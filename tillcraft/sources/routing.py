@@ -25,3 +25,14 @@ def route_files(csv_lines: DataFrame, feedback_files: DataFrame) -> DataFrame:
 def files_of_kind(csv_lines: DataFrame, kind: str) -> DataFrame:
     """The CSV lines of files routed to ``kind``."""
     return csv_lines.filter(file_kind(F.col("file_name")) == kind)
+
+
+# DuckDB statement of the routing rule over the ``csv_lines`` and ``feedback_files`` views.
+ROUTE_FILES_SQL = """
+SELECT file_name,
+       CASE WHEN file_name LIKE '%.csv' THEN
+              CASE WHEN contains(file_name, 'campaign_product') THEN 'campaign_product'
+                   WHEN contains(file_name, 'sales') THEN 'sales' ELSE 'ignored' END
+            WHEN file_name LIKE '%.json' THEN 'feedback' ELSE 'ignored' END AS kind
+FROM (SELECT file_name FROM csv_lines UNION SELECT file_name FROM feedback_files)
+"""
