@@ -114,8 +114,10 @@ FROM sale_entries GROUP BY username, sale_date, country, product, quantity, unit
 """
 
 ONE_PRODUCT_SQL = """
-SELECT campaign_id, arg_min(product, id) AS product, count(*) AS products
-FROM campaign_links WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+SELECT campaign_id, product, products FROM (
+  SELECT campaign_id, product, count(*) OVER (PARTITION BY campaign_id) AS products,
+         row_number() OVER (PARTITION BY campaign_id ORDER BY id) AS rn
+  FROM campaign_links) WHERE rn = 1
 """
 
 ENRICH_SQL = """

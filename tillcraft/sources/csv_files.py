@@ -66,27 +66,26 @@ def _bind(csv_lines: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _number(c: str) -> Column:
-    return F.expr(f"try_cast(`{c}` AS DECIMAL(38,12))")
+    """A cell as an exact decimal, null when it is not a number."""
+    return F.col(c).try_cast("decimal(38,12)")
 
 
 def _typed_sales(bound: DataFrame) -> DataFrame:
     date = F.try_to_date(F.col("sale_date"), "yyyy-MM-dd")
-    quantity = _number("quantity")
+    quantity = _number("quantity").try_cast("int")
+    unit_price = _number("unit_price").try_cast(schemas.MONEY_IN)
+    total = _number("total_amount").try_cast(schemas.MONEY_IN)
     problems = [
         (F.col("_missing"), "missing column"),
         (F.col("_too_many"), "more fields than the header"),
         (F.col("sale_date").isNotNull() & date.isNull(), "invalid sale_date"),
-        (F.col("quantity").isNotNull() & quantity.cast("int").isNull(), "invalid quantity"),
-        (F.col("unit_price").isNotNull() & _number("unit_price").cast(schemas.MONEY_IN).isNull(),
-         "invalid unit_price"),
-        (F.col("total_amount").isNotNull() & _number("total_amount").cast(schemas.MONEY_IN).isNull(),
-         "invalid total_amount"),
+        (F.col("quantity").isNotNull() & quantity.isNull(), "invalid quantity"),
+        (F.col("unit_price").isNotNull() & unit_price.isNull(), "invalid unit_price"),
+        (F.col("total_amount").isNotNull() & total.isNull(), "invalid total_amount"),
     ]
     return bound.select(
         "file_name", "line_no", "username", date.alias("sale_date"), "country", "product",
-        F.expr("try_cast(try_cast(quantity AS DECIMAL(38,12)) AS INT)").alias("quantity"),
-        _number("unit_price").cast(schemas.MONEY_IN).alias("unit_price"),
-        _number("total_amount").cast(schemas.MONEY_IN).alias("total_amount"),
+        quantity.alias("quantity"), unit_price.alias("unit_price"), total.alias("total_amount"),
         _first_problem(problems).alias("_problem"))
 
 
