@@ -26,9 +26,6 @@ class LanguageModel:
 
     def __init__(self, language_terms: DataFrame):
         terms = language_terms.select("lang", "word", "english").dropDuplicates(["lang", "word"])
-        langs = [r["lang"] for r in terms.select("lang").distinct().collect()]
-        self.languages = ([x for x in LANGUAGE_ORDER if x in langs]
-                          + sorted(x for x in langs if x not in LANGUAGE_ORDER))
         self.word_languages = TermLookup(
             terms.groupBy(F.col("word").alias("key"))
             .agg(F.array_sort(F.collect_set("lang")).alias("value")))
@@ -36,6 +33,12 @@ class LanguageModel:
             terms.filter(F.col("english").isNotNull())
             .select(F.concat_ws("\u0001", "lang", "word").alias("key"),
                     F.col("english").alias("value")))
+        if self.word_languages.rows is not None:
+            langs = {lang for row in self.word_languages.rows for lang in row["value"]}
+        else:
+            langs = {r["lang"] for r in terms.select("lang").distinct().limit(10_000).collect()}
+        self.languages = ([x for x in LANGUAGE_ORDER if x in langs]
+                          + sorted(x for x in langs if x not in LANGUAGE_ORDER))
 
     def detect(self, df: DataFrame, text_col: str, out: str = "lang") -> DataFrame:
         """Add the detected language of ``text_col`` (one row per distinct text)."""

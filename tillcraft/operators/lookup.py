@@ -31,11 +31,15 @@ class TermLookup:
     def __init__(self, table: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS):
         self.table = table.select("key", "value")
         self.literal: Column | None = None
-        size = self.table.count()
-        self._empty = size == 0
-        if 0 < size <= max_literal_terms:
+        # One bounded read: at most max_literal_terms + 1 rows reach the driver,
+        # and only a table within the bound becomes a literal map.
+        rows = self.table.limit(max_literal_terms + 1).collect() if max_literal_terms > 0 else \
+            self.table.limit(1).collect()
+        self.is_empty = not rows
+        self.rows = rows if 0 < len(rows) <= max_literal_terms else None
+        if self.rows:
             pairs = []
-            for row in self.table.collect():
+            for row in self.rows:
                 value = row["value"]
                 if hasattr(value, "asDict"):
                     value = value.asDict(recursive=True)
@@ -49,7 +53,7 @@ class TermLookup:
         if self.literal is not None:
             return df.withColumn(out, F.transform(keys, lambda k: F.try_element_at(self.literal, k)))
         value_type = self.table.schema["value"].dataType.simpleString()
-        if self._empty:
+        if self.is_empty:
             return df.withColumn(out, F.transform(keys, lambda k: F.lit(None).cast(value_type)))
         exploded = df.select(row_key, F.posexplode(keys).alias("_pos", "key"))
         found = (exploded.join(self.table, "key", "left")

@@ -4,7 +4,7 @@ A multinomial naive Bayes model over character trigrams of the lower-cased
 words (padded with a space at both ends, so word starts and ends count), with
 add-one smoothing.  Training and scoring are grouped aggregates and one join:
 
-* trigram counts per document are combined before the shuffle;
+* trigram counts per language and per document are combined before the shuffle;
 * the profile is (lang, trigram) -> log(count + 1), plus per-language totals;
 * a document's score for a language is
   ``prior + n_grams x -log(total + vocabulary) + sum(n x log(count + 1))``
@@ -24,18 +24,12 @@ MAX_LANGUAGES = 1_000
 
 
 def trigrams(text: Column) -> Column:
-    """Character trigrams of every word of a text, words padded with spaces."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
-    padded = F.transform(words, lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
-    grams = F.transform(padded, lambda w: F.transform(
-        F.sequence(F.lit(1), F.length(w) - 2), lambda i: F.substring(w, i, 3)))
-    return F.flatten(grams)
-
-
-def document_grams(docs: DataFrame) -> DataFrame:
-    """(doc_id, gram, n): trigram counts per document."""
-    return (docs.select("doc_id", F.explode(trigrams(F.col("text"))).alias("gram"))
-            .groupBy("doc_id", "gram").agg(F.count(F.lit(1)).alias("n")))
+    """Character trigrams of every word of a text, each word padded with a space at
+    both ends ("cat" gives " ca", "cat", "at ").  Words are runs of letters; the
+    overlapping grams come from one look-ahead regular expression over the
+    normalised text, which stays inside the JVM's regex engine."""
+    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
+    return F.regexp_extract_all(spaced, F.lit(r"(?=( \p{L}{2}|\p{L}{3}|\p{L}{2} | \p{L} ))"), 1)
 
 
 class LanguageProfiles:
@@ -43,14 +37,17 @@ class LanguageProfiles:
 
     def __init__(self, training: DataFrame):
         labelled = training.filter(F.col("lang").isNotNull())
-        grams = document_grams(labelled.select("doc_id", "text")).join(labelled.select("doc_id", "lang"), "doc_id")
-        counts = grams.groupBy("lang", "gram").agg(F.sum("n").alias("count"))
-        self.profile = counts.select("lang", "gram", F.log1p(F.col("count")).alias("weight"))
-        stats = (labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-                 .join(counts.groupBy("lang").agg(F.sum("count").alias("total")), "lang", "left"))
-        if stats.count() > MAX_LANGUAGES:
+        # One aggregate straight from the exploded grams: partial counts per
+        # (lang, gram) are combined before the shuffle, and no join is needed.
+        counts = (labelled.select("lang", F.explode(trigrams(F.col("text"))).alias("gram"))
+                  .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("count"))
+                  .cache())
+        self.profile = counts.select("gram", "lang", F.log1p(F.col("count")).alias("weight"))
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        stats = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).join(totals, "lang", "left")
+        rows = stats.limit(MAX_LANGUAGES + 1).collect()
+        if len(rows) > MAX_LANGUAGES:
             raise ValueError("too many distinct labels for a language model")
-        rows = stats.collect()
         vocabulary = counts.select("gram").distinct().count()
         all_docs = sum(r["docs"] for r in rows)
         self.languages = sorted(r["lang"] for r in rows)
@@ -59,13 +56,13 @@ class LanguageProfiles:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """(doc_id, predicted_lang) for ``(doc_id, text)`` documents."""
-        grams = document_grams(docs.select("doc_id", "text"))
-        sizes = grams.groupBy("doc_id").agg(F.sum("n").alias("n_grams"))
+        grams = (docs.select("doc_id", F.explode(trigrams(F.col("text"))).alias("gram"))
+                 .groupBy("doc_id", "gram").agg(F.count(F.lit(1)).alias("n")))
         matched = (grams.join(self.profile, "gram")
                    .groupBy("doc_id", "lang").agg(F.sum(F.col("n") * F.col("weight")).alias("s"))
                    .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("lang", "s"))).alias("_seen")))
-        scored = (docs.select("doc_id").join(sizes, "doc_id", "left").join(matched, "doc_id", "left")
-                  .fillna({"n_grams": 0}))
+        sized = docs.select("doc_id", F.size(trigrams(F.col("text"))).alias("n_grams"))
+        scored = sized.join(matched, "doc_id", "left")
         candidates = [F.struct(
             (F.lit(self.prior[lang]) + F.col("n_grams") * F.lit(self.unseen[lang])
              + F.coalesce(F.try_element_at("_seen", F.lit(lang)), F.lit(0.0))).alias("score"),

@@ -28,7 +28,7 @@ class CommentScorer:
         lookups = [self.lexicon]
         if self.languages is not None:
             lookups += [self.languages.word_languages, self.languages.glossary]
-        return all(t.literal is not None or t._empty for t in lookups)
+        return all(t.literal is not None or t.is_empty for t in lookups)
 
     def score_distinct(self, comments: DataFrame, col: str = "comment", translate: bool = True) -> DataFrame:
         """One row per row of ``comments`` (expected distinct in ``col``) with
