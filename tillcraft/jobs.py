@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft import schemas
 from tillcraft.config import fresh_location, read_input
+from tillcraft.functions import money
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
@@ -552,3 +553,88 @@ def learn_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn language profiles from labelled documents; predict held-out ones."""
     training, held_out = language_profiles.held_out_split(read_input(spark, data_dir, "documents"))
     return language_profiles.LanguageProfiles(training).predict(held_out)
+
+
+# ---------------------------------------------------------------- column functions and log
+
+
+def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze sales text with U+0020 spaces trimmed from both ends (tabs stay)."""
+    sales = read_input(spark, data_dir, "sale_entries")
+    return sales.select("id", *[F.trim(c).alias(c) for c in ("username", "country", "product")])
+
+
+def recompute_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """quantity x unit_price to cents, halves away from zero, for every bronze sale."""
+    sales = read_input(spark, data_dir, "sale_entries")
+    return sales.select("id", "quantity", "unit_price",
+                        money.line_amount(F.col("quantity"), F.col("unit_price")).alias("total_amount_calc"))
+
+
+def amount_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """|stated total - quantity x unit_price| to cents for every bronze sale."""
+    sales = read_input(spark, data_dir, "sale_entries")
+    return sales.select("id", money.amount_gap(F.col("total_amount"), F.col("quantity"), F.col("unit_price"))
+                        .alias("amount_discrepancy"))
+
+
+def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer year and month of every bronze sale date."""
+    return read_input(spark, data_dir, "sale_entries").select("id", *money.year_month_columns("sale_date"))
+
+
+def iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback dates and run timestamps rendered as ISO text."""
+    feedback = read_input(spark, data_dir, "feedback_entries")
+    return feedback.select("id", F.date_format("feedback_date", "yyyy-MM-dd").alias("feedback_date"))
+
+
+def filter_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean feedback rows still waiting for a score: source_id and comment."""
+    silver = _unscored_feedback(spark, data_dir)
+    return silver.filter(F.col("sentiment_score").isNull() & F.col("comment").isNotNull()) \
+        .select("source_id", "comment")
+
+
+def filter_optional_equals(spark: SparkSession, data_dir: str, country: str | None = "France",
+                           product: str | None = None) -> DataFrame:
+    """Monthly aggregates matching optional exact country and product filters."""
+    rows = sales_by_month(spark, data_dir)
+    for column, value in (("country", country), ("product", product)):
+        if value:
+            rows = rows.filter(F.col(column) == F.lit(value))
+    return rows
+
+
+def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after loading every routed file into a fresh store: one row per
+    file with new increasing ids after the logged history."""
+    store = _seeded_store(spark, data_dir)
+    store.append("ingestion_log", read_input(spark, data_dir, "load_runs"))
+    at = datetime.now()
+    lines = read_input(spark, data_dir, "csv_lines")
+    loads.load_sales_files(store, lines, at)
+    loads.load_campaign_files(store, lines, at)
+    loads.load_feedback_files(store, read_input(spark, data_dir, "feedback_files"), at)
+    history = merge.max_id(read_input(spark, data_dir, "load_runs"))
+    return store.table("ingestion_log").filter(F.col("id") > history) \
+        .select("id", "file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
+
+
+def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales written to a store, each row stamped with the run's time."""
+    store = _seeded_store(spark, data_dir)
+    refresh.write_silver_sales(store, datetime.now())
+    return store.table("silver_sales").select("source_id", "transformed_at")
+
+
+def archive_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day archive read back: each file's day folder, base name and records."""
+    posts = read_input(spark, data_dir, "feedback_posts")
+    _, records = feedback_jobs.pushed_records(posts)
+    path = fresh_location(spark, "feedback-archive")
+    archive.archive_feedback(records, path)
+    back = feedback_json.read_feedback_json(archive.read_archive(spark, path))
+    day = F.regexp_extract("file_name", r"archive_date=([0-9-]+)/", 1).cast("date")
+    return back.groupBy(day.alias("archive_date"), archive.file_basename(F.col("file_name")).alias("file_name")) \
+        .agg(F.count(F.lit(1)).alias("records"))

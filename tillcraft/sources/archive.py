@@ -9,7 +9,7 @@ existing file is overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 RECORD_KEYS = ["username", "feedback_date", "campaign_id", "comment"]
 
@@ -40,6 +40,11 @@ def archive_feedback(records: DataFrame, path: str) -> DataFrame:
     return rows.groupBy("archive_date").agg(F.count(F.lit(1)).alias("record_count"))
 
 
+def file_basename(path: Column) -> Column:
+    """The file name of a path, for logs and reports."""
+    return F.substring_index(path, "/", -1)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archive files as (file_name, landed_at, body) rows, ready for the file reader."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
