@@ -73,3 +73,48 @@ def test_archive_reads_back_exactly(spark, sf0001):
 def test_roundtrip_keeps_values(spark, sf0001):
     back = jobs.table_roundtrip(spark, sf0001).drop("year", "month")
     assert same_rows(rows(back), rows(jobs.silver_sales(spark, sf0001)))
+
+
+def test_second_refresh_leaves_sales_silver_and_gold_unchanged(spark, sf0001):
+    from tillcraft.config import read_input
+    from tillcraft.plans import refresh
+    store = jobs._seeded_store(spark, sf0001)
+    lines, files = read_input(spark, sf0001, "csv_lines"), read_input(spark, sf0001, "feedback_files")
+    scorer = jobs.scorer(spark, sf0001)
+    tables = ["silver_sales", "gold_sales_by_month", "gold_sales_by_product"]
+
+    def snapshot():
+        out = {}
+        for t in tables:
+            df = store.table(t)
+            drop = [c for c in ("id", "transformed_at", "aggregated_at") if c in df.columns]
+            out[t] = rows(df.drop(*drop))
+        return out
+
+    def scores():
+        return {r[0]: (r[1], r[2]) for r in
+                store.table("silver_feedback").select("source_id", "sentiment_score", "comment").collect()}
+
+    refresh.refresh_all(store, lines, files, scorer).collect()
+    sales_before = store.table("sales").count()
+    first, first_scores = snapshot(), scores()
+    refresh.refresh_all(store, lines, files, scorer).collect()
+    second, second_scores = snapshot(), scores()
+    assert store.table("sales").count() > sales_before
+    for t in tables:
+        assert same_rows(first[t], second[t]), t
+    # Records with a null key part are inserted again; every other row keeps its score.
+    assert all(second_scores[k] == v for k, v in first_scores.items())
+
+
+def test_replayed_stream_batch_adds_nothing(spark, sf0001):
+    from tillcraft.config import fresh_location, read_input
+    from tillcraft.streaming.feedback_ingest import FeedbackIngest
+    location = fresh_location(spark, "replay-test")
+    ingest = FeedbackIngest(spark, read_input(spark, sf0001, "feedback_entries"), f"{location}/stored",
+                            f"{location}/checkpoint")
+    posts = read_input(spark, sf0001, "feedback_posts")
+    ingest.process(posts, 0)
+    once = ingest.stored().count()
+    ingest.process(posts, 0)
+    assert ingest.stored().count() == once > 0
