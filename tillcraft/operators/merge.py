@@ -24,16 +24,20 @@ def max_id(target: DataFrame, id_col: str = "id") -> int:
 
 
 def assign_ids(rows: DataFrame, group_col: str, position_col: str, start_after: int,
-               out: str = "id") -> DataFrame:
+               out: str = "id", spans: DataFrame | None = None) -> DataFrame:
     """Unique ids above ``start_after``, strictly increasing in (group, position) order.
 
     Each group (a landed file) gets a block as wide as its largest position,
     placed after the blocks of all earlier groups; a row's id is its block
     start plus its position.  Only the per-group spans (one row per file) are
     numbered in order, so the rows themselves are never globally sorted and the
-    result does not depend on partitioning.  Gaps are allowed.
+    result does not depend on partitioning.  Gaps are allowed.  ``spans``
+    (group, span) may be passed when an earlier aggregate already has them.
     """
-    spans = rows.groupBy(group_col).agg(F.max(position_col).cast("long").alias("_span"))
+    if spans is None:
+        spans = rows.groupBy(group_col).agg(F.max(position_col).cast("long").alias("_span"))
+    else:
+        spans = spans.select(group_col, F.col("span").cast("long").alias("_span"))
     before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
     starts = spans.select(group_col, F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_start"))
     return (rows.join(starts, group_col, "left")

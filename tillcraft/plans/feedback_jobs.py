@@ -55,11 +55,11 @@ def backfill_sentiment(store: LayerStore, scorer: CommentScorer, at: datetime) -
     scored = scored.select("source_id", "sentiment_score", "sentiment_label").cache()
     updated = scored.count()
     result = merge.update_where(silver, scored, "source_id", ["sentiment_score", "sentiment_label"])
-    written = store.replace("silver_feedback", result)
+    store.replace("silver_feedback", result)
     append_log(store, _step_log(store.spark, "sentiment", "silver_feedback", 0, "SUCCESS", None,
                                 time.time() - started, at)
                .withColumn("rows_updated", F.lit(updated).cast("bigint")))
-    return written.select("source_id", "sentiment_score", "sentiment_label")
+    return store.table("silver_feedback").select("source_id", "sentiment_score", "sentiment_label")
 
 
 def backfill_by_landing_day(store: LayerStore, files: DataFrame, scorer: CommentScorer) -> DataFrame:

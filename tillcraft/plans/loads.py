@@ -38,7 +38,8 @@ def _log_rows(counts: DataFrame, table: str, seconds: float, at: datetime) -> Da
 def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to append with new ids, per-file counts) for routed sales files."""
     rows, verdicts = csv_files.read_files(csv_files.sales_rows(csv_lines), csv_lines, "sales")
-    appended = merge.assign_ids(rows, "file_name", "line_no", merge.max_id(bronze_sales))
+    appended = merge.assign_ids(rows, "file_name", "line_no", merge.max_id(bronze_sales),
+                                spans=verdicts.filter("accepted"))
     counts = verdicts.select("file_name", "accepted", F.col("data_rows").alias("inserted"),
                              F.lit(0).alias("updated"), F.lit(0).alias("skipped"), "reason")
     return appended, counts

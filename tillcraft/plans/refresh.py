@@ -53,8 +53,7 @@ def write_silver_sales(store: LayerStore, at: datetime) -> int:
     fresh = build_silver_sales(store.table("sales")).withColumn("transformed_at", F.lit(at).cast("timestamp_ntz"))
     current = store.table("silver_sales").drop("id")
     merged = merge.upsert_replace(current, fresh, ["source_id"])
-    written = store.replace("silver_sales", merged.withColumn("id", F.col("source_id")))
-    return written.count()
+    return store.replace("silver_sales", merged.withColumn("id", F.col("source_id")))
 
 
 def write_silver_feedback(store: LayerStore, scorer: CommentScorer, at: datetime) -> int:
@@ -67,8 +66,7 @@ def write_silver_feedback(store: LayerStore, scorer: CommentScorer, at: datetime
     scored = (scorer.annotate(merged.filter(todo).drop("sentiment_score", "sentiment_label"), "comment")
               .select(*merged.columns))
     result = merged.filter(~todo).unionByName(scored)
-    written = store.replace("silver_feedback", result.withColumn("id", F.col("source_id")))
-    return written.count()
+    return store.replace("silver_feedback", result.withColumn("id", F.col("source_id")))
 
 
 def write_gold(store: LayerStore, table: str, fresh: DataFrame, at: datetime) -> int:
@@ -77,7 +75,7 @@ def write_gold(store: LayerStore, table: str, fresh: DataFrame, at: datetime) ->
     fresh = fresh.withColumn("aggregated_at", F.lit(at).cast("timestamp_ntz"))
     merged = merge.upsert_replace(current, fresh, GOLD_KEYS[table], null_safe=True)
     kept = merged.filter(F.col("action") != "kept").withColumn("id", F.monotonically_increasing_id())
-    return store.replace(table, kept).count()
+    return store.replace(table, kept)
 
 
 def write_gold_feedback(store: LayerStore, at: datetime) -> int:

@@ -89,29 +89,38 @@ def _typed_sales(bound: DataFrame) -> DataFrame:
         _first_problem(problems).alias("_problem"))
 
 
+# Reasons a line can make its file fail, in order of precedence; a line carries
+# the code (1-based position) of its first problem so per-file verdicts are
+# plain integer aggregates.
+PROBLEMS = ["missing column", "more fields than the header", "invalid sale_date", "invalid quantity",
+            "invalid unit_price", "invalid total_amount"]
+
+
 def _first_problem(problems) -> Column:
-    out = F.lit(None).cast("string")
+    out = F.lit(None).cast("int")
     for cond, reason in reversed(problems):
-        out = F.when(cond, F.lit(reason)).otherwise(out)
+        out = F.when(cond, F.lit(PROBLEMS.index(reason) + 1)).otherwise(out)
     return out
 
 
 def _verdicts(rows: DataFrame, csv_lines: DataFrame, kind: str) -> DataFrame:
-    """One row per file of ``kind``: accepted, data rows and the first rejection reason.
+    """One row per file of ``kind``: accepted, data rows, the widest line number
+    (the file's id span) and the most basic rejection reason.
 
     A file with a header but no data lines is accepted with no rows.
     """
-    files = files_of_kind(csv_lines, kind).select("file_name").distinct()
+    files = files_of_kind(csv_lines, kind).filter(F.col("line_no") == 1).select("file_name").distinct()
     per_file = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.struct(F.col("_problem").isNull().alias("_ok"), "line_no", "_problem")).alias("_worst"))
-    problem = F.when(~F.col("_worst._ok"), F.col("_worst._problem"))
+        F.count(F.lit(1)).alias("_rows"), F.max("line_no").alias("_span"),
+        F.min("_problem").alias("_code"))
+    reason = F.element_at(F.array(*[F.lit(p) for p in PROBLEMS]), F.col("_code"))
     return (files.join(per_file, "file_name", "left")
             .select("file_name", F.lit(kind).alias("kind"),
-                    F.coalesce(problem.isNull(), F.lit(True)).alias("accepted"),
-                    F.when(problem.isNull(), F.coalesce("_rows", F.lit(0))).otherwise(0)
+                    F.col("_code").isNull().alias("accepted"),
+                    F.when(F.col("_code").isNull(), F.coalesce("_rows", F.lit(0))).otherwise(0)
                     .cast("bigint").alias("data_rows"),
-                    problem.alias("reason")))
+                    F.coalesce("_span", F.lit(0)).cast("long").alias("span"),
+                    F.when(F.col("_code").isNotNull(), reason).alias("reason")))
 
 
 def sales_rows(csv_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tillcraft import schemas
 from tillcraft.config import fresh_location
@@ -52,16 +52,25 @@ class LayerStore:
         return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
                            .cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def append(self, table: str, df: DataFrame) -> None:
-        self.conform(table, df).write.insertInto(self.qualified(table))
+    def _counted(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
+        """The conformed rows, counted by the write itself (no second read)."""
+        seen = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
+        return self.conform(table, df).observe(seen, F.count(F.lit(1)).alias("rows")), seen
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's next version and return the table."""
+    def append(self, table: str, df: DataFrame) -> int:
+        """Append rows; returns the number appended."""
+        rows, seen = self._counted(table, df)
+        rows.write.insertInto(self.qualified(table))
+        return int(seen.get["rows"])
+
+    def replace(self, table: str, df: DataFrame) -> int:
+        """Write ``df`` as the table's next version; returns its row count."""
         path = f"{self.location}/{table}/v{uuid.uuid4().hex[:12]}"
-        self.conform(table, df).write.parquet(path)
+        rows, seen = self._counted(table, df)
+        rows.write.parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(table))
-        return self.table(table)
+        return int(seen.get["rows"])
 
     def row_counts(self) -> DataFrame:
         """(table_name, row_count) for every layer table, one aggregate per table."""
