@@ -82,3 +82,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core.
+
+    Small inputs often arrive as one file split, which would put all text
+    parsing or scoring into a single task.  When ``df`` has fewer partitions
+    than the cluster has cores it is redistributed round-robin; on large inputs,
+    which already have more splits than cores, it is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

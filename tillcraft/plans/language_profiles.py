@@ -20,6 +20,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillcraft.config import spread
+
 MAX_LANGUAGES = 1_000
 
 
@@ -36,7 +38,7 @@ class LanguageProfiles:
     """Profiles learnt from ``(doc_id, text, lang)`` training documents."""
 
     def __init__(self, training: DataFrame):
-        labelled = training.filter(F.col("lang").isNotNull())
+        labelled = spread(training.filter(F.col("lang").isNotNull()))
         # One aggregate straight from the exploded grams: partial counts per
         # (lang, gram) are combined before the shuffle, and no join is needed.
         counts = (labelled.select("lang", F.explode(trigrams(F.col("text"))).alias("gram"))
@@ -56,6 +58,7 @@ class LanguageProfiles:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """(doc_id, predicted_lang) for ``(doc_id, text)`` documents."""
+        docs = spread(docs)
         grams = (docs.select("doc_id", F.explode(trigrams(F.col("text"))).alias("gram"))
                  .groupBy("doc_id", "gram").agg(F.count(F.lit(1)).alias("n")))
         matched = (grams.join(self.profile, "gram")

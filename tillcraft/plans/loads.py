@@ -8,8 +8,10 @@ aggregates.  A rejected file changes nothing and its log row says why.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from tillcraft.operators import merge
@@ -35,9 +37,23 @@ def _log_rows(counts: DataFrame, table: str, seconds: float, at: datetime) -> Da
         F.lit(at).cast("timestamp_ntz").alias("ingested_at"))
 
 
-def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to append with new ids, per-file counts) for routed sales files."""
-    rows, verdicts = csv_files.read_files(csv_files.sales_rows(csv_lines), csv_lines, "sales")
+@contextmanager
+def kept(df: DataFrame):
+    """``df`` persisted (memory, spilling to disk) while one load uses it several
+    times: for its per-file verdicts, its log counts and its write."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame,
+               parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows to append with new ids, per-file counts) for routed sales files.
+    ``parsed`` may carry the already parsed lines (``csv_files.sales_rows``)."""
+    parsed = parsed if parsed is not None else csv_files.sales_rows(csv_lines)
+    rows, verdicts = csv_files.read_files(parsed, csv_lines, "sales")
     appended = merge.assign_ids(rows, "file_name", "line_no", merge.max_id(bronze_sales),
                                 spans=verdicts.filter("accepted"))
     counts = verdicts.select("file_name", "accepted", F.col("data_rows").alias("inserted"),
@@ -45,9 +61,11 @@ def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame) -> tuple[DataFrame
     return appended, counts
 
 
-def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame,
+                  parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(map rows to insert with new ids, per-file counts) for routed map files."""
-    rows, verdicts = csv_files.read_files(csv_files.campaign_rows(csv_lines), csv_lines, "campaign_product")
+    parsed = parsed if parsed is not None else csv_files.campaign_rows(csv_lines)
+    rows, verdicts = csv_files.read_files(parsed, csv_lines, "campaign_product")
     inserted = merge.insert_new(bronze_map, rows, MAP_KEY, ["file_name", "line_no"])
     with_ids = merge.assign_ids(inserted, "file_name", "line_no", merge.max_id(bronze_map))
     per_file = inserted.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
@@ -58,14 +76,16 @@ def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame) -> tuple[DataFram
     return with_ids, counts
 
 
-def feedback_load(bronze_feedback: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
+                  judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(the whole merged bronze feedback with ids, per-file counts) for feedback files.
 
     The last record per complete key wins; a row keeps its first id, and a new
-    row's id follows its first record's (file_name, position).
+    row's id follows its first record's (file_name, position).  ``judged`` may
+    carry the already parsed files (``feedback_json.judge_feedback_files``).
     """
-    judged = feedback_json.judge_feedback_files(files)
-    records = feedback_json.read_feedback_json(files)
+    judged = judged if judged is not None else feedback_json.judge_feedback_files(files)
+    records = feedback_json.records_of(judged.filter("accepted"), ["file_name"])
     merged = merge.upsert_last_wins(bronze_feedback, records, FEEDBACK_KEY, ["file_name", "position"],
                                     ["comment"])
     new_rows = merged.filter(F.col("origin_id").isNull())
@@ -104,9 +124,10 @@ def _finish(store: LayerStore, counts: DataFrame, table: str, started: float, at
 def load_sales_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -> DataFrame:
     """Append accepted sales files to bronze sales; return and log one row per file."""
     started = time.time()
-    appended, counts = sales_load(store.table("sales"), csv_lines)
-    log = _finish(store, counts, "sales", started, at)
-    store.append("sales", appended)
+    with kept(csv_files.sales_rows(csv_lines)) as parsed:
+        appended, counts = sales_load(store.table("sales"), csv_lines, parsed)
+        log = _finish(store, counts, "sales", started, at)
+        store.append("sales", appended)
     append_log(store, log)
     return log
 
@@ -114,10 +135,11 @@ def load_sales_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -> D
 def load_campaign_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -> DataFrame:
     """Insert unseen campaign-product pairs; return and log one row per map file."""
     started = time.time()
-    inserted, counts = campaign_load(store.table("campaign_product"), csv_lines)
-    log = _finish(store, counts, "campaign_product", started, at)
-    store.replace("campaign_product", store.table("campaign_product").unionByName(
-        store.conform("campaign_product", inserted)))
+    with kept(csv_files.campaign_rows(csv_lines)) as parsed:
+        inserted, counts = campaign_load(store.table("campaign_product"), csv_lines, parsed)
+        log = _finish(store, counts, "campaign_product", started, at)
+        store.replace("campaign_product", store.table("campaign_product").unionByName(
+            store.conform("campaign_product", inserted)))
     append_log(store, log)
     return log
 
@@ -125,8 +147,9 @@ def load_campaign_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -
 def load_feedback_files(store: LayerStore, files: DataFrame, at: datetime) -> DataFrame:
     """Upsert accepted feedback files, last comment winning; return and log one row per file."""
     started = time.time()
-    bronze, counts = feedback_load(store.table("feedback"), files)
-    log = _finish(store, counts, "feedback", started, at)
-    store.replace("feedback", bronze)
+    with kept(feedback_json.judge_feedback_files(files)) as judged:
+        bronze, counts = feedback_load(store.table("feedback"), files, judged)
+        log = _finish(store, counts, "feedback", started, at)
+        store.replace("feedback", bronze)
     append_log(store, log)
     return log

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillcraft import schemas
+from tillcraft.config import spread
 from tillcraft.sources.routing import files_of_kind
 
 # One field after its separating comma: a quoted run (doubled quotes allowed
@@ -47,7 +48,7 @@ def _bind(csv_lines: DataFrame, columns: list[str]) -> DataFrame:
     Adds ``_missing`` (header lacks a wanted column) and ``_too_many`` (more
     fields than the header).  Empty cells become null.
     """
-    lines = _lines(csv_lines)
+    lines = _lines(spread(csv_lines))
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", split_fields(F.col("text")).alias("_header"))
     data = (lines.filter(F.col("line_no") > 1)

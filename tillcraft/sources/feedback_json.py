@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillcraft.config import spread
+
 FEEDBACK_KEYS = ["username", "feedback_date", "campaign_id", "comment"]
 RECORDS_SCHEMA = "array<map<string,string>>"
 # Strict JSON: no single-quoted strings.
@@ -34,7 +36,8 @@ def _complete(record: Column, allow_nulls: bool) -> Column:
     return ok
 
 
-def _explode(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
+def records_of(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
+    """One typed row per record of judged bodies (``_records``), 1-based positions."""
     return (parsed.select(*id_cols, F.posexplode("_records").alias("_pos", "_r"))
             .select(*id_cols, (F.col("_pos") + 1).cast("int").alias("position"),
                     F.col("_r")["username"].alias("username"),
@@ -49,7 +52,7 @@ def judge_feedback_files(files: DataFrame) -> DataFrame:
     Accepted: a JSON array whose elements are all objects holding the four
     keys (null values allowed) with any non-null date a valid yyyy-MM-dd.
     """
-    parsed = files.withColumn("_records", _records(F.col("body")))
+    parsed = spread(files).withColumn("_records", _records(F.col("body")))
     ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, True), F.lit(False))),
                     F.lit(False))
     return parsed.withColumn("accepted", ok)
@@ -58,7 +61,7 @@ def judge_feedback_files(files: DataFrame) -> DataFrame:
 def read_feedback_json(files: DataFrame) -> DataFrame:
     """Records of accepted files: file_name, 1-based position and the four values."""
     judged = judge_feedback_files(files).filter("accepted")
-    return _explode(judged, ["file_name"])
+    return records_of(judged, ["file_name"])
 
 
 def judge_payloads(posts: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def judge_payloads(posts: DataFrame) -> DataFrame:
     A lone object counts as an array of one."""
     body = F.col("body")
     wrapped = F.when(F.ltrim(body).startswith("{"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    parsed = posts.withColumn("_records", _records(wrapped))
+    parsed = spread(posts).withColumn("_records", _records(wrapped))
     ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, False), F.lit(False))),
                     F.lit(False))
     return parsed.withColumn("accepted", ok)
@@ -76,4 +79,4 @@ def judge_payloads(posts: DataFrame) -> DataFrame:
 def parse_feedback_payloads(posts: DataFrame) -> DataFrame:
     """Typed records of accepted payloads: post_id, 1-based position and the four values."""
     judged = judge_payloads(posts).filter("accepted")
-    return _explode(judged, ["post_id"])
+    return records_of(judged, ["post_id"])
