@@ -21,6 +21,13 @@ def _records(body: Column) -> Column:
     return F.from_json(body, RECORDS_SCHEMA, JSON_OPTIONS)
 
 
+def _ends_cleanly(body: Column) -> Column:
+    """The text ends with the closing bracket of its root array (whitespace
+    allowed), so trailing text after a complete array is rejected as a strict
+    JSON parser would."""
+    return body.rlike(r"\]\s*$")
+
+
 def _valid_date(value: Column) -> Column:
     return F.try_to_date(value, "yyyy-MM-dd").isNotNull()
 
@@ -53,8 +60,8 @@ def judge_feedback_files(files: DataFrame) -> DataFrame:
     keys (null values allowed) with any non-null date a valid yyyy-MM-dd.
     """
     parsed = spread(files).withColumn("_records", _records(F.col("body")))
-    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, True), F.lit(False))),
-                    F.lit(False))
+    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, True), F.lit(False)))
+                    & _ends_cleanly(F.col("body")), F.lit(False))
     return parsed.withColumn("accepted", ok)
 
 
@@ -71,8 +78,8 @@ def judge_payloads(posts: DataFrame) -> DataFrame:
     body = F.col("body")
     wrapped = F.when(F.ltrim(body).startswith("{"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     parsed = spread(posts).withColumn("_records", _records(wrapped))
-    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, False), F.lit(False))),
-                    F.lit(False))
+    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, False), F.lit(False)))
+                    & _ends_cleanly(wrapped), F.lit(False))
     return parsed.withColumn("accepted", ok)
 
 
