@@ -81,7 +81,7 @@ def _fold_step(rules: ScoringRules):
             negation = F.when(acc[f"k{d}"] == "negator", acc[f"w{d}"]).otherwise(negation)
         factor = F.when(acc["seen"], acc["cw"]).otherwise(1.0)
         valence = F.coalesce((v0 + caps + sign * boost) * negation * factor, F.lit(0.0))
-        first_contrast = (term["kind"] == "contrast") & ~acc["seen"]
+        first_contrast = F.coalesce(term["kind"] == "contrast", F.lit(False)) & ~acc["seen"]
         total = F.when(first_contrast, acc["total"] * rules.before_contrast).otherwise(acc["total"]) + valence
         fields = [acc["any_lower"].alias("any_lower"),
                   (acc["seen"] | first_contrast).alias("seen"),
