@@ -54,3 +54,19 @@ def number_all(df: DataFrame, order: list[Column], name: str = "position") -> Da
     return (ordered.join(F.broadcast(starts.select("_part", "_start")), "_part")
             .withColumn(name, (F.col("_start") + within + 1).cast("int"))
             .select(name, *df.columns))
+
+
+def page_sql(table: str, columns: str, order: str, limit: int, offset: int) -> str:
+    """DuckDB statement of one numbered page of a table."""
+    return (f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {columns} "
+            f"FROM (SELECT {columns} FROM {table} ORDER BY {order} LIMIT {limit} OFFSET {offset})")
+
+
+# DuckDB statements of the bronze pages and the run-log page, with their default arguments.
+PAGE_SALES_SQL = page_sql("sale_entries", "id, username, sale_date, country, product, quantity, unit_price, "
+                          "total_amount", "id", 500, 1000)
+PAGE_FEEDBACK_SQL = page_sql("feedback_entries", "id, username, feedback_date, campaign_id, comment", "id", 200, 100)
+PAGE_CAMPAIGN_PRODUCTS_SQL = page_sql("campaign_links", "id, campaign_id, product", "id", 10, 5)
+LATEST_RUNS_SQL = page_sql("load_runs", "id, file_name, table_name, rows_inserted, rows_updated, rows_skipped, "
+                           "status, error_message, duration_seconds, ingested_at",
+                           "ingested_at DESC NULLS FIRST, id DESC", 200, 0)

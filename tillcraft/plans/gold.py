@@ -78,3 +78,7 @@ def _over_bronze(statement: str) -> str:
 # The same aggregates stated over the bronze ``sale_entries`` view.
 SALES_BY_MONTH_SQL = _over_bronze(SALES_BY_MONTH_SILVER_SQL)
 SALES_BY_PRODUCT_SQL = _over_bronze(SALES_BY_PRODUCT_SILVER_SQL)
+RANK_PRODUCTS_SQL = _over_bronze(f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, product) AS INTEGER) AS position, *
+FROM ({SALES_BY_PRODUCT_SILVER_SQL})
+""")

@@ -181,3 +181,62 @@ SELECT table_name, strftime(ingested_at, '%Y-%m') AS month, count(*) AS runs,
        CAST(sum(duration_seconds) AS DECIMAL(22,2)) AS duration_seconds
 FROM load_runs GROUP BY ALL
 """
+
+
+def _over_silver_sales(statement: str) -> str:
+    from tillcraft.plans.silver_sales import SILVER_SALES_SQL
+    return f"WITH silver_sales AS ({SILVER_SALES_SQL})\n{statement}"
+
+
+# DuckDB statements of the sales reports over the bronze ``sale_entries`` view.
+DISCREPANCY_AUDIT_SQL = _over_silver_sales("""
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, product,
+       count(*) AS row_count,
+       count(*) FILTER (WHERE amount_discrepancy > 0) AS flagged_rows,
+       count(*) FILTER (WHERE total_amount_raw IS NULL) AS missing_totals,
+       CAST(coalesce(sum(amount_discrepancy), 0) AS DECIMAL(36,2)) AS total_discrepancy,
+       CAST(max(amount_discrepancy) AS DECIMAL(26,2)) AS max_discrepancy
+FROM silver_sales GROUP BY ALL
+""")
+
+SALES_DASHBOARD_SQL = _over_silver_sales("""
+SELECT 'product' AS dimension, product AS value, CAST(sum(total_amount_calc) AS DECIMAL(36,2)) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS num_transactions
+FROM silver_sales GROUP BY product
+UNION ALL
+SELECT 'country', country, CAST(sum(total_amount_calc) AS DECIMAL(36,2)), CAST(sum(quantity) AS BIGINT), count(*)
+FROM silver_sales GROUP BY country
+UNION ALL
+SELECT 'month', strftime(sale_date, '%Y-%m'), CAST(sum(total_amount_calc) AS DECIMAL(36,2)),
+       CAST(sum(quantity) AS BIGINT), count(*)
+FROM silver_sales GROUP BY strftime(sale_date, '%Y-%m')
+""")
+
+SALES_REJECTION_REASONS_SQL = """
+WITH flagged AS (
+  SELECT *, username IS NOT NULL AND sale_date IS NOT NULL AND country IS NOT NULL AND product IS NOT NULL
+              AND coalesce(quantity > 0, false) AND coalesce(unit_price > 0, false) AS valid
+  FROM sale_entries),
+counts AS (
+  SELECT count(*) FILTER (WHERE username IS NULL) AS null_username,
+         count(*) FILTER (WHERE sale_date IS NULL) AS null_sale_date,
+         count(*) FILTER (WHERE country IS NULL) AS null_country,
+         count(*) FILTER (WHERE product IS NULL) AS null_product,
+         count(*) FILTER (WHERE NOT coalesce(quantity > 0, false)) AS bad_quantity,
+         count(*) FILTER (WHERE NOT coalesce(unit_price > 0, false)) AS bad_unit_price,
+         count(*) FILTER (WHERE NOT valid) AS invalid,
+         count(*) FILTER (WHERE valid) AS valid_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT username, sale_date, country, product, quantity, unit_price
+                                FROM flagged WHERE valid)) AS kept
+  FROM flagged)
+SELECT reason, row_count FROM (
+  SELECT 'null_username' AS reason, null_username AS row_count FROM counts
+  UNION ALL SELECT 'null_sale_date', null_sale_date FROM counts
+  UNION ALL SELECT 'null_country', null_country FROM counts
+  UNION ALL SELECT 'null_product', null_product FROM counts
+  UNION ALL SELECT 'bad_quantity', bad_quantity FROM counts
+  UNION ALL SELECT 'bad_unit_price', bad_unit_price FROM counts
+  UNION ALL SELECT 'invalid', invalid FROM counts
+  UNION ALL SELECT 'duplicate', valid_rows - kept FROM counts
+  UNION ALL SELECT 'kept', kept FROM counts)
+"""

@@ -37,3 +37,27 @@ def build_silver_feedback(bronze_feedback: DataFrame, campaign_map: DataFrame,
                           scorer: CommentScorer) -> DataFrame:
     """Scored clean feedback from bronze feedback and the campaign map."""
     return score_silver_feedback(unscored_silver_feedback(bronze_feedback, campaign_map), scorer)
+
+
+# DuckDB statement of the unscored clean feedback over the bronze views.
+UNSCORED_SILVER_FEEDBACK_SQL = """
+WITH first_product AS (
+  SELECT campaign_id, product FROM (
+    SELECT campaign_id, product, row_number() OVER (PARTITION BY campaign_id ORDER BY id) AS rn
+    FROM campaign_links WHERE campaign_id IS NOT NULL) WHERE rn = 1)
+SELECT f.id AS source_id, trim(f.username, ' ') AS username, f.feedback_date, f.campaign_id, p.product,
+       trim(f.comment, ' ') AS comment
+FROM feedback_entries f LEFT JOIN first_product p ON f.campaign_id = p.campaign_id
+WHERE f.username IS NOT NULL AND f.comment IS NOT NULL AND f.comment <> ''
+"""
+
+FILTER_UNSCORED_SQL = f"SELECT source_id, comment FROM ({UNSCORED_SILVER_FEEDBACK_SQL}) WHERE comment IS NOT NULL"
+
+UNMAPPED_CAMPAIGN_FEEDBACK_SQL = f"""
+WITH silver AS ({UNSCORED_SILVER_FEEDBACK_SQL}),
+known AS (SELECT DISTINCT lower(trim(campaign_id, ' ')) AS id FROM campaign_links WHERE campaign_id IS NOT NULL)
+SELECT s.campaign_id, count(*) AS feedback_count, min(s.feedback_date) AS first_date,
+       max(s.feedback_date) AS last_date, bool_or(k.id IS NOT NULL) AS near_match
+FROM silver s LEFT JOIN known k ON lower(trim(s.campaign_id, ' ')) = k.id
+WHERE s.product IS NULL GROUP BY s.campaign_id
+"""

@@ -58,3 +58,20 @@ SELECT id AS source_id, trim(username, ' ') AS username, sale_date,
          AS amount_discrepancy
 FROM firsts WHERE rn = 1
 """
+
+# DuckDB statements of the single-column functions over every bronze sale.
+TRIM_TEXT_SQL = """
+SELECT id, trim(username, ' ') AS username, trim(country, ' ') AS country, trim(product, ' ') AS product
+FROM sale_entries
+"""
+RECOMPUTE_AMOUNT_SQL = """
+SELECT id, quantity, unit_price, CAST(round(quantity * unit_price, 2) AS DECIMAL(26,2)) AS total_amount_calc
+FROM sale_entries
+"""
+AMOUNT_DISCREPANCY_SQL = """
+SELECT id, CAST(round(abs(total_amount - quantity * unit_price), 2) AS DECIMAL(26,2)) AS amount_discrepancy
+FROM sale_entries
+"""
+YEAR_MONTH_SQL = """
+SELECT id, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month FROM sale_entries
+"""
