@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, functions as F
 
 from tillcraft.operators import merge
-from tillcraft.plans.loads import FEEDBACK_KEY, append_log, feedback_load
-from tillcraft.plans.refresh import _step_log
+from tillcraft.plans.loads import FEEDBACK_KEY, append_log, load_feedback_files
+from tillcraft.plans.refresh import run_step, step_log, write_silver_feedback
 from tillcraft.plans.scoring import CommentScorer
-from tillcraft.plans.silver_feedback import unscored_silver_feedback
 from tillcraft.sources import feedback_json
 from tillcraft.sources.store import LayerStore
 
@@ -56,7 +55,7 @@ def backfill_sentiment(store: LayerStore, scorer: CommentScorer, at: datetime) -
     updated = scored.count()
     result = merge.update_where(silver, scored, "source_id", ["sentiment_score", "sentiment_label"])
     store.replace("silver_feedback", result)
-    append_log(store, _step_log(store.spark, "sentiment", "silver_feedback", 0, "SUCCESS", None,
+    append_log(store, step_log(store.spark, "sentiment", "silver_feedback", 0, "SUCCESS", None,
                                 time.time() - started, at)
                .withColumn("rows_updated", F.lit(updated).cast("bigint")))
     return store.table("silver_feedback").select("source_id", "sentiment_score", "sentiment_label")
@@ -69,9 +68,6 @@ def backfill_by_landing_day(store: LayerStore, files: DataFrame, scorer: Comment
     rebuilds silver feedback from it; both are written before the next run, so
     every run starts from persisted state.  Returns one report row per run.
     """
-    from tillcraft.plans.loads import load_feedback_files
-    from tillcraft.plans.refresh import run_step, write_silver_feedback
-
     days = [r[0] for r in files.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
     reports = []
     for day in days:
@@ -89,12 +85,3 @@ def backfill_by_landing_day(store: LayerStore, files: DataFrame, scorer: Comment
     return store.spark.createDataFrame(
         reports, "run_date date, files bigint, rejected bigint, rows_inserted bigint, rows_updated bigint, "
                  "silver_rows bigint")
-
-
-def stream_target(bronze_feedback: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keys already taken: bronze feedback plus records stored by the stream."""
-    return bronze_feedback.select(*FEEDBACK_KEY).unionByName(stored.select(*FEEDBACK_KEY))
-
-
-__all__ = ["receive_feedback_posts", "backfill_sentiment", "backfill_by_landing_day", "pushed_records",
-           "feedback_load", "unscored_silver_feedback"]

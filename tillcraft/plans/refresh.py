@@ -27,7 +27,7 @@ GOLD_KEYS = {"gold_sales_by_month": ["year", "month", "country", "product"],
              "gold_feedback_by_campaign": ["campaign_id", "product"]}
 
 
-def _step_log(spark: SparkSession, layer: str, table: str, rows: int, status: str, error: str | None,
+def step_log(spark: SparkSession, layer: str, table: str, rows: int, status: str, error: str | None,
               seconds: float, at: datetime) -> DataFrame:
     return spark.createDataFrame(
         [(layer, table, rows, 0, 0, status, error, round(seconds, 2), at)],
@@ -43,7 +43,7 @@ def run_step(store: LayerStore, layer: str, table: str, build, at: datetime) ->
         rows, status, error = build(), "SUCCESS", None
     except Exception:
         rows, status, error = 0, "FAILED", traceback.format_exc(limit=3)
-    log = _step_log(store.spark, layer, table, rows if status == "SUCCESS" else 0, status, error,
+    log = step_log(store.spark, layer, table, rows if status == "SUCCESS" else 0, status, error,
                     time.time() - started, at)
     append_log(store, log)
     return log
