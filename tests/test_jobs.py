@@ -118,3 +118,8 @@ def test_replayed_stream_batch_adds_nothing(spark, sf0001):
     once = ingest.stored().count()
     ingest.process(posts, 0)
     assert ingest.stored().count() == once > 0
+
+
+def test_sentiment_trend_adds_up_to_silver(spark, sf001):
+    trend = jobs.monthly_sentiment_trend(spark, sf001)
+    assert trend.agg({"feedback_count": "sum"}).first()[0] == jobs.silver_feedback(spark, sf001).count()

@@ -27,6 +27,7 @@ CASES = [
     (jobs.year_month, silver_sales.YEAR_MONTH_SQL),
     (jobs.one_product_per_feedback, clean.ONE_PRODUCT_SQL),
     (jobs.route_files, routing.ROUTE_FILES_SQL),
+    (jobs.buyer_activity, reports.BUYER_ACTIVITY_SQL),
 ]
 
 

@@ -638,3 +638,13 @@ def archive_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.regexp_extract("file_name", r"archive_date=([0-9-]+)/", 1).cast("date")
     return back.groupBy(day.alias("archive_date"), archive.file_basename(F.col("file_name")).alias("file_name")) \
         .agg(F.count(F.lit(1)).alias("records"))
+
+
+def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly feedback volume, mean score and label counts per product."""
+    return reports.monthly_sentiment_trend(silver_feedback(spark, data_dir))
+
+
+def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-buyer transactions, revenue, quantity, first and last sale and active months."""
+    return reports.buyer_activity(_silver_sales(spark, data_dir))

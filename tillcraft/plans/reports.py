@@ -240,3 +240,36 @@ SELECT reason, row_count FROM (
   UNION ALL SELECT 'duplicate', valid_rows - kept FROM counts
   UNION ALL SELECT 'kept', kept FROM counts)
 """
+
+
+def monthly_sentiment_trend(silver_feedback: DataFrame) -> DataFrame:
+    """Per month of feedback_date and product: volume, mean score and label counts,
+    the time axis of the sentiment dashboard.  Rows without a date form their own
+    month (null)."""
+    return (silver_feedback
+            .groupBy(F.date_format("feedback_date", "yyyy-MM").alias("month"), "product")
+            .agg(F.count(F.lit(1)).alias("feedback_count"),
+                 mean_score(F.col("sentiment_score")).alias("avg_sentiment_score"),
+                 F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
+                 F.count_if(F.col("sentiment_label") == "negative").alias("negative_count")))
+
+
+def buyer_activity(silver_sales: DataFrame) -> DataFrame:
+    """Per buyer (trimmed username): transactions, revenue, quantity, first and last
+    sale date and the number of distinct months with a purchase.  A hot buyer such
+    as ``guest`` is combined partially on every partition before the shuffle."""
+    return (silver_sales.groupBy("username")
+            .agg(F.count(F.lit(1)).alias("num_transactions"),
+                 F.sum("total_amount_calc").cast(schemas.MONEY_SUM).alias("total_revenue"),
+                 F.sum("quantity").cast("bigint").alias("total_quantity"),
+                 F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"),
+                 F.count_distinct(F.date_format("sale_date", "yyyy-MM")).alias("active_months")))
+
+
+BUYER_ACTIVITY_SQL = f"""
+WITH silver_sales AS ({SILVER_SALES_SQL})
+SELECT username, count(*) AS num_transactions, CAST(sum(total_amount_calc) AS DECIMAL(36,2)) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, min(sale_date) AS first_sale, max(sale_date) AS last_sale,
+       count(DISTINCT strftime(sale_date, '%Y-%m')) AS active_months
+FROM silver_sales GROUP BY username
+"""
