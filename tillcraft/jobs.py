@@ -277,12 +277,13 @@ def gold_feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_store(spark: SparkSession, data_dir: str) -> LayerStore:
-    """A fresh store whose bronze tables hold the input bronze tables."""
+    """A fresh store whose bronze tables start as the input bronze tables (read in
+    place, copied into the store with their first change)."""
     store = LayerStore(spark)
+    store.adopt("sales", read_input(spark, data_dir, "sale_entries"))
+    store.adopt("feedback", read_input(spark, data_dir, "feedback_entries"))
+    store.adopt("campaign_product", read_input(spark, data_dir, "campaign_links"))
     store.declare()
-    store.replace("sales", read_input(spark, data_dir, "sale_entries"))
-    store.replace("feedback", read_input(spark, data_dir, "feedback_entries"))
-    store.replace("campaign_product", read_input(spark, data_dir, "campaign_links"))
     return store
 
 

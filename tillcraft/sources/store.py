@@ -24,6 +24,7 @@ class LayerStore:
         self.spark = spark
         self.location = (location or fresh_location(spark, "store")).rstrip("/")
         self.name = name or f"tillcraft_{uuid.uuid4().hex[:12]}"
+        self._adopted: dict[str, DataFrame] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{self.location}/_db'")
 
     def qualified(self, table: str) -> str:
@@ -35,15 +36,27 @@ class LayerStore:
     def declare(self) -> list[str]:
         """Create every missing layer table, empty and typed; existing tables and
         their rows are left alone.  Returns the names created."""
-        created = []
-        for table, schema in schemas.LAYER_TABLES.items():
-            if not self.exists(table):
-                self.spark.catalog.createTable(self.qualified(table), source="parquet", schema=schema,
-                                               path=f"{self.location}/{table}/v0")
-                created.append(table)
-        return created
+        return [table for table in schemas.LAYER_TABLES if self._declare_one(table)]
+
+    def _declare_one(self, table: str) -> bool:
+        if self.exists(table):
+            return False
+        self.spark.catalog.createTable(self.qualified(table), source="parquet",
+                                       schema=schemas.LAYER_TABLES[table], path=f"{self.location}/{table}/v0")
+        return True
+
+    def adopt(self, table: str, rows: DataFrame) -> None:
+        """Start ``table`` from existing rows without copying them.
+
+        The rows are read where they lie and are written into the store together
+        with the table's first change, so their source is never written to.
+        """
+        self._declare_one(table)
+        self._adopted[table] = self.conform(table, rows)
 
     def table(self, table: str) -> DataFrame:
+        if table in self._adopted:
+            return self._adopted[table]
         return self.spark.table(self.qualified(table))
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
@@ -60,7 +73,10 @@ class LayerStore:
     def append(self, table: str, df: DataFrame) -> int:
         """Append rows; returns the number appended."""
         rows, seen = self._counted(table, df)
-        rows.write.insertInto(self.qualified(table))
+        if table in self._adopted:
+            self.replace(table, self._adopted[table].unionByName(rows))
+        else:
+            rows.write.insertInto(self.qualified(table))
         return int(seen.get["rows"])
 
     def replace(self, table: str, df: DataFrame) -> int:
@@ -70,6 +86,7 @@ class LayerStore:
         rows.write.parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(table))
+        self._adopted.pop(table, None)
         return int(seen.get["rows"])
 
     def row_counts(self) -> DataFrame:
