@@ -123,3 +123,25 @@ def test_replayed_stream_batch_adds_nothing(spark, sf0001):
 def test_sentiment_trend_adds_up_to_silver(spark, sf001):
     trend = jobs.monthly_sentiment_trend(spark, sf001)
     assert trend.agg({"feedback_count": "sum"}).first()[0] == jobs.silver_feedback(spark, sf001).count()
+
+
+def test_stream_over_two_landed_files_matches_batch_receipt(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tillcraft.config import fresh_location, read_input
+    from tillcraft.plans.feedback_jobs import receive_feedback_posts
+    from tillcraft.streaming.feedback_ingest import FeedbackIngest, landed_stream
+    posts = read_input(spark, sf0001, "feedback_posts")
+    times = sorted(r[0] for r in posts.select("received_at").collect())
+    middle = times[len(times) // 2]
+    landing = fresh_location(spark, "landing")
+    location = fresh_location(spark, "two-batches")
+    bronze = read_input(spark, sf0001, "feedback_entries")
+    ingest = FeedbackIngest(spark, bronze, f"{location}/stored", f"{location}/checkpoint")
+    # The earlier half lands first and is ingested; the later half lands afterwards.
+    for half in (F.col("received_at") <= middle, F.col("received_at") > middle):
+        posts.filter(half).coalesce(1).write.mode("append").parquet(landing)
+        ingest.run_available(landed_stream(spark, landing, "*.parquet", posts.schema))
+    _, stored = receive_feedback_posts(bronze, posts)
+    cols = ["post_id", "position", "username", "feedback_date", "campaign_id", "comment"]
+    assert same_rows(rows(ingest.stored().select(*cols)), rows(stored.select(*cols)))
