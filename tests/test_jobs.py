@@ -145,3 +145,48 @@ def test_stream_over_two_landed_files_matches_batch_receipt(spark, sf0001):
     _, stored = receive_feedback_posts(bronze, posts)
     cols = ["post_id", "position", "username", "feedback_date", "campaign_id", "comment"]
     assert same_rows(rows(ingest.stored().select(*cols)), rows(stored.select(*cols)))
+
+
+def test_roundtrip_month_filter_reads_that_month(spark, sf0001):
+    from pyspark.sql import functions as F
+    back = jobs.table_roundtrip(spark, sf0001)
+    one = back.filter((F.col("year") == 2025) & (F.col("month") == 3)).drop("year", "month")
+    silver = jobs.silver_sales(spark, sf0001)
+    want = silver.filter((F.year("sale_date") == 2025) & (F.month("sale_date") == 3))
+    assert one.count() > 0 and same_rows(rows(one), rows(want))
+
+
+def test_backfill_by_day_ends_like_one_ordered_load(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tillcraft.config import read_input
+    from tillcraft.plans import feedback_jobs
+    from tillcraft.sources import feedback_json
+    files = read_input(spark, sf0001, "feedback_files")
+    store = jobs._seeded_store(spark, sf0001)
+    report = feedback_jobs.backfill_by_landing_day(store, files, jobs.scorer(spark, sf0001)).collect()
+    assert sum(r["files"] for r in report) == files.count()
+
+    model = {}
+    loose = []
+    for r in read_input(spark, sf0001, "feedback_entries").collect():
+        key = (r["username"], r["campaign_id"], r["feedback_date"])
+        if None in key:
+            loose.append(r["comment"])
+        else:
+            model[key] = r["comment"]
+    landed = {r["file_name"]: r["day"] for r in files.select("file_name", F.to_date("landed_at").alias("day")).collect()}
+    records = feedback_json.read_feedback_json(files).collect()
+    for r in sorted(records, key=lambda r: (landed[r["file_name"]], r["file_name"], r["position"])):
+        key = (r["username"], r["campaign_id"], r["feedback_date"])
+        if None in key:
+            loose.append(r["comment"])
+        else:
+            model[key] = r["comment"]
+    final = store.table("feedback").collect()
+    got_keyed = {(r["username"], r["campaign_id"], r["feedback_date"]): r["comment"] for r in final
+                 if None not in (r["username"], r["campaign_id"], r["feedback_date"])}
+    got_loose = sorted((r["comment"] or "") for r in final
+                       if None in (r["username"], r["campaign_id"], r["feedback_date"]))
+    assert got_keyed == model
+    assert got_loose == sorted(c or "" for c in loose)
