@@ -100,3 +100,14 @@ def test_sketches_within_stated_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             assert ranks and min(ranks) <= target + slack and max(ranks) >= target - slack
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from tillcraft.config import read_input
+    sales = read_input(spark, sf0001, "sale_entries")
+    outcomes = []
+    for parts in (1, 7):
+        silver = build_silver_sales(sales.repartition(parts))
+        outcomes.append((rows(silver), rows(gold.sales_by_month(silver)), rows(gold.sales_by_product(silver))))
+    for left, right in zip(*outcomes):
+        assert same_rows(left, right)
