@@ -68,7 +68,7 @@ def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame,
     rows, verdicts = csv_files.read_files(parsed, csv_lines, "campaign_product")
     inserted = merge.insert_new(bronze_map, rows, MAP_KEY, ["file_name", "line_no"])
     with_ids = merge.assign_ids(inserted, "file_name", "line_no", merge.max_id(bronze_map))
-    per_file = inserted.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
+    per_file = with_ids.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
     counts = (verdicts.join(per_file, "file_name", "left")
               .select("file_name", "accepted", F.coalesce("inserted", F.lit(0)).alias("inserted"),
                       F.lit(0).alias("updated"),
@@ -93,8 +93,9 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
                                 out="_new_id")
     bronze = (merged.filter(F.col("origin_id").isNotNull()).withColumn("id", F.col("origin_id"))
               .unionByName(with_ids.withColumn("id", F.col("_new_id")).drop("_new_id")))
-    inserted = new_rows.groupBy(F.col("first_file_name").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("inserted"))
+    bronze = bronze.select("id", *FEEDBACK_KEY, "comment", "action", "first_file_name")
+    inserted = (bronze.filter(F.col("action") == "inserted")
+                .groupBy(F.col("first_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("inserted")))
     sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
     counts = (judged.select("file_name", "accepted").join(sizes, "file_name", "left")
               .join(inserted, "file_name", "left")
@@ -103,7 +104,7 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
                       F.lit(0).alias("skipped"),
                       F.when(~F.col("accepted"), F.lit("not an array of complete feedback records"))
                       .alias("reason")))
-    return bronze.select("id", *FEEDBACK_KEY, "comment", "action", "first_file_name"), counts
+    return bronze, counts
 
 
 def append_log(store: LayerStore, log: DataFrame) -> None:
@@ -137,9 +138,10 @@ def load_campaign_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -
     started = time.time()
     with kept(csv_files.campaign_rows(csv_lines)) as parsed:
         inserted, counts = campaign_load(store.table("campaign_product"), csv_lines, parsed)
-        log = _finish(store, counts, "campaign_product", started, at)
-        store.replace("campaign_product", store.table("campaign_product").unionByName(
-            store.conform("campaign_product", inserted)))
+        with kept(inserted) as inserted:
+            log = _finish(store, counts, "campaign_product", started, at)
+            store.replace("campaign_product", store.table("campaign_product").unionByName(
+                store.conform("campaign_product", inserted)))
     append_log(store, log)
     return log
 
@@ -149,7 +151,8 @@ def load_feedback_files(store: LayerStore, files: DataFrame, at: datetime) -> Da
     started = time.time()
     with kept(feedback_json.judge_feedback_files(files)) as judged:
         bronze, counts = feedback_load(store.table("feedback"), files, judged)
-        log = _finish(store, counts, "feedback", started, at)
-        store.replace("feedback", bronze)
+        with kept(bronze) as bronze:
+            log = _finish(store, counts, "feedback", started, at)
+            store.replace("feedback", bronze)
     append_log(store, log)
     return log
