@@ -54,8 +54,10 @@ def test_streams_restart_without_duplicates(spark, sf0001):
     assert stored.count() == stored.select("post_id", "position").distinct().count()
     report = jobs.receive_feedback_posts(spark, sf0001)
     assert stored.count() == report.agg({"records_stored": "sum"}).first()[0]
-    files = jobs.stream_sales_files(spark, sf0001)
-    assert files.count() == files.select("file_name").distinct().count()
+    files = {r["file_name"]: (r["accepted"], r["rows_appended"]) for r in jobs.stream_sales_files(spark, sf0001).collect()}
+    verdicts = {r["file_name"]: (r["accepted"], r["data_rows"]) for r in jobs.reject_bad_files(spark, sf0001).collect()
+                if r["kind"] == "sales"}
+    assert files == verdicts
 
 
 def test_archive_reads_back_exactly(spark, sf0001):
