@@ -47,6 +47,12 @@ def test_refresh_steps_and_rerun(spark, sf0001):
     log = {(r["file_name"], r["table_name"]): r["status"] for r in jobs.refresh_all(spark, sf0001).collect()}
     assert log[("silver", "silver_sales")] == "SUCCESS"
     assert log[("gold", "gold_sales_by_month")] == "SUCCESS"
+    from pyspark.sql import functions as F
+    from tillcraft.config import read_input
+    feedback = read_input(spark, sf0001, "feedback_entries")
+    orphans = feedback.filter(F.col("campaign_id").isNull() & F.col("username").isNotNull()
+                              & F.coalesce(F.col("comment") != "", F.lit(False))).count()
+    assert log[("gold", "gold_feedback_by_campaign")] == ("FAILED" if orphans else "SUCCESS")
 
 
 def test_streams_restart_without_duplicates(spark, sf0001):

@@ -30,3 +30,11 @@ def test_validity_filter_reaches_the_scan(spark, sf0001):
 def test_gold_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.sales_by_product(spark, sf0001))
     assert "total_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("query", [jobs.silver_sales, jobs.sales_by_month, jobs.sales_by_product, jobs.dedupe_sales,
+                                   jobs.silver_feedback, jobs.feedback_by_campaign, jobs.sentiment_dashboard,
+                                   jobs.sales_dashboard, jobs.one_product_per_feedback, jobs.upsert_feedback,
+                                   jobs.insert_new_feedback], ids=lambda q: q.__name__)
+def test_no_window_over_fact_rows(spark, sf0001, query):
+    assert "Window" not in _plan(query(spark, sf0001))
