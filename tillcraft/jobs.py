@@ -125,10 +125,7 @@ def page_sales_by_month(spark: SparkSession, data_dir: str, country: str | None
                         product: str | None = None, limit: int = 100, offset: int = 10) -> DataFrame:
     """One page of monthly aggregates, newest month first, optionally filtered by
     exact country and product (None or '' means no filter)."""
-    rows = sales_by_month(spark, data_dir)
-    for column, value in (("country", country), ("product", product)):
-        if value:
-            rows = rows.filter(F.col(column) == F.lit(value))
+    rows = clean.optional_equals(sales_by_month(spark, data_dir), {"country": country, "product": product})
     order = [F.col("year").desc(), F.col("month").desc(), F.col("country").asc(), F.col("product").asc()]
     return page(rows, order, limit, offset)
 
@@ -600,11 +597,7 @@ def filter_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_optional_equals(spark: SparkSession, data_dir: str, country: str | None = "France",
                            product: str | None = None) -> DataFrame:
     """Monthly aggregates matching optional exact country and product filters."""
-    rows = sales_by_month(spark, data_dir)
-    for column, value in (("country", country), ("product", product)):
-        if value:
-            rows = rows.filter(F.col(column) == F.lit(value))
-    return rows
+    return clean.optional_equals(sales_by_month(spark, data_dir), {"country": country, "product": product})
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,11 @@ ENRICH_SQL = """
 SELECT f.id AS feedback_id, f.campaign_id, c.id AS link_id, c.product
 FROM feedback_entries f LEFT JOIN campaign_links c ON f.campaign_id = c.campaign_id
 """
+
+
+def optional_equals(df: DataFrame, filters: dict) -> DataFrame:
+    """AND of exact, case-sensitive matches; a filter of None or '' does not apply."""
+    for column, value in filters.items():
+        if value:
+            df = df.filter(F.col(column) == F.lit(value))
+    return df
