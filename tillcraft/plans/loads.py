@@ -8,12 +8,11 @@ aggregates.  A rejected file changes nothing and its log row says why.
 from __future__ import annotations
 
 import time
-from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
+from tillcraft.config import kept
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files, feedback_json
 from tillcraft.sources.store import LayerStore
@@ -37,17 +36,6 @@ def _log_rows(counts: DataFrame, table: str, seconds: float, at: datetime) -> Da
         F.lit(at).cast("timestamp_ntz").alias("ingested_at"))
 
 
-@contextmanager
-def kept(df: DataFrame):
-    """``df`` persisted (memory, spilling to disk) while one load uses it several
-    times: for its per-file verdicts, its log counts and its write."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame,
                parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows to append with new ids, per-file counts) for routed sales files.

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillcraft.config import kept
 from tillcraft.operators import merge
 from tillcraft.plans import gold
 from tillcraft.plans.loads import LOG_COLUMNS, append_log, load_campaign_files, load_feedback_files, load_sales_files
@@ -63,10 +64,11 @@ def write_silver_feedback(store: LayerStore, scorer: CommentScorer, at: datetime
     merged = merge.upsert_replace(current, fresh, ["source_id"],
                                   reset={"sentiment_score": None, "sentiment_label": None}).drop("action")
     todo = F.col("sentiment_score").isNull() & F.col("comment").isNotNull()
-    scored = (scorer.annotate(merged.filter(todo).drop("sentiment_score", "sentiment_label"), "comment")
-              .select(*merged.columns))
-    result = merged.filter(~todo).unionByName(scored)
-    return store.replace("silver_feedback", result.withColumn("id", F.col("source_id")))
+    with kept(merged) as merged:
+        scored = (scorer.annotate(merged.filter(todo).drop("sentiment_score", "sentiment_label"), "comment")
+                  .select(*merged.columns))
+        result = merged.filter(~todo).unionByName(scored)
+        return store.replace("silver_feedback", result.withColumn("id", F.col("source_id")))
 
 
 def write_gold(store: LayerStore, table: str, fresh: DataFrame, at: datetime) -> int:
