@@ -22,11 +22,13 @@ def test_sales_csv_binding_quoting_and_rejection(spark):
         "sales_d.csv": ["username,sale_date,country,product,quantity,unit_price,total_amount",
                         "bob,2025-02-03,Spain,Wings,abc,6.00,6.00"],
         "SALES_e.csv": ["username", "x"],
+        "sales_f.csv": ["username,sale_date,country,product,quantity,unit_price"],
+        "sales_g.csv": ["username,sale_date,country,product,quantity,unit_price,total_amount", ""],
     })
     rows, verdicts = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
     judged = {r["file_name"]: (r["accepted"], r["data_rows"]) for r in verdicts.collect()}
     assert judged == {"sales_a.csv": (True, 2), "sales_b.csv": (False, 0), "sales_c.csv": (False, 0),
-                      "sales_d.csv": (False, 0)}
+                      "sales_d.csv": (False, 0), "sales_f.csv": (False, 0), "sales_g.csv": (True, 0)}
     got = {r["line_no"]: r for r in rows.collect()}
     assert got[2]["product"] == "Tenders, 6 pc" and got[2]["country"] == " France " and got[2]["quantity"] == 2
     assert got[3]["product"] == 'Combo "The Works"' and got[3]["username"] is None

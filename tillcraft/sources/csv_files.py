@@ -38,7 +38,7 @@ def split_fields(line: Column) -> Column:
 def _lines(csv_lines: DataFrame) -> DataFrame:
     """Lines without one trailing carriage return; empty lines dropped."""
     return (csv_lines.select("file_name", "line_no",
-                             F.regexp_replace("line", "\r$", "").alias("text"))
+                             F.regexp_replace("line", r"\r$", "").alias("text"))
             .filter(F.col("text") != ""))
 
 
@@ -104,24 +104,34 @@ def _first_problem(problems) -> Column:
     return out
 
 
-def _verdicts(rows: DataFrame, csv_lines: DataFrame, kind: str) -> DataFrame:
+def _verdicts(rows: DataFrame, csv_lines: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     """One row per file of ``kind``: accepted, data rows, the widest line number
     (the file's id span) and the most basic rejection reason.
 
-    A file with a header but no data lines is accepted with no rows.
+    The header is judged once per file, so a file whose header lacks a column is
+    rejected even without data lines; a complete file with no data lines is
+    accepted with no rows.
     """
-    files = files_of_kind(csv_lines, kind).filter(F.col("line_no") == 1).select("file_name").distinct()
+    header = split_fields(F.regexp_replace("line", r"\r$", ""))
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.array_contains(header, c)
+    files = (files_of_kind(csv_lines, kind).filter(F.col("line_no") == 1)
+             .select("file_name", F.when(~complete, F.lit(PROBLEMS.index("missing column") + 1))
+                     .alias("_header_code"))
+             .dropDuplicates(["file_name"]))
     per_file = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("line_no").alias("_span"),
-        F.min("_problem").alias("_code"))
-    reason = F.element_at(F.array(*[F.lit(p) for p in PROBLEMS]), F.col("_code"))
+        F.min("_problem").alias("_line_code"))
+    code = F.least("_header_code", "_line_code")
+    reason = F.element_at(F.array(*[F.lit(p) for p in PROBLEMS]), code)
     return (files.join(per_file, "file_name", "left")
             .select("file_name", F.lit(kind).alias("kind"),
-                    F.col("_code").isNull().alias("accepted"),
-                    F.when(F.col("_code").isNull(), F.coalesce("_rows", F.lit(0))).otherwise(0)
+                    code.isNull().alias("accepted"),
+                    F.when(code.isNull(), F.coalesce("_rows", F.lit(0))).otherwise(0)
                     .cast("bigint").alias("data_rows"),
                     F.coalesce("_span", F.lit(0)).cast("long").alias("span"),
-                    F.when(F.col("_code").isNotNull(), reason).alias("reason")))
+                    F.when(code.isNotNull(), reason).alias("reason")))
 
 
 def sales_rows(csv_lines: DataFrame) -> DataFrame:
@@ -138,9 +148,12 @@ def campaign_rows(csv_lines: DataFrame) -> DataFrame:
                         _first_problem(problems).alias("_problem"))
 
 
+REQUIRED = {"sales": SALES_COLUMNS, "campaign_product": CAMPAIGN_COLUMNS}
+
+
 def read_files(rows: DataFrame, csv_lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """(rows of accepted files, per-file verdicts) for parsed rows of one kind."""
-    verdicts = _verdicts(rows, csv_lines, kind)
+    verdicts = _verdicts(rows, csv_lines, kind, REQUIRED[kind])
     accepted = verdicts.filter("accepted").select("file_name")
     return rows.join(accepted, "file_name", "left_semi").drop("_problem"), verdicts
 
