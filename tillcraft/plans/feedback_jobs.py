@@ -74,8 +74,10 @@ def backfill_by_landing_day(store: LayerStore, files: DataFrame, scorer: Comment
         at = datetime.now()
         todays = files.filter(F.to_date("landed_at") == F.lit(day))
         log = load_feedback_files(store, todays, at)
-        run_step(store, "silver", "silver_feedback", lambda: write_silver_feedback(store, scorer, at), at)
-        silver_rows = store.table("silver_feedback").count()
+        step = run_step(store, "silver", "silver_feedback",
+                        lambda: write_silver_feedback(store, scorer, at), at).first()
+        silver_rows = (step["rows_inserted"] if step["status"] == "SUCCESS"
+                       else store.table("silver_feedback").count())
         totals = log.agg(F.count(F.lit(1)).alias("files"),
                          F.count_if(F.col("status") == "FAILED").alias("rejected"),
                          F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
