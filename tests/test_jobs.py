@@ -37,10 +37,10 @@ def test_rank_positions_follow_the_order(spark, sf001):
 
 def test_map_load_counts_add_up(spark, sf001):
     log = jobs.load_campaign_files(spark, sf001).collect()
-    verdicts = {r["file_name"]: r for r in jobs.reject_bad_files(spark, sf001).collect()}
+    outcomes = {r["file_name"]: r for r in jobs.reject_bad_files(spark, sf001).collect()}
     for r in log:
         if r["status"] == "SUCCESS":
-            assert r["rows_inserted"] + r["rows_skipped"] == verdicts[r["file_name"]]["data_rows"]
+            assert r["rows_inserted"] + r["rows_skipped"] == outcomes[r["file_name"]]["data_rows"]
 
 
 def test_refresh_steps_and_rerun(spark, sf0001):
@@ -61,9 +61,9 @@ def test_streams_restart_without_duplicates(spark, sf0001):
     report = jobs.receive_feedback_posts(spark, sf0001)
     assert stored.count() == report.agg({"records_stored": "sum"}).first()[0]
     files = {r["file_name"]: (r["accepted"], r["rows_appended"]) for r in jobs.stream_sales_files(spark, sf0001).collect()}
-    verdicts = {r["file_name"]: (r["accepted"], r["data_rows"]) for r in jobs.reject_bad_files(spark, sf0001).collect()
+    outcomes = {r["file_name"]: (r["accepted"], r["data_rows"]) for r in jobs.reject_bad_files(spark, sf0001).collect()
                 if r["kind"] == "sales"}
-    assert files == verdicts
+    assert files == outcomes
 
 
 def test_archive_reads_back_exactly(spark, sf0001):

@@ -10,14 +10,14 @@ def test_merge_counts_match_sequential_loads(spark, sf001):
     files = read_input(spark, sf001, "feedback_files")
     expected = {}
 
-    rows, verdicts = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
-    for v in verdicts.collect():
+    rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
+    for v in outcomes.collect():
         expected[v["file_name"]] = ("sales", v["data_rows"], 0, 0)
 
     pairs = {(r["campaign_id"], r["product"]) for r in read_input(spark, sf001, "campaign_links").collect()
              if r["campaign_id"] is not None and r["product"] is not None}
-    map_rows, map_verdicts = csv_files.read_files(csv_files.campaign_rows(lines), lines, "campaign_product")
-    counts = {v["file_name"]: [0, 0] for v in map_verdicts.collect()}
+    map_rows, map_file_outcomes = csv_files.read_files(csv_files.campaign_rows(lines), lines, "campaign_product")
+    counts = {v["file_name"]: [0, 0] for v in map_file_outcomes.collect()}
     for r in sorted(map_rows.collect(), key=lambda r: (r["file_name"], r["line_no"])):
         key = (r["campaign_id"], r["product"])
         if None in key or key not in pairs:
@@ -31,8 +31,8 @@ def test_merge_counts_match_sequential_loads(spark, sf001):
 
     keys = {(r["username"], r["campaign_id"], r["feedback_date"])
             for r in read_input(spark, sf001, "feedback_entries").collect()}
-    judged = {r["file_name"]: r["accepted"] for r in feedback_json.judge_feedback_files(files).collect()}
-    counts = {name: [0, 0] for name in judged}
+    checked = {r["file_name"]: r["accepted"] for r in feedback_json.validate_feedback_files(files).collect()}
+    counts = {name: [0, 0] for name in checked}
     for r in sorted(feedback_json.read_feedback_json(files).collect(), key=lambda r: (r["file_name"], r["position"])):
         key = (r["username"], r["campaign_id"], r["feedback_date"])
         if None in key or key not in keys:
@@ -53,7 +53,7 @@ def test_push_receiver_matches_sequential_receipt(spark, sf001):
     posts = read_input(spark, sf001, "feedback_posts")
     keys = {(r["username"], r["campaign_id"], r["feedback_date"])
             for r in read_input(spark, sf001, "feedback_entries").collect()}
-    accepted = {r["post_id"]: r["accepted"] for r in feedback_json.judge_payloads(posts).collect()}
+    accepted = {r["post_id"]: r["accepted"] for r in feedback_json.validate_payloads(posts).collect()}
     records = {}
     for r in feedback_json.parse_feedback_payloads(posts).collect():
         records.setdefault(r["post_id"], []).append(r)

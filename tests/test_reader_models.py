@@ -53,13 +53,13 @@ def test_sales_reader_matches_row_by_row_reader(spark, sf001):
     for name, line_no, line in lines.collect():
         if name.endswith(".csv") and "campaign_product" not in name and "sales" in name:
             by_file[name].append((line_no, line))
-    expected_verdicts, expected_rows = {}, set()
+    expected_file_outcomes, expected_rows = {}, set()
     for name, file_lines in by_file.items():
         ok, rows = _sales_file(file_lines)
-        expected_verdicts[name] = ok
+        expected_file_outcomes[name] = ok
         expected_rows |= {(name, *r) for r in rows}
-    rows, verdicts = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
-    assert {r["file_name"]: r["accepted"] for r in verdicts.collect()} == expected_verdicts
+    rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
+    assert {r["file_name"]: r["accepted"] for r in outcomes.collect()} == expected_file_outcomes
     assert {tuple(r) for r in rows.collect()} == expected_rows
 
 
@@ -94,10 +94,10 @@ def _payload_ok(body):
     return bool(value) and all(_complete(r, False) for r in value)
 
 
-def test_json_judgements_match_a_strict_parser(spark, sf001):
+def test_json_decisions_match_a_strict_parser(spark, sf001):
     files = read_input(spark, sf001, "feedback_files")
     posts = read_input(spark, sf001, "feedback_posts")
-    got_files = {r["file_name"]: r["accepted"] for r in feedback_json.judge_feedback_files(files).collect()}
-    got_posts = {r["post_id"]: r["accepted"] for r in feedback_json.judge_payloads(posts).collect()}
+    got_files = {r["file_name"]: r["accepted"] for r in feedback_json.validate_feedback_files(files).collect()}
+    got_posts = {r["post_id"]: r["accepted"] for r in feedback_json.validate_payloads(posts).collect()}
     assert got_files == {r["file_name"]: _file_ok(r["body"]) for r in files.collect()}
     assert got_posts == {r["post_id"]: _payload_ok(r["body"]) for r in posts.collect()}

@@ -16,6 +16,7 @@ SALES = "id bigint, username string, sale_date date, country string, product str
 
 
 def _sales(spark):
+    """Sales lines made up for the test: repeats, padding, a half cent, bad rows."""
     d = dt.date
     data = [
         (1, "ann", d(2026, 1, 5), "France", "Wings", 2, "4.50", "9.00"),

@@ -311,13 +311,13 @@ def parse_feedback_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-or-reject verdict and row count of every routed landed file."""
+    """Load-or-reject outcome and row count of every routed landed file."""
     lines = read_input(spark, data_dir, "csv_lines")
     files = read_input(spark, data_dir, "feedback_files")
     _, sales = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
     _, maps = csv_files.read_files(csv_files.campaign_rows(lines), lines, "campaign_product")
-    judged = feedback_json.judge_feedback_files(files)
-    feedback = judged.select("file_name", F.lit("feedback").alias("kind"), "accepted",
+    checked = feedback_json.validate_feedback_files(files)
+    feedback = checked.select("file_name", F.lit("feedback").alias("kind"), "accepted",
                              F.when(F.col("accepted"), F.size("_records")).otherwise(0).cast("bigint").alias("data_rows"))
     cols = ["file_name", "kind", "accepted", "data_rows"]
     return sales.select(*cols).unionByName(maps.select(*cols)).unionByName(feedback)

@@ -18,11 +18,11 @@ ARRIVAL = ["received_at", "post_id", "position"]
 
 
 def pushed_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(judged payloads, records of accepted payloads with their receipt time)."""
-    judged = feedback_json.judge_payloads(posts)
+    """(checked payloads, records of accepted payloads with their receipt time)."""
+    checked = feedback_json.validate_payloads(posts)
     records = (feedback_json.parse_feedback_payloads(posts)
                .join(posts.select("post_id", "received_at"), "post_id"))
-    return judged, records
+    return checked, records
 
 
 def receive_feedback_posts(bronze_feedback: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,10 +32,10 @@ def receive_feedback_posts(bronze_feedback: DataFrame, posts: DataFrame) -> tupl
     a record is stored unless its exact key already exists in bronze or in an
     earlier record, so the first write wins and redeliveries store nothing.
     """
-    judged, records = pushed_records(posts)
+    checked, records = pushed_records(posts)
     stored = merge.insert_new(bronze_feedback, records, FEEDBACK_KEY, ARRIVAL)
     per_post = stored.groupBy("post_id").agg(F.count(F.lit(1)).alias("_stored"))
-    report = (judged.select("post_id", "accepted", F.size("_records").alias("_size"))
+    report = (checked.select("post_id", "accepted", F.size("_records").alias("_size"))
               .join(per_post, "post_id", "left")
               .select("post_id", "accepted",
                       F.when(F.col("accepted"), F.col("_size")).cast("int").alias("records_received"),

@@ -1,6 +1,6 @@
 """Load landed files into bronze and account for every file in the run log.
 
-Each loader is set-wise: all files of a kind are parsed together, judged per
+Each loader is set-wise: all files of a kind are parsed together, checked per
 file, merged into bronze with one join, and counted per file with grouped
 aggregates.  A rejected file changes nothing and its log row says why.
 """
@@ -41,10 +41,10 @@ def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame,
     """(rows to append with new ids, per-file counts) for routed sales files.
     ``parsed`` may carry the already parsed lines (``csv_files.sales_rows``)."""
     parsed = parsed if parsed is not None else csv_files.sales_rows(csv_lines)
-    rows, verdicts = csv_files.read_files(parsed, csv_lines, "sales")
+    rows, outcomes = csv_files.read_files(parsed, csv_lines, "sales")
     appended = merge.assign_ids(rows, "file_name", "line_no", merge.max_id(bronze_sales),
-                                spans=verdicts.filter("accepted"))
-    counts = verdicts.select("file_name", "accepted", F.col("data_rows").alias("inserted"),
+                                spans=outcomes.filter("accepted"))
+    counts = outcomes.select("file_name", "accepted", F.col("data_rows").alias("inserted"),
                              F.lit(0).alias("updated"), F.lit(0).alias("skipped"), "reason")
     return appended, counts
 
@@ -53,11 +53,11 @@ def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame,
                   parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(map rows to insert with new ids, per-file counts) for routed map files."""
     parsed = parsed if parsed is not None else csv_files.campaign_rows(csv_lines)
-    rows, verdicts = csv_files.read_files(parsed, csv_lines, "campaign_product")
+    rows, outcomes = csv_files.read_files(parsed, csv_lines, "campaign_product")
     inserted = merge.insert_new(bronze_map, rows, MAP_KEY, ["file_name", "line_no"])
     with_ids = merge.assign_ids(inserted, "file_name", "line_no", merge.max_id(bronze_map))
     per_file = with_ids.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
-    counts = (verdicts.join(per_file, "file_name", "left")
+    counts = (outcomes.join(per_file, "file_name", "left")
               .select("file_name", "accepted", F.coalesce("inserted", F.lit(0)).alias("inserted"),
                       F.lit(0).alias("updated"),
                       (F.col("data_rows") - F.coalesce("inserted", F.lit(0))).alias("skipped"), "reason"))
@@ -65,15 +65,15 @@ def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame,
 
 
 def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
-                  judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                  checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(the whole merged bronze feedback with ids, per-file counts) for feedback files.
 
     The last record per complete key wins; a row keeps its first id, and a new
-    row's id follows its first record's (file_name, position).  ``judged`` may
-    carry the already parsed files (``feedback_json.judge_feedback_files``).
+    row's id follows its first record's (file_name, position).  ``checked`` may
+    carry the already parsed files (``feedback_json.validate_feedback_files``).
     """
-    judged = judged if judged is not None else feedback_json.judge_feedback_files(files)
-    records = feedback_json.records_of(judged.filter("accepted"), ["file_name"])
+    checked = checked if checked is not None else feedback_json.validate_feedback_files(files)
+    records = feedback_json.records_of(checked.filter("accepted"), ["file_name"])
     merged = merge.upsert_last_wins(bronze_feedback, records, FEEDBACK_KEY, ["file_name", "position"],
                                     ["comment"])
     new_rows = merged.filter(F.col("origin_id").isNull())
@@ -85,7 +85,7 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
     inserted = (bronze.filter(F.col("action") == "inserted")
                 .groupBy(F.col("first_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("inserted")))
     sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
-    counts = (judged.select("file_name", "accepted").join(sizes, "file_name", "left")
+    counts = (checked.select("file_name", "accepted").join(sizes, "file_name", "left")
               .join(inserted, "file_name", "left")
               .select("file_name", "accepted", F.coalesce("inserted", F.lit(0)).alias("inserted"),
                       (F.coalesce("records", F.lit(0)) - F.coalesce("inserted", F.lit(0))).alias("updated"),
@@ -137,8 +137,8 @@ def load_campaign_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -
 def load_feedback_files(store: LayerStore, files: DataFrame, at: datetime) -> DataFrame:
     """Upsert accepted feedback files, last comment winning; return and log one row per file."""
     started = time.time()
-    with kept(feedback_json.judge_feedback_files(files)) as judged:
-        bronze, counts = feedback_load(store.table("feedback"), files, judged)
+    with kept(feedback_json.validate_feedback_files(files)) as checked:
+        bronze, counts = feedback_load(store.table("feedback"), files, checked)
         with kept(bronze) as bronze:
             log = _finish(store, counts, "feedback", started, at)
             store.replace("feedback", bronze)

@@ -2,7 +2,7 @@
 
 Fields follow RFC 4180 quoting: a quoted field may hold commas and doubled
 quotes.  Columns bind by header name, so reordered and extra columns are
-fine.  A file loads whole or not at all: its verdict is one aggregate per file
+fine.  A file loads whole or not at all: its outcome is one aggregate per file
 (partial counts are combined before the shuffle, so a huge file is not one
 task), joined back to the lines.
 """
@@ -91,7 +91,7 @@ def _typed_sales(bound: DataFrame) -> DataFrame:
 
 
 # Reasons a line can make its file fail, in order of precedence; a line carries
-# the code (1-based position) of its first problem so per-file verdicts are
+# the code (1-based position) of its first problem so per-file outcomes are
 # plain integer aggregates.
 PROBLEMS = ["missing column", "more fields than the header", "invalid sale_date", "invalid quantity",
             "invalid unit_price", "invalid total_amount"]
@@ -104,11 +104,11 @@ def _first_problem(problems) -> Column:
     return out
 
 
-def _verdicts(rows: DataFrame, csv_lines: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+def _file_outcomes(rows: DataFrame, csv_lines: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     """One row per file of ``kind``: accepted, data rows, the widest line number
     (the file's id span) and the most basic rejection reason.
 
-    The header is judged once per file, so a file whose header lacks a column is
+    The header is checked once per file, so a file whose header lacks a column is
     rejected even without data lines; a complete file with no data lines is
     accepted with no rows.
     """
@@ -152,10 +152,10 @@ REQUIRED = {"sales": SALES_COLUMNS, "campaign_product": CAMPAIGN_COLUMNS}
 
 
 def read_files(rows: DataFrame, csv_lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(rows of accepted files, per-file verdicts) for parsed rows of one kind."""
-    verdicts = _verdicts(rows, csv_lines, kind, REQUIRED[kind])
-    accepted = verdicts.filter("accepted").select("file_name")
-    return rows.join(accepted, "file_name", "left_semi").drop("_problem"), verdicts
+    """(rows of accepted files, per-file outcomes) for parsed rows of one kind."""
+    outcomes = _file_outcomes(rows, csv_lines, kind, REQUIRED[kind])
+    accepted = outcomes.filter("accepted").select("file_name")
+    return rows.join(accepted, "file_name", "left_semi").drop("_problem"), outcomes
 
 
 def read_sales_csv(csv_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Bodies are parsed with ``from_json`` into an array of string maps, which keeps
 the difference between a missing key (rejected) and an explicit null.  A body
-is judged whole: one bad record rejects the file or payload.
+is checked whole: one bad record rejects the file or payload.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def _complete(record: Column, allow_nulls: bool) -> Column:
 
 
 def records_of(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One typed row per record of judged bodies (``_records``), 1-based positions."""
+    """One typed row per record of checked bodies (``_records``), 1-based positions."""
     return (parsed.select(*id_cols, F.posexplode("_records").alias("_pos", "_r"))
             .select(*id_cols, (F.col("_pos") + 1).cast("int").alias("position"),
                     F.col("_r")["username"].alias("username"),
@@ -53,7 +53,7 @@ def records_of(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
                     F.col("_r")["comment"].alias("comment")))
 
 
-def judge_feedback_files(files: DataFrame) -> DataFrame:
+def validate_feedback_files(files: DataFrame) -> DataFrame:
     """Each file with ``_records`` (parsed array) and ``accepted``.
 
     Accepted: a JSON array whose elements are all objects holding the four
@@ -67,11 +67,11 @@ def judge_feedback_files(files: DataFrame) -> DataFrame:
 
 def read_feedback_json(files: DataFrame) -> DataFrame:
     """Records of accepted files: file_name, 1-based position and the four values."""
-    judged = judge_feedback_files(files).filter("accepted")
-    return records_of(judged, ["file_name"])
+    checked = validate_feedback_files(files).filter("accepted")
+    return records_of(checked, ["file_name"])
 
 
-def judge_payloads(posts: DataFrame) -> DataFrame:
+def validate_payloads(posts: DataFrame) -> DataFrame:
     """Each payload with ``_records`` and ``accepted``: one object or an array of
     objects, every record with the four keys as non-null values and a valid date.
     A lone object counts as an array of one."""
@@ -85,5 +85,5 @@ def judge_payloads(posts: DataFrame) -> DataFrame:
 
 def parse_feedback_payloads(posts: DataFrame) -> DataFrame:
     """Typed records of accepted payloads: post_id, 1-based position and the four values."""
-    judged = judge_payloads(posts).filter("accepted")
-    return records_of(judged, ["post_id"])
+    checked = validate_payloads(posts).filter("accepted")
+    return records_of(checked, ["post_id"])

@@ -1,6 +1,6 @@
 """Ingest landed sales CSV files continuously, each accepted file exactly once.
 
-Each micro-batch judges the files it sees as whole files, skips files the
+Each micro-batch checks the files it sees as whole files, skips files the
 registry already holds, appends the rows of accepted new files to the
 stream's sales table (skipping files whose rows are already there, in case a
 batch is replayed after a failure between the two writes) and then registers
@@ -42,19 +42,19 @@ class SalesFileIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.filter(file_kind(F.col("file_name")) == "sales")
         lines = lines.join(self.registry().select("file_name"), "file_name", "left_anti").cache()
-        rows, verdicts = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
-        verdicts = verdicts.cache()
-        verdicts.count()
+        rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
+        outcomes = outcomes.cache()
+        outcomes.count()
         existing = self.sales()
         fresh = rows.join(existing.select("file_name").distinct(), "file_name", "left_anti")
         start = max(self.base_id, merge.max_id(existing))
         (merge.assign_ids(fresh, "file_name", "line_no", start)
          .select(*[c.split(" ")[0] for c in SALES_SCHEMA.split(", ")])
          .write.mode("append").parquet(self.sales_path))
-        (verdicts.select("file_name", "accepted", F.col("data_rows").alias("rows_appended"), "reason")
+        (outcomes.select("file_name", "accepted", F.col("data_rows").alias("rows_appended"), "reason")
          .write.mode("append").parquet(self.registry_path))
         lines.unpersist()
-        verdicts.unpersist()
+        outcomes.unpersist()
 
     def run_available(self, source: DataFrame) -> None:
         query = (source.writeStream.foreachBatch(self.process)
