@@ -17,7 +17,7 @@ from tillcraft.plans.loads import FEEDBACK_KEY
 
 STORED_COLUMNS = ["id", "post_id", "position", "received_at", "username", "feedback_date", "campaign_id",
                   "comment"]
-STORED_SCHEMA = ("id bigint, post_id bigint, position int, received_at timestamp, username string, "
+STORED_SCHEMA = ("id bigint, post_id bigint, position int, received_at timestamp_ntz, username string, "
                  "feedback_date date, campaign_id string, comment string")
 
 
