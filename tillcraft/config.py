@@ -76,6 +76,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_text_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose rows carry text to parse or score, spread over
+    every core when it arrives in fewer splits than that."""
+    return spread(read_input(spark, data_dir, name))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -93,6 +99,10 @@ def spread(df: DataFrame) -> DataFrame:
     parsing or scoring into a single task.  When ``df`` has fewer partitions
     than the cluster has cores it is redistributed round-robin; on large inputs,
     which already have more splits than cores, it is returned unchanged.
+
+    Call it on a scan (or a filter or projection of one): there the partition
+    count is known from the file splits without running anything, whereas on a
+    frame with a shuffle, asking for the count would execute the shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

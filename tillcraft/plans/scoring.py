@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tillcraft.config import spread
 from tillcraft.functions.language import LanguageModel
 from tillcraft.functions.sentiment import DEFAULT_RULES, ScoringRules, lexicon_lookup, score_texts, sentiment_label
 
@@ -38,7 +37,6 @@ class CommentScorer:
         Without ``translate`` the text is scored exactly as written and ``lang``
         and ``english`` are not added.
         """
-        comments = spread(comments)
         if translate:
             if self.languages is None:
                 raise ValueError("translation needs language terms")

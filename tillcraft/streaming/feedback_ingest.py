@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillcraft.config import spread
 from tillcraft.operators import merge
 from tillcraft.plans.feedback_jobs import ARRIVAL, pushed_records
 from tillcraft.plans.loads import FEEDBACK_KEY
@@ -41,6 +42,7 @@ class FeedbackIngest:
             return self.spark.createDataFrame([], STORED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         _, records = pushed_records(batch)
         stored = self.stored()
         taken = self.bronze.select(*FEEDBACK_KEY).unionByName(stored.select(*FEEDBACK_KEY))

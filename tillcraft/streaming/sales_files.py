@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillcraft.config import spread
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files
 from tillcraft.sources.routing import file_kind
@@ -40,6 +41,7 @@ class SalesFileIngest:
         return self._read(self.sales_path, SALES_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         lines = batch.filter(file_kind(F.col("file_name")) == "sales")
         lines = lines.join(self.registry().select("file_name"), "file_name", "left_anti").cache()
         rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
