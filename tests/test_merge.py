@@ -106,3 +106,31 @@ def test_constraint_violations(spark):
     got = {r["rule"]: r["violations"] for r in
            merge.constraint_violations(df, "silver_feedback", ["username"], ["source_id"]).collect()}
     assert got == {"not_null:username": 1, "unique": 1}
+
+
+group_keys = st.tuples(st.sampled_from(["C1", "C2", None]), st.sampled_from(["W", None]))
+measures = st.integers(min_value=0, max_value=9)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.dictionaries(group_keys, measures, max_size=5), st.dictionaries(group_keys, measures, max_size=5),
+       st.booleans())
+def test_replace_by_key_matches_a_model(spark, old, new, null_safe):
+    schema = "campaign_id string, product string, n int, score int"
+    target = spark.createDataFrame([(c, p, n, 1) for (c, p), n in old.items()], schema)
+    incoming = spark.createDataFrame([(c, p, n, None) for (c, p), n in new.items()], schema)
+    got = sorted(((r[0], r[1], r[2], r[3], r[4]) for r in merge.upsert_replace(
+        target, incoming, ["campaign_id", "product"], null_safe=null_safe, reset={"score": None}).collect()),
+        key=str)
+
+    def matches(a, b):
+        return a == b and (null_safe or None not in a)
+
+    expected = []
+    for key, n in old.items():
+        hit = [k for k in new if matches(key, k)]
+        expected.append((*key, new[hit[0]], None, "updated") if hit else (*key, n, 1, "kept"))
+    for key, n in new.items():
+        if not any(matches(k, key) for k in old):
+            expected.append((*key, n, None, "inserted"))
+    assert got == sorted(expected, key=str)
