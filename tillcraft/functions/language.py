@@ -18,6 +18,9 @@ from tillcraft.operators.lookup import TermLookup
 # Tie-break order of the detectable languages; others follow alphabetically.
 LANGUAGE_ORDER = ["en", "fr", "de", "es"]
 UNDETERMINED = "und"
+# Detection compares one hit count per language in every row, so the number of
+# languages is bounded.
+MAX_LANGUAGES = 1_000
 KEEP_AS_IS = ["en", UNDETERMINED]
 
 
@@ -36,7 +39,10 @@ class LanguageModel:
         if self.word_languages.rows is not None:
             langs = {lang for row in self.word_languages.rows for lang in row["value"]}
         else:
-            langs = {r["lang"] for r in terms.select("lang").distinct().limit(10_000).collect()}
+            found = terms.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+            if len(found) > MAX_LANGUAGES:
+                raise ValueError(f"more than {MAX_LANGUAGES} languages in the word lists")
+            langs = {r["lang"] for r in found}
         self.languages = ([x for x in LANGUAGE_ORDER if x in langs]
                           + sorted(x for x in langs if x not in LANGUAGE_ORDER))
 

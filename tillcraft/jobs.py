@@ -266,7 +266,7 @@ def gold_feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_feedback(spark, data_dir)
     aggregate = gold.feedback_by_campaign(silver)
     if silver.filter(F.col("campaign_id").isNull()).limit(1).count():
-        return aggregate.limit(0)
+        return spark.createDataFrame([], aggregate.schema)
     return aggregate
 
 
@@ -438,7 +438,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     feedback = _unscored_feedback(spark, data_dir)
     campaign_gold = gold.feedback_by_campaign(feedback)
     if feedback.filter(F.col("campaign_id").isNull()).limit(1).count():
-        campaign_gold = campaign_gold.limit(0)
+        campaign_gold = spark.createDataFrame([], campaign_gold.schema)
     tables = [("sales", sales), ("feedback", read_text_input(spark, data_dir, "feedback_entries")),
               ("campaign_product", read_input(spark, data_dir, "campaign_links")),
               ("ingestion_log", read_input(spark, data_dir, "load_runs")),
