@@ -36,14 +36,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def _configured_checkpoint_root(spark: SparkSession) -> str | None:
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:
+        root = None
     if not root:
         try:
-            root = spark.conf.get("spark.checkpoint.dir", None)
+            context = spark.sparkContext
         except Exception:
-            root = None
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+            return None
+        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     return root or None
 
 
@@ -58,7 +60,10 @@ def scratch_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_root(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    try:
+        master = spark.sparkContext.master or ""
+    except Exception:
+        master = ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="tillcraft-")
@@ -104,8 +109,12 @@ def spread(df: DataFrame) -> DataFrame:
     count is known from the file splits without running anything, whereas on a
     frame with a shuffle, asking for the count would execute the shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
