@@ -29,8 +29,8 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
-def _earlier_than():
-    return F.struct("row.place", "start", "row.text")
+def _place():
+    return F.struct("place", "start", "text")
 
 
 def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 20) -> DataFrame:
@@ -46,65 +46,66 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     rows with the same id count as one place, so equal rows are treated alike.
     """
     gram = max(1, int(window * GRAM_SHARE))
-    row = F.struct(document_order(doc_id).alias("place"), F.xxhash64(F.col(text)).alias("text"))
-    documents = df.withColumn("row", row)
+    documents = windows.with_place(df, doc_id, text)
+
+    def chunks(texts: pa.Array) -> Iterator[windows.Chunk]:
+        return windows.chunks(map(word_hashes, texts_of(texts)), window)
 
     def sketched(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.uint64),
-                               *(windows.anchors(word_hashes(t), window, gram) for t in texts_of(texts))])
+        found = [np.empty(0, np.uint64)]
+        for chunk in chunks(texts):
+            grams, _, places = windows.anchors(chunk, window, gram)
+            found.append(grams[places])
+        return np.concatenate(found)
 
     flags = df.sparkSession.sparkContext.broadcast(
         sketch.repeated_cells(df, text, sketched, SKETCH_ROWS, SKETCH_BITS))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns = [], [[], [], [], [], []]
-            for number, value in enumerate(texts_of(batch.column(text))):
-                symbols = word_hashes(value)
-                found = windows.stretches(symbols, window, gram)
+            for chunk in chunks(batch.column(text)):
+                _, least, _ = windows.anchors(chunk, window, gram)
+                found = windows.stretches(chunk, least, window)
                 again = sketch.may_repeat(found.anchor, flags.value, SKETCH_BITS)
                 if not again.any():
                     continue
-                anchor, start, size = (column[again] for column in found)
-                hashes = windows.mixed(windows.rolling(symbols, window))[windows.spread(start, size)]
-                ends = np.cumsum(size)
-                content = np.add.reduceat(hashes * (windows.spread(np.zeros_like(size), size).astype(np.uint64)
-                                                    * np.uint64(2) + np.uint64(1)), ends - size)
-                rows += [number] * len(start)
-                for column, values in zip(columns, (anchor, start, size, content, hashes)):
-                    column.append(values)
-            if rows:
-                anchor, start, size, content, hashes = map(np.concatenate, columns)
+                anchor, place, size = (column[again] for column in found)
+                hashes = windows.mixed(windows.rolling(chunk.symbols, window))[windows.spread(place, size)]
+                nth = windows.spread(np.zeros_like(size), size).astype(np.uint64)
+                content = np.add.reduceat(hashes * (2 * nth + np.uint64(1)), np.cumsum(size) - size)
+                number, start = windows.origin(chunk, place)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(pa.array(rows)), pa.array(anchor.view(np.int64)), pa.array(start),
-                     pa.array(size), pa.array(content.view(np.int64)), windows.lists(hashes.view(np.int64), size)],
-                    names=["row", "anchor", "start", "size", "content", "windows"])
+                    [batch.column("place").take(pa.array(number)), batch.column("text_sum").take(pa.array(number)),
+                     pa.array(anchor.view(np.int64)), pa.array(start), pa.array(size), pa.array(content.view(np.int64)),
+                     windows.lists(hashes.view(np.int64), size)],
+                    names=["place", "text", "anchor", "start", "size", "content", "windows"])
 
-    found = written(documents.select("row", text).mapInArrow(
-        stretches, "row struct<place bigint, text bigint>, anchor bigint, start bigint, size bigint, "
+    found = written(documents.select("place", "text_sum", text).mapInArrow(
+        stretches, "place bigint, text int, anchor bigint, start bigint, size bigint, "
                    "content bigint, windows array<bigint>"), "stretches")
 
     # A stretch whose windows all occur in the same order at an earlier place goes whole.
-    place = _earlier_than()
     firsts = written(found.groupBy("anchor", "content")
-                     .agg(F.min(place).alias("first"), F.count("*").alias("n"),
+                     .agg(F.min(_place()).alias("first"), F.count("*").alias("n"),
                           F.max(F.size(F.array_distinct("windows")) < F.col("size")).alias("loops")), "firsts")
-    copies = (found.select("row", "anchor", "content", "start", "size")
+    copies = (found.select("place", "text", "anchor", "content", "start", "size")
               .join(firsts.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-              .where(place > F.col("first")).select("row", "start", "size"))
+              .where(_place() > F.col("first")).select("place", "text", "start", "size"))
 
     # Of the first ones, those that share an anchor may still share single windows.
     shared = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
     undecided = (found.join(firsts.select("anchor", "content", "first"), ["anchor", "content"])
-                 .where(place == F.col("first")).join(shared.select("anchor"), "anchor", "left_semi"))
-    spans = copies.unionAll(windows.repeated_windows(undecided, _earlier_than))
+                 .where(_place() == F.col("first")).join(shared.select("anchor"), "anchor", "left_semi")
+                 .select("place", "text", "anchor", "start", F.posexplode("windows").alias("nth", "window"))
+                 .select("place", "text", "anchor", (F.col("start") + F.col("nth")).alias("start"), "window"))
+    spans = copies.unionAll(windows.repeated_windows(written(undecided, "windows"), _place))
 
-    def compute(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+    def compute(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
         kept, counts, removed = [], [], []
-        for value, start, size in zip(texts_of(texts), starts, sizes):
+        for value, gone in zip(texts_of(texts), spans):
             words = value.encode().split()
-            if start.is_valid:
-                gone = windows.covered(len(words), window, *windows.span_arrays(start, size))
+            if gone.is_valid:
+                gone = windows.covered(len(words), window, *windows.span_arrays(gone))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]))
                 removed.append(int(gone.sum()))
             else:
@@ -114,4 +115,4 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
         return [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
 
     return with_columns(windows.attach_spans(documents, spans), "kept_text string, n_words bigint, n_removed bigint",
-                        [text, "starts", "sizes"], compute).drop("row", "starts", "sizes")
+                        [text, "spans"], compute).drop("place", "text_sum", "spans")

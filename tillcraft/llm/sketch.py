@@ -22,6 +22,19 @@ def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (hashes * factor) >> np.uint64(64 - bits)
 
 
+def _pack(inside: np.ndarray) -> bytes:
+    """Sorted cells of a slice in two bytes each, after the number of cells in each run of 65,536."""
+    blocks = np.bincount(inside >> 16, minlength=1 << (SLICE_BITS - 16)).astype(np.uint32)
+    return blocks.tobytes() + inside.astype(np.uint16).tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    runs = 1 << (SLICE_BITS - 16)
+    blocks = np.frombuffer(packed.as_buffer(), np.uint32, runs)
+    low = np.frombuffer(packed.as_buffer(), np.uint16, offset=4 * runs)
+    return np.repeat(np.arange(runs) << 16, blocks) + low
+
+
 def _partial(hashes: np.ndarray, rows: int, bits: int) -> pa.RecordBatch:
     """The sketch of one batch: for each slice the cells in use, and those used twice or more."""
     places, used, repeated = [], [], []
@@ -35,8 +48,8 @@ def _partial(hashes: np.ndarray, rows: int, bits: int) -> pa.RecordBatch:
             mine = slice(*np.searchsorted(slices, [number, number + 1]))
             inside = (single[mine] & np.uint64((1 << SLICE_BITS) - 1)).astype(np.uint32)
             places.append((row << (bits - SLICE_BITS)) + int(number))
-            used.append(inside.tobytes())
-            repeated.append(inside[counts[mine] > 1].tobytes())
+            used.append(_pack(inside))
+            repeated.append(_pack(inside[counts[mine] > 1]))
     return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(used, pa.binary()),
                                        pa.array(repeated, pa.binary())], names=["place", "used", "repeated"])
 
@@ -56,7 +69,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield result()
                 place, counts = number, np.zeros(1 << SLICE_BITS, np.uint8)
             for column in (used, repeated):
-                inside = np.frombuffer(column.as_buffer(), np.uint32)
+                inside = _unpack(column)
                 counts[inside] = np.minimum(counts[inside] + 1, 2)
     if place is not None:
         yield result()

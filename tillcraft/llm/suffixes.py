@@ -27,6 +27,13 @@ GRAM_SHARE = 0.4
 # sorted; results stay exact.
 SKETCH_ROWS, SKETCH_BITS = 2, 28
 
+# Documents whose suffixes the splitters between buckets are chosen from, and the
+# leading bytes of a suffix that a splitter compares.
+SPLITTER_DOCUMENTS = 2_000
+LEADING = 32
+
+DECIDED = ["place", "text", "start", "size", "anchor", "window"]
+
 # A random number for each byte value (splitmix64 of 1 to 256).
 _SEQUENCE = np.arange(1, 257, dtype=np.uint64) * windows.BASE
 _SEQUENCE = (_SEQUENCE ^ (_SEQUENCE >> np.uint64(30))) * windows.MIX
@@ -69,36 +76,73 @@ def multikey_quicksort(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(begins)
 
 
-def sort_bucket(table: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
-    """Decide what one bucket of suffixes can: ``windows`` is null where all windows of a suffix go.
-
-    Of equal suffixes, those outside the smallest document of the bucket go.  The
-    others stay undecided if a different suffix has the same anchor, or if their
-    anchor touches the bucket's edge, where the next bucket may go on.
+def gram_hashes(strings: pa.Array, gram: int) -> np.ndarray:
+    """Hash of the first ``gram`` bytes of each string."""
+    begins = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings)]
+    data, result = np.frombuffer(strings.buffers()[2], np.uint8), np.zeros(len(strings), np.uint64)
+    for shift in range(gram):
+        result = result * windows.BASE + BYTE_HASHES[data[begins + shift]]
+    return result
+
+
+def as_spans(table: pa.Table, stretch: np.ndarray, nth: np.ndarray) -> pa.RecordBatch:
+    """Windows of stretches as rows without hashes; windows side by side make one row."""
+    begins = np.ones(len(stretch), bool)
+    begins[1:] = (stretch[1:] != stretch[:-1]) | (nth[1:] != nth[:-1] + 1)
+    first = np.flatnonzero(begins)
+    rows = table.select(["place", "text", "start"]).take(pa.array(stretch[first])).combine_chunks()
+    n = len(first)
+    return pa.RecordBatch.from_arrays(
+        [rows.column("place").combine_chunks(), rows.column("text").combine_chunks(),
+         pa.array(rows.column("start").to_numpy() + nth[first]), pa.array(np.diff(np.append(first, len(stretch)))),
+         pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names=DECIDED)
+
+
+def sort_bucket(table: pa.Table, window: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """Sort one bucket of suffixes and find the windows that a smaller document in it has too.
+
+    Suffixes with one anchor are side by side.  Of equal ones, those outside the
+    smallest document go whole; the windows of the others are compared if there are
+    different suffixes with their anchor.  The first and the last anchor may go on in
+    the next bucket: what is left of their windows is returned with hashes, to be
+    compared across buckets.
     """
-    anchor, place = table.column("anchor").to_numpy(), table.column("place").to_numpy()
     suffix, before = (table.column(name).combine_chunks() for name in ("suffix", "before"))
     lengths = np.column_stack([pc.binary_length(x).to_numpy().astype(np.uint64) for x in (suffix, before)])
     order, group = multikey_quicksort(np.column_stack([eight_byte_characters(suffix), eight_byte_characters(before),
                                                        lengths]))
-    anchor, place = anchor[order], place[order]
+    place, anchor = table.column("place").to_numpy()[order], gram_hashes(suffix, gram)[order]
+    size = table.column("size").to_numpy()[order]
     begins = np.flatnonzero(np.diff(group, prepend=0))
-    first = np.repeat(np.minimum.reduceat(place, begins), np.diff(np.append(begins, len(place))))
-    whole = place > first
+    whole = place > np.repeat(np.minimum.reduceat(place, begins), np.diff(np.append(begins, len(place))))
+    yield as_spans(table, np.repeat(order[whole], size[whole]), windows.spread(np.zeros_like(size[whole]), size[whole]))
 
     families = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    sizes = np.diff(np.append(families, len(anchor)))
-    mixed = group[families] != group[families + sizes - 1]
-    mixed[[0, -1]] = True
-    open_ = np.repeat(mixed, sizes) & ~whole
-
-    gone = table.take(pa.array(order[whole])).select(["row", "anchor", "start", "size"])
-    undecided = table.take(pa.array(order[open_]))
-    yield from gone.append_column("windows", pa.nulls(len(gone), pa.list_(pa.int64()))).to_batches()
-    hashes = window_hashes(undecided.column("before").to_pylist(), undecided.column("suffix").to_pylist(), window)
-    sizes = undecided.column("size").to_numpy()
-    yield from (undecided.select(["row", "anchor", "start", "size"])
-                .append_column("windows", windows.lists(hashes.view(np.int64), sizes)).to_batches())
+    members = np.diff(np.append(families, len(anchor)))
+    edge = np.zeros(len(families), bool)
+    edge[[0, -1]] = True
+    compared = np.repeat(edge | (group[families] != group[families + members - 1]), members) & ~whole
+    edge, place, anchor, size, order = (x[compared] for x in (np.repeat(edge, members), place, anchor, size, order))
+    if not len(order):
+        return
+    chosen = pa.array(order)
+    hashes = window_hashes(before.take(chosen).to_pylist(), suffix.take(chosen).to_pylist(), window)
+    stretch, nth = np.repeat(np.arange(len(order)), size), windows.spread(np.zeros_like(size), size)
+    keys = hashes ^ anchor[stretch]
+    by_key = np.argsort(keys)
+    same = np.flatnonzero(np.concatenate([[True], keys[by_key][1:] != keys[by_key][:-1]]))
+    first = np.repeat(np.minimum.reduceat(place[stretch][by_key], same), np.diff(np.append(same, len(keys))))
+    smallest = np.empty(len(keys), np.int64)
+    smallest[by_key] = first
+    repeated = place[stretch] > smallest
+    yield as_spans(table, order[stretch[repeated]], nth[repeated])
+
+    left = edge[stretch] & ~repeated
+    rows = table.select(["place", "text", "start"]).take(pa.array(order[stretch[left]]))
+    yield pa.RecordBatch.from_arrays(
+        [rows.column("place").combine_chunks(), rows.column("text").combine_chunks(),
+         pa.array(rows.column("start").to_numpy() + nth[left]), pa.array(np.ones(left.sum(), np.int64)),
+         pa.array(anchor[stretch[left]].view(np.int64)), pa.array(hashes[left].view(np.int64))], names=DECIDED)
 
 
 def window_hashes(before: list[bytes], suffix: list[bytes], window: int) -> np.ndarray:
@@ -109,6 +153,10 @@ def window_hashes(before: list[bytes], suffix: list[bytes], window: int) -> np.n
     return windows.mixed(windows.rolling(BYTE_HASHES[data], window))[inside]
 
 
+def _as_bytes(places: np.ndarray) -> list[bytes]:
+    return [p.to_bytes(8, "big") for p in (places.astype(np.uint64) ^ np.uint64(1 << 63)).tolist()]
+
+
 def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 50) -> DataFrame:
     """``df`` with ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -118,63 +166,84 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     Null ids come last; rows with the same id count as one document.
     """
     gram = max(1, int(window * GRAM_SHARE))
-    row = F.struct(document_order(doc_id).alias("place"), F.xxhash64(F.col(text)).alias("text"))
-    documents = df.withColumn("row", row)
+    documents = windows.with_place(df, doc_id, text).withColumn("text_", F.col(text))
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def chunks(texts: pa.Array) -> Iterator[windows.Chunk]:
+        return windows.chunks(map(byte_hashes, texts_of(texts)), window)
 
     def sketched(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.uint64),
-                               *(windows.anchors(byte_hashes(t), window, gram) for t in texts_of(texts))])
-
-    flags = df.sparkSession.sparkContext.broadcast(
-        sketch.repeated_cells(df, text, sketched, SKETCH_ROWS, SKETCH_BITS))
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, before, suffix, columns = [], [], [], [[], [], []]
-            for number, value in enumerate(texts_of(batch.column(text))):
-                data, symbols = value.encode(), byte_hashes(value)
-                found = windows.stretches(symbols, window, gram)
-                again = sketch.may_repeat(found.anchor, flags.value, SKETCH_BITS)
-                if not again.any():
-                    continue
-                anchor, start, size = (column[again] for column in found)
-                grams = windows.mixed(windows.rolling(symbols, gram))
-                for a, s, n in zip(anchor, start.tolist(), size.tolist()):
-                    at = s + int(np.argmax(grams[s:s + window - gram + 1] == a))
-                    before.append(data[s:at])
-                    suffix.append(data[at:s + n + window - 1])
-                rows += [number] * len(start)
-                for column, values in zip(columns, (anchor, start, size)):
-                    column.append(values)
-            if rows:
-                anchor, start, size = map(np.concatenate, columns)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(pa.array(rows)), pa.array(anchor.view(np.int64)), pa.array(start),
-                     pa.array(size), pa.array(suffix, pa.binary()), pa.array(before, pa.binary())],
-                    names=["row", "anchor", "start", "size", "suffix", "before"])
+        found = [np.empty(0, np.uint64)]
+        for chunk in chunks(texts):
+            grams, _, places = windows.anchors(chunk, window, gram)
+            found.append(grams[places])
+        return np.concatenate(found)
+
+    flags = spark.sparkContext.broadcast(sketch.repeated_cells(df, text, sketched, SKETCH_ROWS, SKETCH_BITS))
+
+    def suffixes(splitters: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from batch_suffixes(batch, splitters)
+        return run
+
+    def batch_suffixes(batch: pa.RecordBatch, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+        place, text_sum = (batch.column(name).to_numpy() for name in ("place", "text_sum"))
+        encoded = [t.encode() for t in texts_of(batch.column("text_"))]
+        for chunk in windows.chunks((BYTE_HASHES[np.frombuffer(t, np.uint8)] for t in encoded), window):
+            grams, least, anchors = windows.anchors(chunk, window, gram)
+            found = windows.stretches(chunk, least, window)
+            again = sketch.may_repeat(found.anchor, flags.value, SKETCH_BITS)
+            if not again.any():
+                continue
+            anchor, begin, size = (column[again] for column in found)
+            number, start = windows.origin(chunk, begin)
+            # The anchor's first place in the stretch's first window.
+            nth = np.searchsorted(anchors, begin)
+            while (other := np.flatnonzero(grams[anchors[nth]] != anchor)).size:
+                nth[other] += 1
+            at = (anchors[nth] - begin + start).tolist()
+            before, suffix = [], []
+            for n, s, a, e in zip(number.tolist(), start.tolist(), at, (start + size + window - 1).tolist()):
+                before.append(encoded[n][s:a])
+                suffix.append(encoded[n][a:e])
+            order = place[number]
+            keys = np.array([s[:LEADING].ljust(LEADING, b"\0") + p for s, p in zip(suffix, _as_bytes(order))],
+                            f"S{LEADING + 8}")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.searchsorted(splitters, keys, "right").astype(np.int32)), pa.array(order),
+                 pa.array(text_sum[number]), pa.array(start), pa.array(size), pa.array(suffix, pa.binary()),
+                 pa.array(before, pa.binary())], names=["bucket", *DECIDED[:4], "suffix", "before"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if len(batch)]
         if held:
-            yield from sort_bucket(pa.Table.from_batches(held), window)
-
-    found = documents.select("row", text).mapInArrow(
-        suffixes, "row struct<place bigint, text bigint>, anchor bigint, start bigint, size bigint, "
-                  "suffix binary, before binary")
-    buckets = found.withColumn("place", F.col("row.place")).repartitionByRange("suffix", "before", "place")
-    decided = written(buckets.mapInArrow(
-        sort, "row struct<place bigint, text bigint>, anchor bigint, start bigint, size bigint, "
-              "windows array<bigint>"), "suffixes")
-    spans = (decided.where("windows is null").select("row", "start", "size")
-             .unionAll(windows.repeated_windows(decided.where("windows is not null"), lambda: F.col("row.place"))))
-
-    def compute(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+            yield from sort_bucket(pa.Table.from_batches(held), window, gram)
+
+    columns = "place bigint, text int, start bigint, size bigint"
+    keyed = f"bucket int, {columns}, suffix binary, before binary"
+    rows = documents.select("place", "text_sum", "text_")
+    sample = (rows.orderBy(F.xxhash64("place"), "place").limit(SPLITTER_DOCUMENTS)
+              .mapInArrow(suffixes(np.empty(0, f"S{LEADING + 8}")), keyed)
+              .select("place", F.substring("suffix", 1, LEADING).alias("leading")).toArrow())
+    leading = sample.column("leading").to_pylist()
+    keys = np.sort(np.array([s.ljust(LEADING, b"\0") + p for s, p in zip(leading, _as_bytes(sample.column("place").to_numpy()))],
+                            f"S{LEADING + 8}"))
+    splitters = keys[np.arange(1, buckets) * len(keys) // buckets] if len(keys) else keys
+    decided = written(rows.mapInArrow(suffixes(splitters), keyed).repartitionById(buckets, F.col("bucket"))
+                      .mapInArrow(sort, f"{columns}, anchor bigint, window bigint"), "suffixes")
+    across = decided.where("window is not null").drop("size")
+    spans = decided.where("window is null").select(DECIDED[:4]).unionAll(
+        windows.repeated_windows(across, lambda: F.col("place")))
+
+    def compute(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
         kept, counts = [], []
-        for value, start, size in zip(texts_of(texts), starts, sizes):
+        for value, cut in zip(texts_of(texts), spans):
             data, removed, runs = value.encode(), 0, 0
             length = len(data)
-            if start.is_valid:
-                gone = windows.covered(length, window, *windows.span_arrays(start, size))
+            if cut.is_valid:
+                gone = windows.covered(length, window, *windows.span_arrays(cut))
                 data = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 removed, runs = int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
             kept.append(data)
@@ -183,4 +252,4 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
 
     return with_columns(windows.attach_spans(documents, spans),
                         "kept_bytes binary, n_bytes bigint, n_removed bigint, n_spans bigint",
-                        [text, "starts", "sizes"], compute).drop("row", "starts", "sizes")
+                        [text, "spans"], compute).drop("place", "text_sum", "text_", "spans")

@@ -8,7 +8,7 @@ whose anchor occurs more than once need a closer look.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,22 +16,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.batches import written
+from tillcraft.llm.batches import document_order
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
-# Windows that are handled at once, so that very long texts need no more memory,
-# and the longest stretch.
-AT_ONCE = 1 << 19
+# Symbols that are handled at once: few enough for a processor's cache.
+AT_ONCE = 1 << 16
+# The longest stretch, in windows.
 LONGEST = 64
 
 
-class Stretch(NamedTuple):
-    """Columns of a text's stretches: anchor, first window, number of windows."""
+class Chunk(NamedTuple):
+    """Symbols of several texts, or of part of a long one, side by side.
+
+    ``text``, ``offset`` and ``begin`` say for each piece which text it is from,
+    where in the text it starts, and where in the chunk.
+    """
+
+    symbols: np.ndarray
+    text: np.ndarray
+    offset: np.ndarray
+    begin: np.ndarray
+
+
+class Stretches(NamedTuple):
+    """Consecutive windows with one anchor: the anchor, the place in the chunk, the number of windows."""
 
     anchor: np.ndarray
-    start: np.ndarray
+    place: np.ndarray
     size: np.ndarray
 
 
@@ -70,40 +83,63 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def pieces(symbols: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(offset, symbols) such that every window lies in exactly one piece."""
-    for offset in range(0, len(symbols) - window + 1, AT_ONCE):
-        yield offset, symbols[offset:offset + AT_ONCE + window - 1]
+def chunks(texts: Iterable[np.ndarray], window: int) -> Iterator[Chunk]:
+    """All texts with a window; every window lies in exactly one piece of one chunk."""
+    held, marks, total = [], [], 0
+    for number, symbols in enumerate(texts):
+        for offset in range(0, len(symbols) - window + 1, AT_ONCE):
+            piece = symbols[offset:offset + AT_ONCE + window - 1]
+            if held and total + len(piece) > AT_ONCE:
+                yield Chunk(np.concatenate(held), *np.array(marks).T)
+                held, marks, total = [], [], 0
+            held.append(piece)
+            marks.append((number, offset, total))
+            total += len(piece)
+    if held:
+        yield Chunk(np.concatenate(held), *np.array(marks).T)
+
 
+def crossing(chunk: Chunk, window: int) -> np.ndarray:
+    """The windows of a chunk that run from one piece into the next."""
+    return spread(chunk.begin[1:] - window + 1, np.full(len(chunk.begin) - 1, window - 1))
 
-def anchors(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
-    """The anchor of every position that is one: equal windows at two places give two entries."""
-    found = [np.empty(0, np.uint64)]
+
+def anchors(chunk: Chunk, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(gram hashes, anchor of each window, places that are an anchor).
+
+    Two equal windows have their anchor at two different places.
+    """
     width = window - gram + 1
-    for _, part in pieces(symbols, window):
-        grams = mixed(rolling(part, gram))
-        least = sliding(grams, width, np.minimum)
-        edge = np.zeros(width - 1, np.uint64)
-        reach = sliding(np.concatenate([edge, least, edge]), width, np.maximum)
-        found.append(grams[grams == reach])
-    return np.concatenate(found)
-
-
-def stretches(symbols: np.ndarray, window: int, gram: int) -> Stretch:
-    """All windows of a text, as stretches with one anchor."""
-    columns: list[list[np.ndarray]] = [[np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]]
-    for offset, part in pieces(symbols, window):
-        least = sliding(mixed(rolling(part, gram)), window - gram + 1, np.minimum)
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        sizes = np.diff(np.append(starts, len(least)))
-        if sizes.max() > LONGEST:
-            parts = -(-sizes // LONGEST)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            starts = np.repeat(starts, parts) + nth * LONGEST
-            sizes = np.minimum(np.repeat(sizes, parts) - nth * LONGEST, LONGEST)
-        for column, values in zip(columns, (least[starts], starts + offset, sizes)):
-            column.append(values)
-    return Stretch(*map(np.concatenate, columns))
+    grams = mixed(rolling(chunk.symbols, gram))
+    least = sliding(grams, width, np.minimum)
+    least[crossing(chunk, window)] = 0
+    edge = np.zeros(width - 1, np.uint64)
+    reach = sliding(np.concatenate([edge, least, edge]), width, np.maximum)
+    return grams, least, np.flatnonzero(grams == reach)
+
+
+def stretches(chunk: Chunk, least: np.ndarray, window: int) -> Stretches:
+    """The windows of a chunk as stretches with one anchor."""
+    begins = np.concatenate([[True], least[1:] != least[:-1]])
+    begins[chunk.begin] = True
+    begins[chunk.begin[1:] - window + 1] = True
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(np.append(starts, len(least)))
+    inside = np.ones(len(least), bool)
+    inside[crossing(chunk, window)] = False
+    starts, sizes = starts[inside[starts]], sizes[inside[starts]]
+    if sizes.max() > LONGEST:
+        parts = -(-sizes // LONGEST)
+        nth = spread(np.zeros_like(parts), parts)
+        starts = np.repeat(starts, parts) + nth * LONGEST
+        sizes = np.minimum(np.repeat(sizes, parts) - nth * LONGEST, LONGEST)
+    return Stretches(least[starts], starts, sizes)
+
+
+def origin(chunk: Chunk, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, position in it) of places in a chunk."""
+    piece = np.searchsorted(chunk.begin, places, "right") - 1
+    return chunk.text[piece], places - chunk.begin[piece] + chunk.offset[piece]
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -117,21 +153,18 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
 
 
-def repeated_windows(undecided: DataFrame, place: Callable[[], Column]) -> DataFrame:
-    """Windows that also occur at a smaller place: ``row``, ``start`` and ``size`` (1).
+def repeated_windows(single: DataFrame, place: Callable[[], Column]) -> DataFrame:
+    """Windows that also occur at a smaller place: ``place``, ``text``, ``start`` and ``size`` (1).
 
-    ``undecided`` has ``row``, ``anchor``, ``start`` and the hashes of consecutive
-    windows in ``windows``; ``place`` orders the occurrences of a window.  The
-    smallest place is summed up before it is shuffled, and a join that adaptive
-    execution can split brings it back, so a window that very many texts share does
-    not end in one task.
+    ``single`` has one row for each window: where it is, and its ``anchor`` and
+    ``window`` hash.  ``place`` orders the occurrences of a window.  The smallest one
+    is summed up before it is shuffled, and a join that adaptive execution can split
+    brings it back, so a window that very many texts share does not end in one task.
     """
-    single = undecided.select("row", "anchor", "start", F.posexplode("windows").alias("nth", "window"))
-    single = written(single.select("row", "anchor", (F.col("start") + F.col("nth")).alias("start"), "window"), "windows")
     first = (single.groupBy("anchor", "window").agg(F.min(place()).alias("first"), F.max(place()).alias("last"))
              .where("first < last").drop("last"))
     return (single.join(first, ["anchor", "window"]).where(place() > F.col("first"))
-            .select("row", "start", F.lit(1).cast("bigint").alias("size")))
+            .select("place", "text", "start", F.lit(1).cast("bigint").alias("size")))
 
 
 def covered(length: int, window: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -142,16 +175,21 @@ def covered(length: int, window: int, starts: np.ndarray, sizes: np.ndarray) ->
     return np.cumsum(change[:-1]) > 0
 
 
+def with_place(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``df`` with ``place``, the order of its documents, and ``text_sum``, which tells texts with one id apart."""
+    return df.withColumns({"place": document_order(doc_id), "text_sum": F.hash(text)})
+
+
 def attach_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """``documents`` with the arrays ``starts`` and ``sizes`` of their spans, joined on ``row``."""
-    gathered = (spans.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-                .select(F.col("row").alias("span_row"), F.col("spans.start").alias("starts"),
-                        F.col("spans.size").alias("sizes")))
-    return documents.join(gathered, documents["row"] == gathered["span_row"], "left").drop("span_row")
-
-
-def span_arrays(starts: pa.Scalar, sizes: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of one document as numbers; none if it has no row of spans."""
-    if not starts.is_valid:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return tuple(x.values.to_numpy(zero_copy_only=False).astype(np.int64) for x in (starts, sizes))
+    """``documents`` with the array ``spans`` of the stretches to remove: start * 128 + size."""
+    gathered = (spans.groupBy("place", "text")
+                .agg(F.collect_list(F.shiftleft("start", 7) + F.col("size")).alias("spans"))
+                .withColumnsRenamed({"place": "span_place", "text": "span_text"}))
+    return documents.join(gathered, (documents["place"] == gathered["span_place"])
+                          & (documents["text_sum"] == gathered["span_text"]), "left").drop("span_place", "span_text")
+
+
+def span_arrays(spans: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, sizes) of one document's spans."""
+    packed = spans.values.to_numpy(zero_copy_only=False)
+    return packed >> 7, packed & 127
