@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from tillcraft.config import fresh_location
 
 
+# Rows that are computed at once, to keep the memory of one step small.
+AT_ONCE = 500
+
+
 def with_columns(df: DataFrame, adds: str, reads: list[str],
                  compute: Callable[..., list[pa.Array]]) -> DataFrame:
     """``df`` with the columns of the DDL string ``adds``, computed batch by batch.
@@ -24,7 +28,7 @@ def with_columns(df: DataFrame, adds: str, reads: list[str],
     kept = [f for f in df.schema.fields if f.name not in added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, AT_ONCE) for b in batches for start in range(0, len(b), AT_ONCE)):
             new = compute(*(batch.column(name) for name in reads))
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + new,
                                              names=[f.name for f in kept] + added.names)
