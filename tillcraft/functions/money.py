@@ -25,8 +25,15 @@ def amount_gap(total: Column, quantity: Column, unit_price: Column) -> Column:
 
 
 def mean_to_cents(values: Column) -> Column:
-    """Plain mean of decimal prices rounded to cents, halves away from zero."""
-    return F.round(F.avg(values), 2).cast(schemas.MONEY)
+    """Plain mean of decimal prices rounded to cents, halves away from zero.
+
+    Rounded once, in whole millionths: an average is already rounded to ten places,
+    and rounding that again can carry a mean just below half a cent upwards.
+    """
+    total, count = F.sum(values), F.count(values)
+    millionths = (F.abs(total) * 1_000_000).cast("decimal(38,0)")
+    cents = F.call_function("div", 2 * millionths + 10_000 * count, 20_000 * F.nullif(count, F.lit(0)))
+    return (F.signum(total).cast("int") * cents / 100).cast(schemas.MONEY)
 
 
 def mean_score(scores: Column) -> Column:

@@ -17,7 +17,8 @@ from tillcraft.sources.routing import files_of_kind
 # One field after its separating comma: a quoted run (doubled quotes allowed
 # inside) or anything up to the next comma.  The line is matched with a comma
 # put in front, so every match is non-empty and empty fields are not skipped.
-FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher from recursing through long cells.
+FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 SALES_COLUMNS = ["username", "sale_date", "country", "product", "quantity", "unit_price", "total_amount"]
 CAMPAIGN_COLUMNS = ["campaign_id", "product"]
 

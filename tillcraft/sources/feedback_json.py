@@ -16,7 +16,21 @@ JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def _records(body: Column) -> Column:
-    return F.from_json(body, RECORDS_SCHEMA, JSON_OPTIONS)
+    """The records of a body that is exactly one JSON array; null for anything else.
+
+    The body is parsed as the only element of one more array, so a second array
+    after the first is seen.
+    """
+    arrays = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{RECORDS_SCHEMA}>", JSON_OPTIONS)
+    return F.when(F.size(arrays) == 1, arrays[0])
+
+
+def _texts_only(body: Column) -> Column:
+    """All four values are JSON strings in every record, not numbers or booleans."""
+    types = F.schema_of_variant(F.try_parse_json(body))
+    return F.coalesce(F.forall(
+        F.array(*[F.lit(key) for key in FEEDBACK_KEYS]),
+        lambda key: F.contains(types, F.concat(key, F.lit(": STRING")))), F.lit(False))
 
 
 def _ends_cleanly(body: Column) -> Column:
@@ -72,11 +86,13 @@ def read_feedback_json(files: DataFrame) -> DataFrame:
 def validate_payloads(posts: DataFrame) -> DataFrame:
     """Each payload with ``_records`` and ``accepted``: one object or an array of
     objects, every record with the four keys as non-null values and a valid date.
-    A lone object counts as an array of one."""
+    A lone object counts as an array of one; several objects side by side are no JSON."""
     body = F.col("body")
-    wrapped = F.when(F.ltrim(body).startswith("{"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    lone = F.ltrim(body).startswith("{")
+    wrapped = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     parsed = posts.withColumn("_records", _records(wrapped))
     ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, False), F.lit(False)))
+                    & (~lone | (F.size("_records") == 1)) & _texts_only(wrapped)
                     & _ends_cleanly(wrapped), F.lit(False))
     return parsed.withColumn("accepted", ok)
 
