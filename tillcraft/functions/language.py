@@ -18,9 +18,6 @@ from tillcraft.operators.lookup import TermLookup
 # Tie-break order of the detectable languages; others follow alphabetically.
 LANGUAGE_ORDER = ["en", "fr", "de", "es"]
 UNDETERMINED = "und"
-# Detection compares one hit count per language in every row, so the number of
-# languages is bounded.
-MAX_LANGUAGES = 1_000
 KEEP_AS_IS = ["en", UNDETERMINED]
 
 
@@ -39,17 +36,14 @@ class LanguageModel:
         if self.word_languages.rows is not None:
             langs = {lang for row in self.word_languages.rows for lang in row["value"]}
         else:
-            found = terms.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-            if len(found) > MAX_LANGUAGES:
-                raise ValueError(f"more than {MAX_LANGUAGES} languages in the word lists")
-            langs = {r["lang"] for r in found}
+            langs = {r["lang"] for r in terms.select("lang").distinct().collect()}
         self.languages = ([x for x in LANGUAGE_ORDER if x in langs]
                           + sorted(x for x in langs if x not in LANGUAGE_ORDER))
 
     def detect(self, df: DataFrame, text_col: str, out: str = "lang") -> DataFrame:
         """Add the detected language of ``text_col`` (one row per distinct text)."""
         found = df.withColumn("_norm", normal_tokens(F.col(text_col)))
-        found = self.word_languages.lookup(found, "_norm", "_langs", text_col)
+        found = self.word_languages.lookup(found, "_norm", "_langs")
         candidates = []
         for rank, lang in enumerate(self.languages):
             hits = F.size(F.filter("_langs", lambda ls: F.coalesce(F.array_contains(ls, lang), F.lit(False))))
@@ -64,7 +58,7 @@ class LanguageModel:
         """Add the word-by-word English gloss of ``text_col`` in language ``lang_col``."""
         keyed = (df.withColumn("_words", words(F.col(text_col)))
                  .withColumn("_keys", F.transform("_words", lambda w: F.concat(F.col(lang_col), F.lit("\u0001"), normal_form(w)))))
-        keyed = self.glossary.lookup(keyed, "_keys", "_gloss", text_col)
+        keyed = self.glossary.lookup(keyed, "_keys", "_gloss")
         glossed = F.array_join(F.zip_with("_words", "_gloss", lambda w, g: F.coalesce(g, w)), " ")
         english = (F.when(F.col(lang_col).isin(*KEEP_AS_IS), F.col(text_col))
                    .otherwise(F.coalesce(F.nullif(glossed, F.lit("")), F.col(text_col))))

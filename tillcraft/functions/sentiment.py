@@ -114,7 +114,7 @@ def score_texts(df: DataFrame, text_col: str, lexicon: TermLookup,
     text = F.col(text_col)
     staged = (df.withColumn("_tokens", stripped_tokens(text))
               .withColumn("_norm", F.transform("_tokens", F.lower)))
-    staged = lexicon.lookup(staged, "_norm", "_terms", text_col)
+    staged = lexicon.lookup(staged, "_norm", "_terms")
     staged = (staged
               .withColumn("_any_lower", F.exists("_tokens", lambda t: t.rlike(r"\p{Ll}")))
               .withColumn("_marked", F.zip_with("_tokens", "_terms", lambda t, term: F.struct(

@@ -46,20 +46,19 @@ class TermLookup:
                 pairs += [F.lit(row["key"]), _literal(value)]
             self.literal = F.create_map(*pairs)
 
-    def lookup(self, df: DataFrame, keys: str, out: str, row_key: str) -> DataFrame:
+    def lookup(self, df: DataFrame, keys: str, out: str) -> DataFrame:
         """Add ``out``: the value for each element of array column ``keys`` (null
-        when absent), aligned by position.  ``row_key`` identifies rows of ``df``
-        uniquely; it is only used on the general path."""
+        when absent), aligned by position.  Equal arrays are looked up once."""
         if self.literal is not None:
             return df.withColumn(out, F.transform(keys, lambda k: F.try_element_at(self.literal, k)))
         value_type = self.table.schema["value"].dataType.simpleString()
         if self.is_empty:
             return df.withColumn(out, F.transform(keys, lambda k: F.lit(None).cast(value_type)))
-        exploded = df.select(row_key, F.posexplode(keys).alias("_pos", "key"))
+        exploded = df.select(F.col(keys).alias("_keys")).distinct().select("_keys", F.posexplode("_keys").alias("_pos", "key"))
         found = (exploded.join(self.table, "key", "left")
-                 .groupBy(row_key)
+                 .groupBy("_keys")
                  .agg(F.array_sort(F.collect_list(F.struct("_pos", "value"))).alias("_found")))
-        return (df.join(found, row_key, "left")
+        return (df.join(found, df[keys] == found["_keys"], "left").drop("_keys")
                 .withColumn(out, F.coalesce(F.transform("_found", lambda x: x["value"]),
                                             F.array().cast(f"array<{value_type}>")))
                 .drop("_found"))
