@@ -7,6 +7,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
@@ -81,6 +82,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet.
+
+    Any other failure to read is raised: taking it for an empty table would store
+    rows a second time.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_text_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table whose rows carry text to parse or score, spread over
     every core when it arrives in fewer splits than that."""

@@ -53,7 +53,10 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[str]) -> DataFra
 def dedupe_sales(valid_sales: DataFrame) -> DataFrame:
     """Keep the lowest id among sales equal in untrimmed user, date, country, product,
     quantity and price.  The stated total is not compared."""
-    return first_per_group(valid_sales, SALES_DUPLICATE_KEY, ["id"])
+    rest = [c for c in valid_sales.columns if c not in SALES_DUPLICATE_KEY and c != "id"]
+    return (valid_sales.groupBy(*SALES_DUPLICATE_KEY)
+            .agg(F.min("id").alias("id"), *(F.min_by(c, "id").alias(c) for c in rest))
+            .select(*valid_sales.columns))
 
 
 def duplicate_groups(sales: DataFrame) -> DataFrame:

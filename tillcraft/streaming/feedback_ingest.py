@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import spread
+from tillcraft.config import read_if_written, spread
 from tillcraft.operators import merge
 from tillcraft.plans.feedback_jobs import ARRIVAL, pushed_records
 from tillcraft.plans.loads import FEEDBACK_KEY
@@ -36,10 +36,7 @@ class FeedbackIngest:
         self.base_id = merge.max_id(bronze)
 
     def stored(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.stored_path)
-        except Exception:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return read_if_written(self.spark, self.stored_path, STORED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)

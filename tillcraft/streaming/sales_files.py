@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import spread
+from tillcraft.config import read_if_written, spread
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files
 from tillcraft.sources.routing import file_kind
@@ -28,17 +28,11 @@ class SalesFileIngest:
         self.checkpoint = checkpoint
         self.base_id = merge.max_id(bronze_sales)
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-
     def registry(self) -> DataFrame:
-        return self._read(self.registry_path, REGISTRY_SCHEMA)
+        return read_if_written(self.spark, self.registry_path, REGISTRY_SCHEMA)
 
     def sales(self) -> DataFrame:
-        return self._read(self.sales_path, SALES_SCHEMA)
+        return read_if_written(self.spark, self.sales_path, SALES_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
