@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.batches import written
+from tillcraft.llm.batches import apart, written
 from tillcraft.llm.components import connected_components
 
 # (verdict, host, start of the path)
@@ -105,6 +105,10 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, pag
     rule and no aliases.  Columns of ``pages`` named like an added one are replaced.
     """
     rules = RULES if rules is None else rules
+    return apart(pages, [page_id, url, html], lambda rows: _judged(rows, rules, page_id, url, html))
+
+
+def _judged(pages: DataFrame, rules: list[tuple[str, str, str]], page_id: str, url: str, html: str) -> DataFrame:
     judged = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     judged = judged.withColumns({"rule": rule, "verdict": verdict})

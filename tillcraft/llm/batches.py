@@ -36,6 +36,21 @@ def with_columns(df: DataFrame, adds: str, reads: list[str],
     return df.mapInArrow(run, StructType(kept + added.fields))
 
 
+def apart(df: DataFrame, reads: list[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` with the columns that ``operator`` adds, whatever other columns are called.
+
+    The operator sees the columns ``reads`` under their names and the others under
+    names that clash with none of its own.  A column of ``df`` that has the name of an
+    added one, in upper or lower case, is replaced.
+    """
+    hidden = {name: f"other_column_{number}" for number, name in enumerate(df.columns) if name not in reads}
+    result = operator(df.withColumnsRenamed(hidden))
+    added = [name for name in result.columns if name not in reads and name not in hidden.values()]
+    replaced = {name.lower() for name in added}
+    return result.select(*(F.col(hidden.get(name, name)).alias(name) for name in df.columns if name.lower() not in replaced),
+                         *added)
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """The texts of a string column one at a time; null is the empty text."""
     for value in column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.batches import document_order, with_columns, written
+from tillcraft.llm.batches import apart, document_order, with_columns, written
 
 # Sources are weighted by their size to this power unless weights are given: below 1,
 # small sources are repeated and large ones thinned out.
@@ -53,8 +53,12 @@ def mix(df: DataFrame, weights: dict[str, float] | None = None, seed: int = 1, s
     says, which is 0 for some.  The variable is the inverse of the distribution at a
     number hashed from the seed and the id, so a rerun gives the same corpus; rows
     that share an id are repeated alike.  Rows are then dealt out by a hash and sorted
-    by it, which shuffles the whole corpus.
+    by it, which shuffles the whole corpus.  A column ``copy`` of ``df`` is replaced.
     """
+    return apart(df, [source, doc_id], lambda documents: _mixed(documents, weights, seed, source, doc_id))
+
+
+def _mixed(df: DataFrame, weights: dict[str, float] | None, seed: int, source: str, doc_id: str) -> DataFrame:
     rates = written(repetition_rates(df, weights, source), "rates")
     # The highest 53 bits of the hash, as a number in (0, 1).
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_order(doc_id)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
@@ -63,6 +67,6 @@ def mix(df: DataFrame, weights: dict[str, float] | None = None, seed: int = 1, s
                 .join(rates, df[source].eqNullSafe(rates["mixed_source"]))
                 .withColumn("copies", count).where("copies > 0")
                 .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-                .select(*(c for c in df.columns if c != "copy"), "copy"))
+                .select(*df.columns, "copy"))
     place = F.xxhash64(F.lit(seed + 1), document_order(doc_id), "copy")
     return repeated.withColumn("shuffled", place).repartitionByRange("shuffled").sortWithinPartitions("shuffled").drop("shuffled")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcraft.llm import sketch, windows
 from tillcraft.llm.automaton import WordMemory
-from tillcraft.llm.batches import document_order, texts_of, with_columns, written
+from tillcraft.llm.batches import apart, texts_of, with_columns, written
 
 # A window's anchor is one of its runs of this share of its words.
 GRAM_SHARE = 0.4
@@ -45,6 +45,10 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     exactly; the others occur once.  Null texts have no words.  Null ids come last;
     rows with the same id count as one place, so equal rows are treated alike.
     """
+    return apart(df, [text, doc_id], lambda documents: _cut(documents, text, doc_id, window))
+
+
+def _cut(df: DataFrame, text: str, doc_id: str, window: int) -> DataFrame:
     gram = max(1, int(window * GRAM_SHARE))
     documents = windows.with_place(df, doc_id, text)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.llm.automaton import WordMemory
-from tillcraft.llm.batches import texts_of, with_columns, written
+from tillcraft.llm.batches import apart, texts_of, with_columns, written
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -196,6 +196,10 @@ def judge(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     texts have no words and are rejected.  Columns of ``df`` that are named like an
     added one are replaced.
     """
+    return apart(df, [text, lang], lambda documents: _judged(documents, text, lang))
+
+
+def _judged(df: DataFrame, text: str, lang: str) -> DataFrame:
     described = written(describe(df, text), "described")
     sound = described.where(~fails_plain_rules()).select(lang, "n_words", "word_chars", "char_classes", "common_words")
     first = written(language_references(sound, lang), "references")

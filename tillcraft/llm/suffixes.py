@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.llm import sketch, windows
-from tillcraft.llm.batches import document_order, texts_of, with_columns, written
+from tillcraft.llm.batches import apart, texts_of, with_columns, written
 
 # A window's anchor is one of its runs of this share of its bytes.
 GRAM_SHARE = 0.4
@@ -165,6 +165,10 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     on the input and never cross documents.  ``n_spans`` counts the removed runs.
     Null ids come last; rows with the same id count as one document.
     """
+    return apart(df, [text, doc_id], lambda documents: _cut(documents, text, doc_id, window))
+
+
+def _cut(df: DataFrame, text: str, doc_id: str, window: int) -> DataFrame:
     gram = max(1, int(window * GRAM_SHARE))
     documents = windows.with_place(df, doc_id, text).withColumn("text_", F.col(text))
     spark = df.sparkSession
