@@ -22,9 +22,7 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return simhash.first_of_each_component(docs, shingle_words=4, max_bits=4)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

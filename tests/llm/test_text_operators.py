@@ -135,3 +135,27 @@ def test_toxicity_on_held_out_texts(spark):
     rows = toxicity.score(held, model).collect()
     assert all((row.score >= 0.5) == row.toxic and 0 <= row.score <= 1 for row in rows)
     assert len(toxicity.fit([], np.array([], int)).voters) == 0
+
+
+# Names that operators use for columns of their own.
+CLASHING = ["place", "text_sum", "Spans", "chance", "rate", "copies", "distribution", "mixed_source", "reference_lang", "n_words", "fingerprint", "first", "text_"]
+
+
+def test_other_columns_may_have_any_name(spark, texts):
+    values = [str(i) for i in range(len(CLASHING))]
+    df = spark.createDataFrame([(i, t, "en", None, *values) for i, t in texts[:12]],
+                               f"doc_id bigint, text string, lang string, source string, {', '.join(f'{c} string' for c in CLASHING)}")
+    for operator in (quality.judge, simhash.first_of_each_component, passages.remove_repeats, suffixes.remove_repeats, mixing.mix):
+        result = operator(df)
+        rows = result.collect()
+        assert rows and all(row[c] == v for row in rows for c, v in zip(CLASHING, values) if c in result.columns and c != "n_words")
+        assert set(CLASHING) <= set(result.columns)
+
+
+def test_one_row_of_each_component(spark):
+    long = " ".join(f"w{i}" for i in range(400))
+    rows = [(3, long), (2, long + " end"), (2, long + " end"), (None, long), (None, "without an id"), (None, "without an id"),
+            (None, "another text here"), (7, "same id"), (7, "but other words entirely"), (9, None), (8, "")]
+    kept = simhash.first_of_each_component(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(kept, key=str) == sorted([(2, long + " end"), (None, "without an id"), (None, "another text here"), (7, "same id"),
+                                            (7, "but other words entirely"), (8, "")], key=str)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.batches import document_order, texts_of, with_columns, written
+from tillcraft.llm.batches import apart, document_order, texts_of, with_columns, written
 from tillcraft.llm.components import connected_components
 
 SEED = 42
@@ -153,24 +153,41 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row for each document: its id, ``fingerprint`` and ``component_id``.
+    """One row for each document: its id, ``fingerprint``, ``component_id`` and more.
 
     Two documents are linked if their fingerprints differ in ``max_bits`` bits or
     fewer; a component is all that links reach, and its id is the smallest document
-    id in it.  Texts without words share the fingerprint zero and so one component.
-    Null ids never become component ids unless a component has no other; repeated
-    rows are returned as often as they occur.
+    id in it, null if no document in it has an id.  Texts without words share the
+    fingerprint zero and so one component.  Repeated rows are returned as often as
+    they occur.  ``component_print``, the smallest fingerprint, tells components
+    without ids apart; ``text_sum``, a hash of the text, does so for rows with one id.
     """
-    prints = written(fingerprints(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
-                                  shingle_words).select("doc_id", "fingerprint"), "fingerprints")
+    documents = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    prints = written(fingerprints(documents, "text", shingle_words)
+                     .select("doc_id", "fingerprint", F.xxhash64("text").alias("text_sum")), "fingerprints")
     firsts = written(prints.groupBy("fingerprint").agg(F.min(document_order()).alias("first")), "fingerprint-firsts")
-    pairs = near_pairs(firsts.select("fingerprint"), max_bits)
-    edges = (pairs.join(firsts.select(F.col("fingerprint").alias("a"), F.col("first").alias("left")), "a")
-             .join(firsts.select(F.col("fingerprint").alias("b"), F.col("first").alias("right")), "b")
-             .select("left", "right"))
-    groups = connected_components(edges, "left", "right")
-    labelled = (firsts.join(groups.withColumnRenamed("id", "first"), "first", "left")
-                .select("fingerprint", F.coalesce("component", "first").alias("component_id")))
-    component = F.when(F.col("component_id") < (1 << 63) - 1, F.col("component_id"))
-    return (prints.join(labelled, "fingerprint")
-            .select("doc_id", "fingerprint", component.alias("component_id")))
+    linked = connected_components(near_pairs(firsts.select("fingerprint"), max_bits), "a", "b")
+    labelled = (firsts.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+                .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component_print")))
+    smallest = labelled.groupBy("component_print").agg(F.min("first").alias("smallest"))
+    component = F.when(F.col("smallest") < (1 << 63) - 1, F.col("smallest"))
+    return (prints.join(labelled.join(smallest, "component_print"), "fingerprint")
+            .select("doc_id", "fingerprint", component.alias("component_id"), "component_print", "text_sum"))
+
+
+def first_of_each_component(df: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                            shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``df`` for each component of near-duplicates: the one with the smallest id.
+
+    A row without an id stays only if its component has no other; of repeated rows one
+    stays, and of different texts with one id the one with the smaller hash.
+    """
+    groups = near_duplicates(df, text, doc_id, shingle_words, max_bits)
+    chosen = (groups.groupBy("component_print")
+              .agg(F.min(F.struct(document_order().alias("place"), "text_sum")).alias("first")).select("first.*"))
+
+    def choose(documents: DataFrame) -> DataFrame:
+        keyed = documents.withColumns({"place": document_order(doc_id), "text_sum": F.xxhash64(text)})
+        return keyed.join(chosen, ["place", "text_sum"], "left_semi").dropDuplicates(["place", "text_sum"]).drop("place", "text_sum")
+
+    return apart(df, [text, doc_id], choose)
