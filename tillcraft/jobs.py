@@ -260,16 +260,6 @@ def unmapped_campaign_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
                                               read_input(spark, data_dir, "campaign_links"))
 
 
-def gold_feedback_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign aggregate as written to gold: empty when any clean feedback row
-    lacks a campaign id, because such a row would break the table's NOT NULL key."""
-    silver = silver_feedback(spark, data_dir)
-    aggregate = gold.feedback_by_campaign(silver)
-    if silver.filter(F.col("campaign_id").isNull()).limit(1).count():
-        return spark.createDataFrame([], aggregate.schema)
-    return aggregate
-
-
 # ---------------------------------------------------------------- loads and refresh
 
 
@@ -284,6 +274,57 @@ def _seeded_store(spark: SparkSession, data_dir: str) -> LayerStore:
     return store
 
 
+def build_layer_table(store: LayerStore, table: str, write) -> DataFrame:
+    """Run one build step over a store, log it and return the table's rows.
+
+    A failed step is logged and raised.
+    """
+    log = refresh.run_step(store, table.split("_")[0], table, write, datetime.now()).first()
+    if log["status"] == "FAILED":
+        raise RuntimeError(log["error_message"])
+    return store.table(table).drop("id", "transformed_at", "aggregated_at")
+
+
+def write_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales merged into a fresh store's silver table, with a log row."""
+    store = _seeded_store(spark, data_dir)
+    return build_layer_table(store, "silver_sales", lambda: refresh.write_silver_sales(store, datetime.now()))
+
+
+def write_silver_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, scored feedback merged into a fresh store's silver table, with a log row."""
+    store = _seeded_store(spark, data_dir)
+    return build_layer_table(store, "silver_feedback", lambda: refresh.write_silver_feedback(
+        store, scorer(spark, data_dir), datetime.now()))
+
+
+def write_gold_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales measures written to a fresh store's gold table, with a log row."""
+    store = _seeded_store(spark, data_dir)
+    return build_layer_table(store, "gold_sales_by_month", lambda: refresh.write_gold(
+        store, "gold_sales_by_month", sales_by_month(spark, data_dir), datetime.now()))
+
+
+def write_gold_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sales measures written to a fresh store's gold table, with a log row."""
+    store = _seeded_store(spark, data_dir)
+    return build_layer_table(store, "gold_sales_by_product", lambda: refresh.write_gold(
+        store, "gold_sales_by_product", sales_by_product(spark, data_dir), datetime.now()))
+
+
+def write_gold_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign measures written to a fresh store's gold table, with a log row.
+
+    Clean feedback without a campaign id would break the table's NOT NULL key: the
+    step is then logged as FAILED and the table keeps its earlier rows, here none.
+    """
+    store = _seeded_store(spark, data_dir)
+    store.adopt("silver_feedback", silver_feedback(spark, data_dir).withColumn("id", F.col("source_id")))
+    refresh.run_step(store, "gold", "gold_feedback_by_campaign",
+                     lambda: refresh.write_gold_feedback(store, datetime.now()), datetime.now())
+    return store.table("gold_feedback_by_campaign").drop("id", "aggregated_at")
+
+
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind of every landed file: campaign map, sales, feedback or ignored."""
     return routing.route_files(read_text_input(spark, data_dir, "csv_lines"),
@@ -340,25 +381,32 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map rows that would be inserted: pairs unseen in bronze and earlier in the batch."""
-    rows = csv_files.read_campaign_csv(read_text_input(spark, data_dir, "csv_lines"))
-    return merge.insert_new(read_input(spark, data_dir, "campaign_links"), rows, loads.MAP_KEY,
-                            ["file_name", "line_no"]).select("file_name", "line_no", "campaign_id", "product")
+    """Map rows inserted into the bronze map: pairs unseen there and earlier in the batch."""
+    store = _seeded_store(spark, data_dir)
+    inserted, _ = loads.campaign_load(store.table("campaign_product"), read_text_input(spark, data_dir, "csv_lines"))
+    inserted = inserted.cache()
+    store.append("campaign_product", inserted)
+    return inserted.select("file_name", "line_no", "campaign_id", "product")
 
 
 def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feedback records that would be inserted when the first write per key wins."""
+    """Feedback records inserted into bronze feedback, the first write per key winning."""
+    store = _seeded_store(spark, data_dir)
+    bronze = store.table("feedback")
     records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
-    return merge.insert_new(read_text_input(spark, data_dir, "feedback_entries"), records, loads.FEEDBACK_KEY,
-                            ["file_name", "position"]).select(
-        "file_name", "position", "username", "feedback_date", "campaign_id", "comment")
+    new = merge.insert_new(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"])
+    inserted = merge.assign_ids(new, "file_name", "position", merge.max_id(bronze)).cache()
+    store.append("feedback", inserted)
+    return inserted.select("file_name", "position", "username", "feedback_date", "campaign_id", "comment")
 
 
 def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze feedback after merging the feedback files, last comment winning."""
+    store = _seeded_store(spark, data_dir)
+    bronze = store.table("feedback")
     records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
-    merged = merge.upsert_last_wins(read_text_input(spark, data_dir, "feedback_entries"), records,
-                                    loads.FEEDBACK_KEY, ["file_name", "position"], ["comment"])
+    merged = merge.upsert_last_wins(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"], ["comment"]).cache()
+    store.replace("feedback", loads.with_row_ids(merged, merge.max_id(bronze)))
     return merged.select("origin_id", F.col("first_file_name").alias("first_file"), "first_position",
                          "username", "feedback_date", "campaign_id", "comment", "action")
 
@@ -471,8 +519,7 @@ def receive_feedback_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored.cache()
     base = merge.max_id(store.table("feedback"))
     keyed = stored.withColumn("_arrival", F.struct("received_at", "post_id"))
-    store.replace("feedback", store.table("feedback").unionByName(
-        store.conform("feedback", merge.assign_ids(keyed, "_arrival", "position", base))))
+    store.append("feedback", merge.assign_ids(keyed, "_arrival", "position", base))
     return report
 
 

@@ -76,12 +76,7 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
     records = feedback_json.records_of(checked.filter("accepted"), ["file_name"])
     merged = merge.upsert_last_wins(bronze_feedback, records, FEEDBACK_KEY, ["file_name", "position"],
                                     ["comment"])
-    new_rows = merged.filter(F.col("origin_id").isNull())
-    with_ids = merge.assign_ids(new_rows, "first_file_name", "first_position", merge.max_id(bronze_feedback),
-                                out="_new_id")
-    bronze = (merged.filter(F.col("origin_id").isNotNull()).withColumn("id", F.col("origin_id"))
-              .unionByName(with_ids.withColumn("id", F.col("_new_id")).drop("_new_id")))
-    bronze = bronze.select("id", *FEEDBACK_KEY, "comment", "action", "first_file_name")
+    bronze = with_row_ids(merged, merge.max_id(bronze_feedback)).select("id", *FEEDBACK_KEY, "comment", "action", "first_file_name")
     inserted = (bronze.filter(F.col("action") == "inserted")
                 .groupBy(F.col("first_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("inserted")))
     sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
@@ -95,6 +90,12 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
     return bronze, counts
 
 
+def with_row_ids(merged: DataFrame, start_after: int) -> DataFrame:
+    """Merged feedback with ``id``: the one a row had, or a new one in arrival order."""
+    new = merge.assign_ids(merged.filter(F.col("origin_id").isNull()), "first_file_name", "first_position", start_after)
+    return merged.filter(F.col("origin_id").isNotNull()).withColumn("id", F.col("origin_id")).unionByName(new)
+
+
 def append_log(store: LayerStore, log: DataFrame) -> None:
     """Append log rows with new ids, increasing in (file_name, table_name) order."""
     keyed = log.withColumn("_entry", F.struct("file_name", "table_name")).withColumn("_one", F.lit(1))

@@ -20,12 +20,11 @@ from tillcraft.plans.loads import LOG_COLUMNS, append_log, load_campaign_files,
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import unscored_silver_feedback
 from tillcraft.plans.silver_sales import build_silver_sales
+from tillcraft.schemas import TABLE_KEYS
 from tillcraft.sources.routing import file_kind
 from tillcraft.sources.store import LayerStore
 
-GOLD_KEYS = {"gold_sales_by_month": ["year", "month", "country", "product"],
-             "gold_sales_by_product": ["product"],
-             "gold_feedback_by_campaign": ["campaign_id", "product"]}
+UNSCORED = {"sentiment_score": None, "sentiment_label": None}
 
 
 def step_log(spark: SparkSession, layer: str, table: str, rows: int, status: str, error: str | None,
@@ -50,34 +49,36 @@ def run_step(store: LayerStore, layer: str, table: str, build, at: datetime) ->
     return log
 
 
+def merged_rows(store: LayerStore, table: str, fresh: DataFrame, at: datetime) -> DataFrame:
+    """A silver or gold table after merging fresh rows by its key: new and matched rows
+    carry the run's time, ``action`` says what happened to each row."""
+    stamp = "transformed_at" if table.startswith("silver") else "aggregated_at"
+    merged = merge.upsert_replace(store.table(table).drop("id"), fresh.withColumn(stamp, F.lit(at).cast("timestamp_ntz")),
+                                  TABLE_KEYS[table], null_safe=table.startswith("gold"),
+                                  reset=UNSCORED if table == "silver_feedback" else None)
+    return merged.withColumn("id", F.col("source_id") if "source_id" in merged.columns else F.monotonically_increasing_id())
+
+
 def write_silver_sales(store: LayerStore, at: datetime) -> int:
-    fresh = build_silver_sales(store.table("sales")).withColumn("transformed_at", F.lit(at).cast("timestamp_ntz"))
-    current = store.table("silver_sales").drop("id")
-    merged = merge.upsert_replace(current, fresh, ["source_id"])
-    return store.replace("silver_sales", merged.withColumn("id", F.col("source_id")))
+    return store.replace("silver_sales", merged_rows(store, "silver_sales", build_silver_sales(store.table("sales")), at))
 
 
 def write_silver_feedback(store: LayerStore, scorer: CommentScorer, at: datetime) -> int:
-    fresh = (unscored_silver_feedback(store.table("feedback"), store.table("campaign_product"))
-             .withColumn("transformed_at", F.lit(at).cast("timestamp_ntz")))
-    current = store.table("silver_feedback").drop("id")
-    merged = merge.upsert_replace(current, fresh, ["source_id"],
-                                  reset={"sentiment_score": None, "sentiment_label": None}).drop("action")
+    fresh = unscored_silver_feedback(store.table("feedback"), store.table("campaign_product"))
+    merged = merged_rows(store, "silver_feedback", fresh, at).drop("action")
     todo = F.col("sentiment_score").isNull() & F.col("comment").isNotNull()
     with kept(merged) as merged:
         scored = (scorer.annotate(merged.filter(todo).drop("sentiment_score", "sentiment_label"), "comment")
                   .select(*merged.columns))
         result = merged.filter(~todo).unionByName(scored)
-        return store.replace("silver_feedback", result.withColumn("id", F.col("source_id")))
+        return store.replace("silver_feedback", result)
 
 
 def write_gold(store: LayerStore, table: str, fresh: DataFrame, at: datetime) -> int:
-    """Merge fresh group measures null-safely; groups no longer produced are dropped."""
-    current = store.table(table).drop("id")
-    fresh = fresh.withColumn("aggregated_at", F.lit(at).cast("timestamp_ntz"))
-    merged = merge.upsert_replace(current, fresh, GOLD_KEYS[table], null_safe=True)
-    kept = merged.filter(F.col("action") != "kept").withColumn("id", F.monotonically_increasing_id())
-    return store.replace(table, kept)
+    """Write the measures of all groups.  They are computed from all of silver, so they
+    replace the earlier ones whole; a group no longer produced goes."""
+    return store.replace(table, fresh.withColumn("aggregated_at", F.lit(at).cast("timestamp_ntz"))
+                         .withColumn("id", F.monotonically_increasing_id()))
 
 
 def write_gold_feedback(store: LayerStore, at: datetime) -> int:

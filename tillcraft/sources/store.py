@@ -48,15 +48,16 @@ class LayerStore:
     def adopt(self, table: str, rows: DataFrame) -> None:
         """Start ``table`` from existing rows without copying them.
 
-        The rows are read where they lie and are written into the store together
-        with the table's first change, so their source is never written to.
+        The rows are read where they lie, and appended rows are written beside them.
+        They are written into the store when the table is first replaced, so their
+        source is never written to.
         """
         self._declare_one(table)
         self._adopted[table] = self.conform(table, rows)
 
     def table(self, table: str) -> DataFrame:
         if table in self._adopted:
-            return self._adopted[table]
+            return self._adopted[table].unionByName(self.spark.table(self.qualified(table)))
         return self.spark.table(self.qualified(table))
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
@@ -73,10 +74,7 @@ class LayerStore:
     def append(self, table: str, df: DataFrame) -> int:
         """Append rows; returns the number appended."""
         rows, seen = self._counted(table, df)
-        if table in self._adopted:
-            self.replace(table, self._adopted[table].unionByName(rows))
-        else:
-            rows.write.insertInto(self.qualified(table))
+        rows.write.insertInto(self.qualified(table))
         return int(seen.get["rows"])
 
     def replace(self, table: str, df: DataFrame) -> int:
