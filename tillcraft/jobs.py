@@ -383,7 +383,8 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map rows inserted into the bronze map: pairs unseen there and earlier in the batch."""
     store = _seeded_store(spark, data_dir)
-    inserted, _ = loads.campaign_load(store.table("campaign_product"), read_text_input(spark, data_dir, "csv_lines"))
+    inserted, _ = loads.campaign_load(read_input(spark, data_dir, "campaign_links"),
+                                      read_text_input(spark, data_dir, "csv_lines"))
     inserted = inserted.cache()
     store.append("campaign_product", inserted)
     return inserted.select("file_name", "line_no", "campaign_id", "product")
@@ -392,7 +393,7 @@ def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback records inserted into bronze feedback, the first write per key winning."""
     store = _seeded_store(spark, data_dir)
-    bronze = store.table("feedback")
+    bronze = read_text_input(spark, data_dir, "feedback_entries")
     records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
     new = merge.insert_new(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"])
     inserted = merge.assign_ids(new, "file_name", "position", merge.max_id(bronze)).cache()
@@ -403,7 +404,7 @@ def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze feedback after merging the feedback files, last comment winning."""
     store = _seeded_store(spark, data_dir)
-    bronze = store.table("feedback")
+    bronze = read_text_input(spark, data_dir, "feedback_entries")
     records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
     merged = merge.upsert_last_wins(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"], ["comment"]).cache()
     store.replace("feedback", loads.with_row_ids(merged, merge.max_id(bronze)))
@@ -514,10 +515,9 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def receive_feedback_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt report of every pushed payload: accepted, records received and stored."""
     store = _seeded_store(spark, data_dir)
-    report, stored = feedback_jobs.receive_feedback_posts(store.table("feedback"),
-                                                          read_text_input(spark, data_dir, "feedback_posts"))
-    stored = stored.cache()
-    base = merge.max_id(store.table("feedback"))
+    bronze = read_text_input(spark, data_dir, "feedback_entries")
+    report, stored = feedback_jobs.receive_feedback_posts(bronze, read_text_input(spark, data_dir, "feedback_posts"))
+    base = merge.max_id(bronze)
     keyed = stored.withColumn("_arrival", F.struct("received_at", "post_id"))
     store.append("feedback", merge.assign_ids(keyed, "_arrival", "position", base))
     return report

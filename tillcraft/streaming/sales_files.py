@@ -1,56 +1,71 @@
 """Ingest landed sales CSV files continuously, each accepted file exactly once.
 
-Each micro-batch checks the files it sees as whole files, skips files the
-registry already holds, appends the rows of accepted new files to the
-stream's sales table (skipping files whose rows are already there, in case a
-batch is replayed after a failure between the two writes) and then registers
-every new file.  A restart resumes from the checkpoint.
+A file can land in several parts.  Each micro-batch stores its lines, judges every
+file it touches again from all lines landed so far, writes the accepted rows as a new
+version of the file and then registers that version.  Only the rows of a file's latest
+registered version count, so a replayed batch, or one that stopped halfway, neither
+repeats nor loses rows.  A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import read_if_written, spread
+from tillcraft.config import kept, read_if_written, spread
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files
 from tillcraft.sources.routing import file_kind
 
-REGISTRY_SCHEMA = "file_name string, accepted boolean, rows_appended bigint, reason string"
+REGISTRY_SCHEMA = ("file_name string, accepted boolean, rows_appended bigint, reason string, batch_id bigint, "
+                   "version string")
 SALES_SCHEMA = ("file_name string, line_no int, id bigint, username string, sale_date date, country string, "
-                "product string, quantity int, unit_price decimal(18,6), total_amount decimal(18,6)")
+                "product string, quantity int, unit_price decimal(18,6), total_amount decimal(18,6), version string")
 
 
 class SalesFileIngest:
     def __init__(self, spark: SparkSession, bronze_sales: DataFrame, location: str, checkpoint: str):
         self.spark, self.bronze = spark, bronze_sales
-        self.sales_path, self.registry_path = f"{location}/sales", f"{location}/files"
-        self.checkpoint = checkpoint
+        self.lines_path, self.sales_path = f"{location}/lines", f"{location}/sales"
+        self.registry_path, self.checkpoint = f"{location}/files", checkpoint
         self.base_id = merge.max_id(bronze_sales)
 
     def registry(self) -> DataFrame:
-        return read_if_written(self.spark, self.registry_path, REGISTRY_SCHEMA)
+        """The latest verdict on every file: one row per file."""
+        verdicts = read_if_written(self.spark, self.registry_path, REGISTRY_SCHEMA)
+        rest = [c for c in verdicts.columns if c not in ("file_name", "batch_id", "version")]
+        return (verdicts.groupBy("file_name").agg(F.max(F.struct("batch_id", "version", *rest)).alias("latest"))
+                .select("file_name", "latest.*"))
 
-    def sales(self) -> DataFrame:
+    def _versions(self) -> DataFrame:
         return read_if_written(self.spark, self.sales_path, SALES_SCHEMA)
 
+    def sales(self) -> DataFrame:
+        """The rows of every accepted file."""
+        latest = self.registry().filter("accepted").select("file_name", "version")
+        return self._versions().join(latest, ["file_name", "version"], "left_semi").drop("version")
+
+    def bronze_sales(self) -> DataFrame:
+        """Bronze sales: the rows there before the stream and those it appended."""
+        return self.bronze.unionByName(self.sales().select(*self.bronze.columns))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        lines = batch.filter(file_kind(F.col("file_name")) == "sales")
-        lines = lines.join(self.registry().select("file_name"), "file_name", "left_anti").cache()
-        rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
-        outcomes = outcomes.cache()
-        outcomes.count()
-        existing = self.sales()
-        fresh = rows.join(existing.select("file_name").distinct(), "file_name", "left_anti")
-        start = max(self.base_id, merge.max_id(existing))
-        (merge.assign_ids(fresh, "file_name", "line_no", start)
-         .select(*[c.split(" ")[0] for c in SALES_SCHEMA.split(", ")])
-         .write.mode("append").parquet(self.sales_path))
-        (outcomes.select("file_name", "accepted", F.col("data_rows").alias("rows_appended"), "reason")
-         .write.mode("append").parquet(self.registry_path))
-        lines.unpersist()
-        outcomes.unpersist()
+        landed = spread(batch).filter(file_kind(F.col("file_name")) == "sales")
+        landed.write.mode("append").parquet(self.lines_path)
+        # A replayed batch has stored its lines before: equal lines count once.
+        lines = (self.spark.read.schema(batch.schema).parquet(self.lines_path)
+                 .join(landed.select("file_name").distinct(), "file_name", "left_semi").distinct())
+        version = F.lit(uuid.uuid4().hex)
+        with kept(lines) as lines:
+            rows, outcomes = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
+            start = max(self.base_id, merge.max_id(self._versions()))
+            (merge.assign_ids(rows, "file_name", "line_no", start).withColumn("version", version)
+             .select(*[c.split(" ")[0] for c in SALES_SCHEMA.split(", ")])
+             .write.mode("append").parquet(self.sales_path))
+            (outcomes.select("file_name", "accepted", F.col("data_rows").alias("rows_appended"), "reason",
+                             F.lit(batch_id).cast("bigint").alias("batch_id"), version.alias("version"))
+             .write.mode("append").parquet(self.registry_path))
 
     def run_available(self, source: DataFrame) -> None:
         query = (source.writeStream.foreachBatch(self.process)
