@@ -395,10 +395,9 @@ def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _seeded_store(spark, data_dir)
     bronze = read_text_input(spark, data_dir, "feedback_entries")
     records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
-    new = merge.insert_new(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"])
-    inserted = merge.assign_ids(new, "file_name", "position", merge.max_id(bronze)).cache()
-    store.append("feedback", inserted)
-    return inserted.select("file_name", "position", "username", "feedback_date", "campaign_id", "comment")
+    new = merge.insert_new(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"]).cache()
+    store.append("feedback", merge.assign_ids(new, "file_name", "position", merge.max_id(bronze)))
+    return new.select("file_name", "position", "username", "feedback_date", "campaign_id", "comment")
 
 
 def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
