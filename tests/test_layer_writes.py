@@ -6,7 +6,7 @@ from conftest import duck, rows, same_rows
 from pyspark.sql import functions as F
 
 from tillcraft import jobs
-from tillcraft.plans import gold, refresh, silver_sales
+from tillcraft.plans import feedback_jobs, gold, loads, refresh, silver_sales
 from tillcraft.sources.store import LayerStore
 
 
@@ -56,3 +56,24 @@ def test_append_writes_only_new_rows(spark, sf0001):
     store.append("campaign_product", spark.createDataFrame([(10**9, "C", "p")], "id bigint, campaign_id string, product string"))
     assert store.table("campaign_product").count() == before + 1
     assert spark.table(store.qualified("campaign_product")).count() == 1
+
+
+def test_rejected_files_are_logged_with_their_reason(spark):
+    store = LayerStore(spark)
+    store.declare()
+    verdicts = spark.createDataFrame(
+        [("a.csv", "sales", True, None), ("b.csv", "sales", False, "invalid quantity"), ("c.json", "feedback", False, "no array")],
+        "file_name string, kind string, accepted boolean, reason string")
+    loads.log_rejections(store, verdicts, datetime.now())
+    log = store.table("ingestion_log").orderBy("id").collect()
+    assert [(r["file_name"], r["table_name"], r["status"], r["rows_inserted"], r["error_message"]) for r in log] == [
+        ("b.csv", "sales", "FAILED", 0, "rejected: invalid quantity"),
+        ("c.json", "feedback", "FAILED", 0, "rejected: no array")]
+
+
+def test_pushed_records_are_numbered_in_order_of_arrival(spark):
+    at = datetime(2025, 1, 1)
+    records = spark.createDataFrame([(at, 7, 1), (at, 7, 0), (datetime(2024, 1, 1), 9, 0), (at, 3, 0)],
+                                    "received_at timestamp_ntz, post_id bigint, position int")
+    numbered = feedback_jobs.numbered_by_arrival(records, 100).orderBy("id").collect()
+    assert [(r["id"], r["post_id"], r["position"]) for r in numbered] == [(101, 9, 0), (102, 3, 0), (103, 7, 0), (104, 7, 1)]

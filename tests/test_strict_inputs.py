@@ -52,3 +52,11 @@ def test_lookup_is_the_same_with_and_without_a_literal_map(spark):
                                  "gloss string, words array<string>")
     small, large = (sorted(map(str, TermLookup(table, n).lookup(rows, "words", "found").collect())) for n in (10, 0))
     assert small == large
+
+
+def test_every_term_of_a_long_table_is_found(spark):
+    table = spark.range(500).select(F.concat(F.lit("t"), "id").alias("key"), F.struct("id").alias("value"))
+    rows = spark.range(510).select("id", F.array(F.concat(F.lit("t"), "id"), F.lit(None)).alias("words"))
+    found = {r["id"]: r["found"] for r in TermLookup(table).lookup(rows, "words", "found").collect()}
+    assert all(found[n][0]["id"] == n for n in range(500))
+    assert all(found[n][0] is None for n in range(500, 510)) and all(f[1] is None for f in found.values())

@@ -96,44 +96,6 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_text_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table whose rows carry text to parse or score, spread over
-    every core when it arrives in fewer splits than that."""
-    return spread(read_input(spark, data_dir, name))
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where a job would otherwise recompute a long plan several times
-    (iterative runs); the checkpoint survives the loss of executors.
-    """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-row work over every core.
-
-    Small inputs often arrive as one file split, which would put all text
-    parsing or scoring into a single task.  When ``df`` has fewer partitions
-    than the cluster has cores it is redistributed round-robin; on large inputs,
-    which already have more splits than cores, it is returned unchanged.
-
-    Call it on a scan (or a filter or projection of one): there the partition
-    count is known from the file splits without running anything, whereas on a
-    frame with a shuffle, asking for the count would execute the shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 @contextmanager
 def kept(df: DataFrame):
     """``df`` persisted (memory, spilling to disk) while one step uses it several

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft import schemas
-from tillcraft.config import fresh_location, read_input, read_text_input
+from tillcraft.config import fresh_location, read_input
 from tillcraft.functions import money
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
@@ -93,7 +93,8 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products by all-time revenue, highest first, numbered."""
     return number_all(sales_by_product(spark, data_dir),
-                      [F.col("total_revenue").desc_nulls_first(), F.col("product").asc()])
+                      [F.col("total_revenue").desc_nulls_first(), F.col("product").asc()]).withColumn(
+                          "position", F.col("position").cast("int"))
 
 
 # ---------------------------------------------------------------- pages
@@ -106,7 +107,7 @@ def page_sales(spark: SparkSession, data_dir: str, limit: int = 500, offset: int
 
 def page_feedback(spark: SparkSession, data_dir: str, limit: int = 200, offset: int = 100) -> DataFrame:
     """One page of bronze feedback in id order."""
-    return page(read_text_input(spark, data_dir, "feedback_entries"), [F.col("id")], limit, offset)
+    return page(read_input(spark, data_dir, "feedback_entries"), [F.col("id")], limit, offset)
 
 
 def page_campaign_products(spark: SparkSession, data_dir: str, limit: int = 10,
@@ -153,12 +154,12 @@ def scorer(spark: SparkSession, data_dir: str, with_languages: bool = True) -> C
 
 def filter_valid_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of bronze feedback with a user and a non-empty comment."""
-    return clean.filter_valid_feedback(read_text_input(spark, data_dir, "feedback_entries")).select("id")
+    return clean.filter_valid_feedback(read_input(spark, data_dir, "feedback_entries")).select("id")
 
 
 def enrich_feedback_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback joined to every map row of its campaign, unmatched feedback kept."""
-    return clean.enrich_feedback_product(read_text_input(spark, data_dir, "feedback_entries"),
+    return clean.enrich_feedback_product(read_input(spark, data_dir, "feedback_entries"),
                                          read_input(spark, data_dir, "campaign_links"))
 
 
@@ -168,7 +169,7 @@ def one_product_per_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (read_text_input(spark, data_dir, "feedback_entries").select("comment")
+    return (read_input(spark, data_dir, "feedback_entries").select("comment")
             .filter(F.col("comment").isNotNull()).distinct())
 
 
@@ -200,7 +201,7 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unscored_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unscored_silver_feedback(read_text_input(spark, data_dir, "feedback_entries"),
+    return unscored_silver_feedback(read_input(spark, data_dir, "feedback_entries"),
                                     read_input(spark, data_dir, "campaign_links"))
 
 
@@ -236,7 +237,7 @@ def rank_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All campaign feedback groups, most feedback first, numbered."""
     return number_all(feedback_by_campaign(spark, data_dir),
                       [F.col("feedback_count").desc(), F.col("campaign_id").asc_nulls_first(),
-                       F.col("product").asc_nulls_first()])
+                       F.col("product").asc_nulls_first()]).withColumn("position", F.col("position").cast("int"))
 
 
 def sentiment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +269,7 @@ def _seeded_store(spark: SparkSession, data_dir: str) -> LayerStore:
     place, copied into the store with their first change)."""
     store = LayerStore(spark)
     store.adopt("sales", read_input(spark, data_dir, "sale_entries"))
-    store.adopt("feedback", read_text_input(spark, data_dir, "feedback_entries"))
+    store.adopt("feedback", read_input(spark, data_dir, "feedback_entries"))
     store.adopt("campaign_product", read_input(spark, data_dir, "campaign_links"))
     store.declare()
     return store
@@ -327,47 +328,54 @@ def write_gold_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind of every landed file: campaign map, sales, feedback or ignored."""
-    return routing.route_files(read_text_input(spark, data_dir, "csv_lines"),
-                               read_text_input(spark, data_dir, "feedback_files"))
+    return routing.route_files(read_input(spark, data_dir, "csv_lines"),
+                               read_input(spark, data_dir, "feedback_files"))
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the accepted sales CSV files."""
-    return csv_files.read_sales_csv(read_text_input(spark, data_dir, "csv_lines"))
+    return csv_files.read_sales_csv(read_input(spark, data_dir, "csv_lines"))
 
 
 def read_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign-product pairs of the accepted map CSV files."""
-    return csv_files.read_campaign_csv(read_text_input(spark, data_dir, "csv_lines"))
+    return csv_files.read_campaign_csv(read_input(spark, data_dir, "csv_lines"))
 
 
 def read_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the accepted feedback JSON files."""
-    return feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
+    return feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
 
 
 def parse_feedback_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the accepted pushed payloads."""
-    return feedback_json.parse_feedback_payloads(read_text_input(spark, data_dir, "feedback_posts"))
+    return feedback_json.parse_feedback_payloads(read_input(spark, data_dir, "feedback_posts"))
 
 
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-or-reject outcome and row count of every routed landed file."""
-    lines = read_text_input(spark, data_dir, "csv_lines")
-    files = read_text_input(spark, data_dir, "feedback_files")
+    """Load-or-reject outcome and row count of every routed landed file.
+
+    Rejected files go into a fresh store's run log with their reasons.
+    """
+    store, started = _seeded_store(spark, data_dir), datetime.now()
+    lines = read_input(spark, data_dir, "csv_lines")
+    files = read_input(spark, data_dir, "feedback_files")
     _, sales = csv_files.read_files(csv_files.sales_rows(lines), lines, "sales")
     _, maps = csv_files.read_files(csv_files.campaign_rows(lines), lines, "campaign_product")
     checked = feedback_json.validate_feedback_files(files)
     feedback = checked.select("file_name", F.lit("feedback").alias("kind"), "accepted",
-                             F.when(F.col("accepted"), F.size("_records")).otherwise(0).cast("bigint").alias("data_rows"))
-    cols = ["file_name", "kind", "accepted", "data_rows"]
-    return sales.select(*cols).unionByName(maps.select(*cols)).unionByName(feedback)
+                             F.when(F.col("accepted"), F.size("_records")).otherwise(0).cast("bigint").alias("data_rows"),
+                             F.when(~F.col("accepted"), F.lit(feedback_json.REJECTION)).alias("reason"))
+    cols = ["file_name", "kind", "accepted", "data_rows", "reason"]
+    verdicts = sales.select(*cols).unionByName(maps.select(*cols)).unionByName(feedback).cache()
+    loads.log_rejections(store, verdicts, started)
+    return verdicts.drop("reason")
 
 
 def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed sales rows appended to bronze sales under new increasing ids."""
     store = _seeded_store(spark, data_dir)
-    appended, _ = loads.sales_load(store.table("sales"), read_text_input(spark, data_dir, "csv_lines"))
+    appended, _ = loads.sales_load(store.table("sales"), read_input(spark, data_dir, "csv_lines"))
     appended = appended.cache()
     store.append("sales", appended)
     return appended.select("file_name", "line_no", "id", *csv_files.SALES_COLUMNS)
@@ -375,8 +383,8 @@ def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """New ids for feedback file records, above the bronze ids, in arrival order."""
-    records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
-    base = merge.max_id(read_text_input(spark, data_dir, "feedback_entries"))
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
+    base = merge.max_id(read_input(spark, data_dir, "feedback_entries"))
     return merge.assign_ids(records, "file_name", "position", base).select("file_name", "position", "id")
 
 
@@ -384,7 +392,7 @@ def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map rows inserted into the bronze map: pairs unseen there and earlier in the batch."""
     store = _seeded_store(spark, data_dir)
     inserted, _ = loads.campaign_load(read_input(spark, data_dir, "campaign_links"),
-                                      read_text_input(spark, data_dir, "csv_lines"))
+                                      read_input(spark, data_dir, "csv_lines"))
     inserted = inserted.cache()
     store.append("campaign_product", inserted)
     return inserted.select("file_name", "line_no", "campaign_id", "product")
@@ -393,8 +401,8 @@ def insert_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback records inserted into bronze feedback, the first write per key winning."""
     store = _seeded_store(spark, data_dir)
-    bronze = read_text_input(spark, data_dir, "feedback_entries")
-    records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
+    bronze = read_input(spark, data_dir, "feedback_entries")
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
     new = merge.insert_new(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"]).cache()
     store.append("feedback", merge.assign_ids(new, "file_name", "position", merge.max_id(bronze)))
     return new.select("file_name", "position", "username", "feedback_date", "campaign_id", "comment")
@@ -403,8 +411,8 @@ def insert_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze feedback after merging the feedback files, last comment winning."""
     store = _seeded_store(spark, data_dir)
-    bronze = read_text_input(spark, data_dir, "feedback_entries")
-    records = feedback_json.read_feedback_json(read_text_input(spark, data_dir, "feedback_files"))
+    bronze = read_input(spark, data_dir, "feedback_entries")
+    records = feedback_json.read_feedback_json(read_input(spark, data_dir, "feedback_files"))
     merged = merge.upsert_last_wins(bronze, records, loads.FEEDBACK_KEY, ["file_name", "position"], ["comment"]).cache()
     store.replace("feedback", loads.with_row_ids(merged, merge.max_id(bronze)))
     return merged.select("origin_id", F.col("first_file_name").alias("first_file"), "first_position",
@@ -413,11 +421,11 @@ def upsert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted, updated and skipped rows per routed file for one load of all files."""
-    lines = read_text_input(spark, data_dir, "csv_lines")
+    lines = read_input(spark, data_dir, "csv_lines")
     _, sales = loads.sales_load(read_input(spark, data_dir, "sale_entries"), lines)
     _, maps = loads.campaign_load(read_input(spark, data_dir, "campaign_links"), lines)
-    _, feedback = loads.feedback_load(read_text_input(spark, data_dir, "feedback_entries"),
-                                      read_text_input(spark, data_dir, "feedback_files"))
+    _, feedback = loads.feedback_load(read_input(spark, data_dir, "feedback_entries"),
+                                      read_input(spark, data_dir, "feedback_files"))
     parts = [(sales, "sales"), (maps, "campaign_product"), (feedback, "feedback")]
     out = None
     for counts, table in parts:
@@ -433,11 +441,11 @@ def _load_job(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = _seeded_store(spark, data_dir)
     at = datetime.now()
     if kind == "sales":
-        log = loads.load_sales_files(store, read_text_input(spark, data_dir, "csv_lines"), at)
+        log = loads.load_sales_files(store, read_input(spark, data_dir, "csv_lines"), at)
     elif kind == "campaign_product":
-        log = loads.load_campaign_files(store, read_text_input(spark, data_dir, "csv_lines"), at)
+        log = loads.load_campaign_files(store, read_input(spark, data_dir, "csv_lines"), at)
     else:
-        log = loads.load_feedback_files(store, read_text_input(spark, data_dir, "feedback_files"), at)
+        log = loads.load_feedback_files(store, read_input(spark, data_dir, "feedback_files"), at)
     return log.select("file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
 
 
@@ -459,8 +467,8 @@ def load_feedback_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh over a fresh store seeded with the bronze tables."""
     store = _seeded_store(spark, data_dir)
-    log = refresh.refresh_all(store, read_text_input(spark, data_dir, "csv_lines"),
-                              read_text_input(spark, data_dir, "feedback_files"), scorer(spark, data_dir))
+    log = refresh.refresh_all(store, read_input(spark, data_dir, "csv_lines"),
+                              read_input(spark, data_dir, "feedback_files"), scorer(spark, data_dir))
     return log.select("file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
 
 
@@ -487,7 +495,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     campaign_gold = gold.feedback_by_campaign(feedback)
     if feedback.filter(F.col("campaign_id").isNull()).limit(1).count():
         campaign_gold = spark.createDataFrame([], campaign_gold.schema)
-    tables = [("sales", sales), ("feedback", read_text_input(spark, data_dir, "feedback_entries")),
+    tables = [("sales", sales), ("feedback", read_input(spark, data_dir, "feedback_entries")),
               ("campaign_product", read_input(spark, data_dir, "campaign_links")),
               ("ingestion_log", read_input(spark, data_dir, "load_runs")),
               ("silver_sales", silver), ("silver_feedback", feedback),
@@ -514,11 +522,10 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def receive_feedback_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt report of every pushed payload: accepted, records received and stored."""
     store = _seeded_store(spark, data_dir)
-    bronze = read_text_input(spark, data_dir, "feedback_entries")
-    report, stored = feedback_jobs.receive_feedback_posts(bronze, read_text_input(spark, data_dir, "feedback_posts"))
+    bronze = read_input(spark, data_dir, "feedback_entries")
+    report, stored = feedback_jobs.receive_feedback_posts(bronze, read_input(spark, data_dir, "feedback_posts"))
     base = merge.max_id(bronze)
-    keyed = stored.withColumn("_arrival", F.struct("received_at", "post_id"))
-    store.append("feedback", merge.assign_ids(keyed, "_arrival", "position", base))
+    store.append("feedback", feedback_jobs.numbered_by_arrival(stored, base))
     return report
 
 
@@ -554,7 +561,7 @@ def backfill_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay landed feedback files one landing day at a time into persisted state."""
     store = _seeded_store(spark, data_dir)
-    return feedback_jobs.backfill_by_landing_day(store, read_text_input(spark, data_dir, "feedback_files"),
+    return feedback_jobs.backfill_by_landing_day(store, read_input(spark, data_dir, "feedback_files"),
                                                  scorer(spark, data_dir))
 
 
@@ -565,8 +572,8 @@ def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pushed payloads into bronze feedback, run twice from the same
     checkpoint to show a restart adds nothing; the records stored."""
     location = fresh_location(spark, "feedback-stream")
-    posts = read_text_input(spark, data_dir, "feedback_posts")
-    ingest = FeedbackIngest(spark, read_text_input(spark, data_dir, "feedback_entries"),
+    posts = read_input(spark, data_dir, "feedback_posts")
+    ingest = FeedbackIngest(spark, read_input(spark, data_dir, "feedback_entries"),
                             f"{location}/stored", f"{location}/checkpoint")
     for _ in range(2):
         ingest.run_available(landed_stream(spark, data_dir, "feedback_posts.parquet", posts.schema))
@@ -577,7 +584,7 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed sales files into bronze sales, run twice from the same
     checkpoint; one registry row per file."""
     location = fresh_location(spark, "sales-stream")
-    lines = read_text_input(spark, data_dir, "csv_lines")
+    lines = read_input(spark, data_dir, "csv_lines")
     ingest = SalesFileIngest(spark, read_input(spark, data_dir, "sale_entries"), location,
                              f"{location}/checkpoint")
     for _ in range(2):
@@ -587,7 +594,7 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive accepted pushed feedback as one new JSON array file per receipt day."""
-    posts = read_text_input(spark, data_dir, "feedback_posts")
+    posts = read_input(spark, data_dir, "feedback_posts")
     _, records = feedback_jobs.pushed_records(posts)
     counts = archive.archive_feedback(records, fresh_location(spark, "feedback-archive"))
     return counts.select("archive_date", "record_count")
@@ -595,7 +602,7 @@ def archive_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn language profiles from labelled documents; predict held-out ones."""
-    training, held_out = language_profiles.held_out_split(read_text_input(spark, data_dir, "documents"))
+    training, held_out = language_profiles.held_out_split(read_input(spark, data_dir, "documents"))
     return language_profiles.LanguageProfiles(training).predict(held_out)
 
 
@@ -629,7 +636,7 @@ def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback dates and run timestamps rendered as ISO text."""
-    feedback = read_text_input(spark, data_dir, "feedback_entries")
+    feedback = read_input(spark, data_dir, "feedback_entries")
     return feedback.select("id", F.date_format("feedback_date", "yyyy-MM-dd").alias("feedback_date"))
 
 
@@ -652,10 +659,10 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _seeded_store(spark, data_dir)
     store.append("ingestion_log", read_input(spark, data_dir, "load_runs"))
     at = datetime.now()
-    lines = read_text_input(spark, data_dir, "csv_lines")
+    lines = read_input(spark, data_dir, "csv_lines")
     loads.load_sales_files(store, lines, at)
     loads.load_campaign_files(store, lines, at)
-    loads.load_feedback_files(store, read_text_input(spark, data_dir, "feedback_files"), at)
+    loads.load_feedback_files(store, read_input(spark, data_dir, "feedback_files"), at)
     history = merge.max_id(read_input(spark, data_dir, "load_runs"))
     return store.table("ingestion_log").filter(F.col("id") > history) \
         .select("id", "file_name", "table_name", "rows_inserted", "rows_updated", "rows_skipped", "status")
@@ -670,7 +677,7 @@ def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day archive read back: each file's day folder, base name and records."""
-    posts = read_text_input(spark, data_dir, "feedback_posts")
+    posts = read_input(spark, data_dir, "feedback_posts")
     _, records = feedback_jobs.pushed_records(posts)
     path = fresh_location(spark, "feedback-archive")
     archive.archive_feedback(records, path)

@@ -1,8 +1,9 @@
 """Per-token lookups against small term tables (lexicon, language word lists).
 
-A term table is collected into a literal map only after its row count has
+A term table is collected into literal maps only after its row count has
 been checked against ``max_literal_terms``; the lookup then runs inside the
-projection (no shuffle, no explode).  A larger table takes the general path:
+projection (no shuffle, no explode).  Terms are dealt to the maps by hash, so a
+lookup costs the same in a long table as in a short one.  A larger table takes the general path:
 tokens are exploded with their positions, joined to the table (Spark picks
 broadcast or shuffle from runtime sizes) and gathered back in position order.
 """
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 MAX_LITERAL_TERMS = 20_000
 
+# Terms in one of a literal table's maps; a lookup scans a single map.
+BUCKET_TERMS = 8
+
 
 def _literal(value) -> Column:
     if isinstance(value, (list, tuple)):
@@ -33,24 +37,26 @@ class TermLookup:
         self.literal: Column | None = None
         # One bounded read: at most max_literal_terms + 1 rows reach the driver,
         # and only a table within the bound becomes a literal map.
-        rows = self.table.limit(max_literal_terms + 1).collect() if max_literal_terms > 0 else \
-            self.table.limit(1).collect()
+        rows = self.table.withColumn("hash", F.hash("key")).limit(max(max_literal_terms, 0) + 1).collect()
         self.is_empty = not rows
         self.rows = rows if 0 < len(rows) <= max_literal_terms else None
         if self.rows:
-            pairs = []
+            self.buckets = -(-len(self.rows) // BUCKET_TERMS)
+            terms = [[] for _ in range(self.buckets)]
             for row in self.rows:
                 value = row["value"]
                 if hasattr(value, "asDict"):
                     value = value.asDict(recursive=True)
-                pairs += [F.lit(row["key"]), _literal(value)]
-            self.literal = F.create_map(*pairs)
+                terms[row["hash"] % self.buckets] += [F.lit(row["key"]), _literal(value)]
+            map_type = f"map<string,{self.table.schema['value'].dataType.simpleString()}>"
+            self.literal = F.array(*[F.create_map(*pairs).cast(map_type) for pairs in terms])
 
     def lookup(self, df: DataFrame, keys: str, out: str) -> DataFrame:
         """Add ``out``: the value for each element of array column ``keys`` (null
         when absent), aligned by position.  Equal arrays are looked up once."""
         if self.literal is not None:
-            return df.withColumn(out, F.transform(keys, lambda k: F.try_element_at(self.literal, k)))
+            return df.withColumn(out, F.transform(keys, lambda k: F.try_element_at(
+                F.element_at(self.literal, F.pmod(F.hash(k), F.lit(self.buckets)) + 1), k)))
         value_type = self.table.schema["value"].dataType.simpleString()
         if self.is_empty:
             return df.withColumn(out, F.transform(keys, lambda k: F.lit(None).cast(value_type)))

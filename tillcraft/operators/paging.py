@@ -52,7 +52,7 @@ def number_all(df: DataFrame, order: list[Column], name: str = "position") -> Da
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     within = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (ordered.join(F.broadcast(starts.select("_part", "_start")), "_part")
-            .withColumn(name, (F.col("_start") + within + 1).cast("int"))
+            .withColumn(name, F.col("_start") + within + 1)
             .select(name, *df.columns))
 
 

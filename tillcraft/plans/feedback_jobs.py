@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, functions as F
 
 from tillcraft.operators import merge
+from tillcraft.operators.paging import number_all
 from tillcraft.plans.loads import FEEDBACK_KEY, append_log, load_feedback_files
 from tillcraft.plans.refresh import run_step, step_log, write_silver_feedback
 from tillcraft.plans.scoring import CommentScorer
@@ -25,6 +26,12 @@ def pushed_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked, records
 
 
+def numbered_by_arrival(records: DataFrame, start_after: int) -> DataFrame:
+    """Pushed records with a new ``id`` above ``start_after``, increasing in order of arrival."""
+    numbered = number_all(records, [F.col(c) for c in ARRIVAL], "_place")
+    return numbered.withColumn("id", F.lit(start_after) + F.col("_place")).drop("_place")
+
+
 def receive_feedback_posts(bronze_feedback: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per-payload receipt report, records newly stored) for pushed payloads.
 

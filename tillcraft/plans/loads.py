@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillcraft.config import kept
 from tillcraft.operators import merge
@@ -23,7 +23,7 @@ FEEDBACK_KEY = ["username", "campaign_id", "feedback_date"]
 MAP_KEY = ["campaign_id", "product"]
 
 
-def _log_rows(counts: DataFrame, table: str, seconds: float, at: datetime) -> DataFrame:
+def _log_rows(counts: DataFrame, table: str | Column, seconds: float, at: datetime) -> DataFrame:
     """Log rows from per-file (file_name, accepted, inserted, updated, skipped, reason)."""
     ok = F.col("accepted")
     return counts.select(
@@ -85,8 +85,7 @@ def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
               .select("file_name", "accepted", F.coalesce("inserted", F.lit(0)).alias("inserted"),
                       (F.coalesce("records", F.lit(0)) - F.coalesce("inserted", F.lit(0))).alias("updated"),
                       F.lit(0).alias("skipped"),
-                      F.when(~F.col("accepted"), F.lit("not an array of complete feedback records"))
-                      .alias("reason")))
+                      F.when(~F.col("accepted"), F.lit(feedback_json.REJECTION)).alias("reason")))
     return bronze, counts
 
 
@@ -103,6 +102,14 @@ def append_log(store: LayerStore, log: DataFrame) -> None:
     store.append("ingestion_log", with_ids)
 
 
+def log_rejections(store: LayerStore, verdicts: DataFrame, started: datetime) -> None:
+    """Log every rejected file of ``verdicts`` (file_name, kind, accepted, reason) as FAILED."""
+    nothing = [F.lit(0).alias(c) for c in ("inserted", "updated", "skipped")]
+    seconds = (datetime.now() - started).total_seconds()
+    log = _log_rows(verdicts.filter(~F.col("accepted")).select("*", *nothing), F.col("kind"), seconds, started)
+    append_log(store, log)
+
+
 def _finish(store: LayerStore, counts: DataFrame, table: str, started: float, at: datetime) -> DataFrame:
     """Materialise the per-file log (one small row per file) before bronze changes,
     because the counts are computed against the bronze table being written."""

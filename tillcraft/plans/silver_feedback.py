@@ -33,12 +33,6 @@ def score_silver_feedback(unscored: DataFrame, scorer: CommentScorer) -> DataFra
     return scored.select(*SILVER_FEEDBACK_COLUMNS)
 
 
-def build_silver_feedback(bronze_feedback: DataFrame, campaign_map: DataFrame,
-                          scorer: CommentScorer) -> DataFrame:
-    """Scored clean feedback from bronze feedback and the campaign map."""
-    return score_silver_feedback(unscored_silver_feedback(bronze_feedback, campaign_map), scorer)
-
-
 # DuckDB statement of the unscored clean feedback over the bronze views.
 UNSCORED_SILVER_FEEDBACK_SQL = """
 WITH first_product AS (

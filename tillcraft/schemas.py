@@ -89,8 +89,3 @@ TABLE_KEYS = {
     "gold_sales_by_product": ["product"],
     "gold_feedback_by_campaign": ["campaign_id", "product"],
 }
-
-
-def value_columns(name: str) -> list[str]:
-    """Columns of a layer table other than its generated ``id``."""
-    return [f.name for f in LAYER_TABLES[name].fields if f.name != "id"]

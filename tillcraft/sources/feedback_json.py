@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+REJECTION = "not an array of complete feedback records"
 FEEDBACK_KEYS = ["username", "feedback_date", "campaign_id", "comment"]
 RECORDS_SCHEMA = "array<map<string,string>>"
 # Strict JSON: no single-quoted strings.

@@ -9,11 +9,11 @@ also makes a replayed batch harmless.  Progress lives in the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillcraft.config import read_if_written, spread
+from tillcraft.config import read_if_written
 from tillcraft.operators import merge
-from tillcraft.plans.feedback_jobs import ARRIVAL, pushed_records
+from tillcraft.plans.feedback_jobs import ARRIVAL, numbered_by_arrival, pushed_records
 from tillcraft.plans.loads import FEEDBACK_KEY
 
 STORED_COLUMNS = ["id", "post_id", "position", "received_at", "username", "feedback_date", "campaign_id",
@@ -39,14 +39,12 @@ class FeedbackIngest:
         return read_if_written(self.spark, self.stored_path, STORED_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         _, records = pushed_records(batch)
         stored = self.stored()
         taken = self.bronze.select(*FEEDBACK_KEY).unionByName(stored.select(*FEEDBACK_KEY))
         new = merge.insert_new(taken, records, FEEDBACK_KEY, ARRIVAL)
         start = max(self.base_id, merge.max_id(stored))
-        keyed = new.withColumn("_arrival", F.struct("received_at", "post_id"))
-        with_ids = merge.assign_ids(keyed, "_arrival", "position", start)
+        with_ids = numbered_by_arrival(new, start)
         with_ids.select(*STORED_COLUMNS).write.mode("append").parquet(self.stored_path)
 
     def run_available(self, source: DataFrame) -> None:

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import kept, read_if_written, spread
+from tillcraft.config import kept, read_if_written
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files
 from tillcraft.sources.routing import file_kind
@@ -51,7 +51,7 @@ class SalesFileIngest:
         return self.bronze.unionByName(self.sales().select(*self.bronze.columns))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = spread(batch).filter(file_kind(F.col("file_name")) == "sales")
+        landed = batch.filter(file_kind(F.col("file_name")) == "sales")
         landed.write.mode("append").parquet(self.lines_path)
         # A replayed batch has stored its lines before: equal lines count once.
         lines = (self.spark.read.schema(batch.schema).parquet(self.lines_path)
