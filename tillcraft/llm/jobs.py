@@ -6,11 +6,14 @@ small result columns: ids, counts, verdicts and digests of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.config import read_input
-from tillcraft.llm import aliases, forest, mixing, passages, quality, simhash, suffixes, tokens, toxicity
+from tillcraft.llm import (aliases, centroids, forest, lexical, mixing, passages, quality, sharding, simhash, suffixes, tokens,
+                           toxicity)
 
 MODEL_CONTEXT = 2048
 
@@ -86,3 +89,29 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in the proportions of a training mix, repeated and shuffled."""
     return mixing.mix(read_input(spark, data_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, with its size and checksum, and its shard after one more is added."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = (read_input(spark, data_dir, "documents")
+                 .select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")))
+    return (sharding.assign(documents, shards=24)
+            .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    return lexical.rank(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"), k=50)
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector, with the sums of squared distances and a digest of the centroid."""
+    members, middles = centroids.cluster(read_input(spark, data_dir, "embeddings"))
+    digests = spark.createDataFrame([(number, hashlib.sha256(",".join(map(str, middle)).encode()).hexdigest())
+                                     for number, middle in enumerate(middles.tolist())], "cluster int, centroid_sha256 string")
+    # One row for each cluster.
+    sums = (members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+            .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))).join(digests, "cluster"))
+    return (members.join(F.broadcast(sums), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
