@@ -57,15 +57,25 @@ def texts_of(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+# Spark's setting to delete a job's shuffle files as soon as it has finished.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, purpose: str, release: bool = False) -> DataFrame:
     """``df`` written to a new table in the shared scratch folder and read back.
 
     Several later steps can then use it without computing it again, and losing an
-    executor costs none of it.
+    executor costs none of it.  With ``release``, the shuffle files that writing took
+    are deleted at once; ``df`` itself should not be used again then.
     """
-    location = fresh_location(df.sparkSession, purpose)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    spark, location = df.sparkSession, fresh_location(df.sparkSession, purpose)
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true" if release else before)
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def document_order(doc_id: str = "doc_id"):

@@ -22,10 +22,10 @@ from tillcraft.llm.batches import apart, texts_of, with_columns, written
 # A window's anchor is one of its runs of this share of its bytes.
 GRAM_SHARE = 0.4
 
-# The sketch that leaves out anchors that occur once: two rows of 2**28 cells, 64 MB
+# The sketch that leaves out anchors that occur once: two rows of 2**27 cells, 32 MB
 # once merged.  When the corpus has far more anchors than cells, more suffixes are
 # sorted; results stay exact.
-SKETCH_ROWS, SKETCH_BITS = 2, 28
+SKETCH_ROWS, SKETCH_BITS = 2, 27
 
 # Documents whose suffixes the splitters between buckets are chosen from, and the
 # leading bytes of a suffix that a splitter compares.
@@ -236,7 +236,8 @@ def _cut(df: DataFrame, text: str, doc_id: str, window: int) -> DataFrame:
                             f"S{LEADING + 8}"))
     splitters = keys[np.arange(1, buckets) * len(keys) // buckets] if len(keys) else keys
     decided = written(rows.mapInArrow(suffixes(splitters), keyed).repartitionById(buckets, F.col("bucket"))
-                      .mapInArrow(sort, f"{columns}, anchor bigint, window bigint"), "suffixes")
+                      .mapInArrow(sort, f"{columns}, anchor bigint, window bigint"), "suffixes", release=True)
+    flags.destroy()
     across = decided.where("window is not null").drop("size")
     spans = decided.where("window is null").select(DECIDED[:4]).unionAll(
         windows.repeated_windows(across, lambda: F.col("place")))
