@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def brute_ranking(documents, items, k):
     return result
 
 
-@pytest.mark.parametrize("cells, block", [(1 << 16, 1 << 20), (16, 400)])
+@pytest.mark.parametrize("cells, block", [(1 << 18, 1 << 20), (16, 400)])
 def test_ranked_search(spark, monkeypatch, cells, block):
     """Also with so few cells that most terms share one, and in several blocks."""
     monkeypatch.setattr(lexical, "BLOCK_BYTES", block)
@@ -85,8 +86,7 @@ def test_ranked_search(spark, monkeypatch, cells, block):
 def test_bounds_are_never_too_low():
     """A sketch in which two terms share a cell still covers both."""
     question = lexical.Question(np.searchsorted(np.array([5, 5]), np.arange(lexical.CELLS + 1)), np.array([0, 1]), np.array([3.0, 2.0]), 2)
-    import pyarrow as pa
-    batch = pa.RecordBatch.from_arrays([pa.array([4]), pa.array([np.array([5], np.uint16).tobytes()]), pa.array([np.array([9], np.uint8).tobytes()])],
+    batch = pa.RecordBatch.from_arrays([pa.array([4]), pa.array([np.array([5], np.uint32).tobytes()]), pa.array([np.array([9], np.uint8).tobytes()])],
                                        names=["length", "cells", "peaks"])
     (_, bounds), = lexical._bounds(batch, question, 10, 40)
     assert bounds.tolist() == [[3 * lexical.impact(9, 100), 2 * lexical.impact(9, 100)]]

@@ -27,8 +27,10 @@ from tillcraft.llm.windows import spread
 # Bytes of item texts that are searched for at once; more are taken in blocks.
 BLOCK_BYTES = 1 << 20
 
-# Cells of a sketch, up to 2**16; with fewer, more terms share one and bounds are looser.
-CELLS = 1 << 16
+# Cells of a sketch; with fewer, more terms share one and bounds are looser.
+CELLS = 1 << 18
+# Documents that are scored first, for each one asked for; some of them may turn out to score little.
+HEAD = 1.5
 # An impact grows with the number of occurrences; a sketch keeps that number, up to this one.
 MOST = 255
 # No impact is larger.
@@ -98,7 +100,7 @@ def _sketch(asked: dict[bytes, int], width: int):
                 order = np.lexsort((-times, cell))
                 cell, times = cell[order], times[order]
                 largest = np.diff(cell, prepend=-1) > 0
-                cells.append(cell[largest].astype(np.uint16).tobytes())
+                cells.append(cell[largest].astype(np.uint32).tobytes())
                 peaks.append(times[largest].astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(lengths, pa.int64()), pa.array(cells, pa.binary()), pa.array(peaks, pa.binary()),
@@ -111,9 +113,9 @@ def _sketch(asked: dict[bytes, int], width: int):
 
 def _bounds(batch: pa.RecordBatch, question: Question, documents: int, total: int) -> Iterator[tuple[int, np.ndarray]]:
     """(first document, upper bounds: documents x items) for a few documents at a time."""
-    cells = [np.frombuffer(c.as_buffer(), np.uint16) for c in batch.column("cells")]
+    cells = [np.frombuffer(c.as_buffer(), np.uint32) for c in batch.column("cells")]
     owner = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
-    cell = np.concatenate([*cells, np.empty(0, np.uint16)]).astype(np.int64)
+    cell = np.concatenate([*cells, np.empty(0, np.uint32)]).astype(np.int64)
     times = np.frombuffer(b"".join(p.as_py() for p in batch.column("peaks")), np.uint8).astype(np.int64)
     asking = question.begin[cell + 1] - question.begin[cell]
     owner, cell, times, asking = (x[asking > 0] for x in (owner, cell, times, asking))
@@ -236,9 +238,10 @@ def _search(docs: DataFrame, items: list[list[bytes]], k: int, cells: int) -> Da
         texts = docs.join(candidates, F.col("doc").eqNullSafe(F.col("found"))).select("doc", "text", "items")
         return texts.mapInArrow(_score(asked, weights, wanted, documents, total), "item int, doc bigint, score bigint")
 
+    head = math.ceil(k * HEAD)
     highest = Window.partitionBy("item").orderBy(F.desc("bound"), document_order("doc"))
-    heads = (sketches.mapInArrow(_best_bounds(question, documents, total, k), FOUND)
-             .withColumn("nth", F.row_number().over(highest)).where(F.col("nth") <= k))
+    heads = (sketches.mapInArrow(_best_bounds(question, documents, total, head), FOUND)
+             .withColumn("nth", F.row_number().over(highest)).where(F.col("nth") <= head))
     threshold, last = np.ones(len(items), np.int64), np.full(len(items), (1 << 63) - 1)
     for row in _ranked(exactly(heads), k).where(F.col("rank") == k).select("item", "score", document_order("doc").alias("place")).collect():
         threshold[row["item"]], last[row["item"]] = row["score"], row["place"]
