@@ -118,9 +118,7 @@ def test_second_refresh_leaves_sales_silver_and_gold_unchanged(spark, sf0001):
 def test_replayed_stream_batch_adds_nothing(spark, sf0001):
     from tillcraft.config import fresh_location, read_input
     from tillcraft.streaming.feedback_ingest import FeedbackIngest
-    location = fresh_location(spark, "replay-test")
-    ingest = FeedbackIngest(spark, read_input(spark, sf0001, "feedback_entries"), f"{location}/stored",
-                            f"{location}/checkpoint")
+    ingest = FeedbackIngest(jobs._seeded_store(spark, sf0001), fresh_location(spark, "replay-test"))
     posts = read_input(spark, sf0001, "feedback_posts")
     ingest.process(posts, 0)
     once = ingest.stored().count()
@@ -143,9 +141,8 @@ def test_stream_over_two_landed_files_matches_batch_receipt(spark, sf0001):
     times = sorted(r[0] for r in posts.select("received_at").collect())
     middle = times[len(times) // 2]
     landing = fresh_location(spark, "landing")
-    location = fresh_location(spark, "two-batches")
     bronze = read_input(spark, sf0001, "feedback_entries")
-    ingest = FeedbackIngest(spark, bronze, f"{location}/stored", f"{location}/checkpoint")
+    ingest = FeedbackIngest(jobs._seeded_store(spark, sf0001), fresh_location(spark, "two-batches"))
     # The earlier half lands first and is ingested; the later half lands afterwards.
     for half in (F.col("received_at") <= middle, F.col("received_at") > middle):
         posts.filter(half).coalesce(1).write.mode("append").parquet(landing)

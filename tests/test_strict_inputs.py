@@ -31,10 +31,14 @@ def test_files_that_are_not_one_array(spark):
 def test_payloads_need_texts_and_one_value(spark):
     one = json.dumps(RECORD)
     bodies = {1: one, 2: json.dumps([RECORD, RECORD]), 3: f"{one},{one}", 4: json.dumps(RECORD | {"username": 5}),
-              5: json.dumps([RECORD, RECORD | {"comment": None}]), 6: json.dumps(RECORD | {"channel": 3})}
+              5: json.dumps([RECORD, RECORD | {"comment": None}]), 6: json.dumps(RECORD | {"channel": 3}),
+              7: json.dumps(RECORD | {"username": 5, "old_username": "ana"}),
+              8: json.dumps(RECORD | {"username": 5, "sender": {"username": "ana"}}),
+              9: json.dumps(RECORD)[:-1] + ', "channel": 1, "channel": 2}', 10: json.dumps([RECORD, RECORD | {"feedback_date": 20250102}]),
+              11: json.dumps(RECORD | {"comment": ["fine"]}), 12: "[1]", 13: "[]", 14: json.dumps(RECORD | {"comment": "null"})}
     posts = spark.createDataFrame(list(bodies.items()), "post_id bigint, body string")
     accepted = {r["post_id"] for r in feedback_json.validate_payloads(posts).where("accepted").collect()}
-    assert accepted == {1, 2, 6}
+    assert accepted == {1, 2, 6, 9, 13, 14}
 
 
 def test_mean_price_is_rounded_once(spark):

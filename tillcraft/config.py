@@ -105,3 +105,14 @@ def kept(df: DataFrame):
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """A Spark setting that holds while one statement runs."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before) if before is not None else spark.conf.unset(key)

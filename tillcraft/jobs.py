@@ -9,6 +9,7 @@ a fresh store below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,11 +19,11 @@ from tillcraft.functions import money
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
-from tillcraft.plans import feedback_jobs, gold, language_profiles, loads, refresh, reports
+from tillcraft.plans import feedback_jobs, gold, language_profiles, loads, refresh, reports, upkeep
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
-from tillcraft.sources import archive, csv_files, feedback_json, routing
+from tillcraft.sources import archive, csv_files, defects, feedback_json, routing
 from tillcraft.sources.store import LayerStore
 from tillcraft.streaming.feedback_ingest import FeedbackIngest, landed_stream
 from tillcraft.streaming.sales_files import SalesFileIngest
@@ -533,22 +534,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and UNIQUE violations in the candidate silver and gold rows."""
     silver = _silver_sales(spark, data_dir)
     feedback = _unscored_feedback(spark, data_dir)
-    parts = [
-        merge.constraint_violations(silver, "silver_sales",
-                                    ["username", "sale_date", "country", "product", "quantity", "unit_price"],
-                                    ["source_id"]),
-        merge.constraint_violations(feedback, "silver_feedback", ["username"], ["source_id"]),
-        merge.constraint_violations(gold.sales_by_month(silver), "gold_sales_by_month",
-                                    ["year", "month", "country", "product"], ["year", "month", "country", "product"]),
-        merge.constraint_violations(gold.sales_by_product(silver), "gold_sales_by_product",
-                                    ["product"], ["product"]),
-        merge.constraint_violations(gold.feedback_by_campaign(feedback), "gold_feedback_by_campaign",
-                                    ["campaign_id"], ["campaign_id", "product"], null_safe_unique=True),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    candidates = {"silver_sales": silver, "silver_feedback": feedback, "gold_sales_by_month": gold.sales_by_month(silver),
+                  "gold_sales_by_product": gold.sales_by_product(silver),
+                  "gold_feedback_by_campaign": gold.feedback_by_campaign(feedback)}
+    return reduce(DataFrame.unionByName, [merge.table_violations(rows, table) for table, rows in candidates.items()])
 
 
 def backfill_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,30 +557,108 @@ def backfill_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _push_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_input(spark, data_dir, "feedback_posts").schema
+    return landed_stream(spark, data_dir, "feedback_posts.parquet", schema)
+
+
 def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pushed payloads into bronze feedback, run twice from the same
     checkpoint to show a restart adds nothing; the records stored."""
-    location = fresh_location(spark, "feedback-stream")
-    posts = read_input(spark, data_dir, "feedback_posts")
-    ingest = FeedbackIngest(spark, read_input(spark, data_dir, "feedback_entries"),
-                            f"{location}/stored", f"{location}/checkpoint")
+    store = _seeded_store(spark, data_dir)
+    ingest = FeedbackIngest(store, f"{store.location}/checkpoint")
     for _ in range(2):
-        ingest.run_available(landed_stream(spark, data_dir, "feedback_posts.parquet", posts.schema))
+        ingest.run_available(_push_stream(spark, data_dir))
     return ingest.stored().select("post_id", "position", "username", "feedback_date", "campaign_id", "comment")
 
 
+def stream_feedback_replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a backlog of pushed payloads into bronze feedback, one batch per quarter, the latest first;
+    the records stored, with their batch."""
+    store = _seeded_store(spark, data_dir)
+    ingest = FeedbackIngest(store, f"{store.location}/checkpoint")
+    ingest.run_backlog(read_input(spark, data_dir, "feedback_posts"))
+    return ingest.stored().drop("id")
+
+
+def _sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_stream(spark, data_dir, "csv_lines.parquet", read_input(spark, data_dir, "csv_lines").schema)
+
+
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed sales files into bronze sales, run twice from the same
     checkpoint; one registry row per file."""
-    location = fresh_location(spark, "sales-stream")
-    lines = read_input(spark, data_dir, "csv_lines")
-    ingest = SalesFileIngest(spark, read_input(spark, data_dir, "sale_entries"), location,
-                             f"{location}/checkpoint")
+    store = _seeded_store(spark, data_dir)
+    ingest = SalesFileIngest(store, f"{store.location}/checkpoint")
     for _ in range(2):
-        ingest.run_available(landed_stream(spark, data_dir, "csv_lines.parquet", lines.schema))
+        ingest.run_available(_sales_stream(spark, data_dir))
     return ingest.registry().select("file_name", "accepted", "rows_appended")
 
 
+def _built_sales_store(spark: SparkSession, data_dir: str, load_files: bool = False) -> LayerStore:
+    """A fresh store with bronze sales, and silver and gold sales built from them."""
+    store, at = _seeded_store(spark, data_dir), datetime.now()
+    if load_files:
+        loads.load_sales_files(store, read_input(spark, data_dir, "csv_lines"), at)
+    refresh.write_silver_sales(store, at)
+    refresh.write_gold(store, "gold_sales_by_month", gold.sales_by_month(store.table("silver_sales")), at)
+    refresh.write_gold(store, "gold_sales_by_product", gold.sales_by_product(store.table("silver_sales")), at)
+    return store
+
+
+def live_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver and gold sales current while sales files land; the monthly figures that are new or restated."""
+    store = _built_sales_store(spark, data_dir)
+    before = store.table("gold_sales_by_month")
+    ingest = SalesFileIngest(store, f"{store.location}/checkpoint", live=True)
+    ingest.run_available(_sales_stream(spark, data_dir))
+    return upkeep.monthly_changes(before, store.table("gold_sales_by_month"))
+
+
+def withdraw_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the loaded sales files that hold a negative price back out; the monthly figures that vanished or changed."""
+    store, at = _built_sales_store(spark, data_dir, load_files=True), datetime.now()
+    before = store.table("gold_sales_by_month")
+    faulty = store.rows("sales").where("origin is not null and unit_price < 0").select(F.col("origin").alias("file_name"))
+    touched = upkeep.withdraw_files(store, faulty, at)
+    for table in ("gold_sales_by_month", "gold_sales_by_product"):
+        upkeep.refresh_groups(store, table, touched, at)
+    return upkeep.monthly_changes(before, store.table("gold_sales_by_month"))
+
+
+def refresh_pushed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store pushed feedback, then load map and feedback files and rebuild silver and gold feedback;
+    feedback and pushed rows per campaign and product.
+
+    While clean feedback lacks a campaign id, the gold table refuses its rows and the step is logged as FAILED.
+    """
+    store, at = _seeded_store(spark, data_dir), datetime.now()
+    FeedbackIngest(store, f"{store.location}/checkpoint").run_available(_push_stream(spark, data_dir))
+    loads.load_campaign_files(store, read_input(spark, data_dir, "csv_lines"), at)
+    loads.load_feedback_files(store, read_input(spark, data_dir, "feedback_files"), at)
+    build_layer_table(store, "silver_feedback", lambda: refresh.write_silver_feedback(store, scorer(spark, data_dir), at))
+    refresh.run_step(store, "gold", "gold_feedback_by_campaign", lambda: refresh.write_gold_feedback(store, at), at)
+    return refresh.pushed_share(store)
+
+
+def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh twice over the same landed files: rows and digest of every table after each run."""
+    store, runs = _seeded_store(spark, data_dir), []
+    for _ in range(2):
+        refresh.refresh_all(store, read_input(spark, data_dir, "csv_lines"), read_input(spark, data_dir, "feedback_files"),
+                            scorer(spark, data_dir))
+        runs.append(refresh.digests(store).collect())
+    return spark.createDataFrame(refresh.compare_runs(runs), "run int, table_name string, row_count bigint, value_checksum string, unchanged boolean")
+
+
+def list_file_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every defect that keeps a landed file out of bronze; each such file gets a FAILED row in a fresh store's run log."""
+    store, started = _seeded_store(spark, data_dir), datetime.now()
+    found = defects.file_defects(read_input(spark, data_dir, "csv_lines"), read_input(spark, data_dir, "feedback_files"))
+    loads.log_rejections(store, defects.verdicts(found), started)
+    return found
+
+
 def archive_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive accepted pushed feedback as one new JSON array file per receipt day."""
     posts = read_input(spark, data_dir, "feedback_posts")

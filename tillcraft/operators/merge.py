@@ -12,6 +12,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillcraft import schemas
+
 
 def _complete(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -63,14 +65,15 @@ def insert_new(target: DataFrame, incoming: DataFrame, keys: list[str], order: l
 
 
 def upsert_last_wins(target: DataFrame, incoming: DataFrame, keys: list[str], order: list[str],
-                     values: list[str], id_col: str = "id") -> DataFrame:
+                     values: list[str], id_col: str = "id", carry: tuple[str, ...] = ()) -> DataFrame:
     """Merge incoming records into the target by key, the last value winning.
 
     Records with a complete key collapse per key: the last record's ``values``
     win (null included), the first record's ``order`` columns identify a new
     row.  Output: every resulting row with ``origin_id`` (target id or null),
-    the first record's order columns (null for target rows), keys, values and
-    ``action`` ('kept', 'updated' or 'inserted').
+    the first record's order columns (null for target rows), keys, values,
+    ``action`` ('kept', 'updated' or 'inserted') and the target's columns ``carry``,
+    which no merge changes (null for inserted rows).
     """
     complete = _complete(keys)
     collapsed = (incoming.filter(complete).groupBy(*keys)
@@ -79,7 +82,7 @@ def upsert_last_wins(target: DataFrame, incoming: DataFrame, keys: list[str], or
                  .select(*keys, *[F.col(f"_last.{v}").alias(f"_new_{v}") for v in values],
                          *[F.col(f"_first.{o}").alias(f"_first_{o}") for o in order],
                          F.lit(True).alias("_incoming")))
-    tgt = target.select(F.col(id_col).alias("origin_id"), *keys, *values, F.lit(True).alias("_target"))
+    tgt = target.select(F.col(id_col).alias("origin_id"), *keys, *values, *carry, F.lit(True).alias("_target"))
     merged = tgt.join(collapsed, keys, "full")
     in_target, in_batch = F.col("_target").isNotNull(), F.col("_incoming").isNotNull()
     action = F.when(in_target & in_batch, "updated").when(in_target, "kept").otherwise("inserted")
@@ -88,11 +91,11 @@ def upsert_last_wins(target: DataFrame, incoming: DataFrame, keys: list[str], or
         *[F.when(~in_target, F.col(f"_first_{o}")).alias(f"first_{o}") for o in order],
         *keys,
         *[F.when(in_batch, F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
-        action.alias("action"))
+        action.alias("action"), *carry)
     loose = incoming.filter(~complete).select(
         F.lit(None).cast("bigint").alias("origin_id"),
         *[F.col(o).alias(f"first_{o}") for o in order], *keys, *values,
-        F.lit("inserted").alias("action"))
+        F.lit("inserted").alias("action"), *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in carry])
     return out.unionByName(loose)
 
 
@@ -157,3 +160,9 @@ def constraint_violations(df: DataFrame, table: str, not_null: list[str], unique
                  .select(F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), "violations"))
         rows = rows.unionByName(dupes)
     return rows
+
+
+def table_violations(df: DataFrame, table: str) -> DataFrame:
+    """Violations of a silver or gold table's NOT NULL and UNIQUE rules among its candidate rows."""
+    return constraint_violations(df, table, schemas.NOT_NULL[table], schemas.TABLE_KEYS[table],
+                                 null_safe_unique=table in schemas.NULLS_EQUAL)

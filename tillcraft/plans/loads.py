@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillcraft.config import kept
+from tillcraft.config import fresh_location, kept
 from tillcraft.operators import merge
 from tillcraft.sources import csv_files, feedback_json
 from tillcraft.sources.store import LayerStore
@@ -38,12 +38,12 @@ def _log_rows(counts: DataFrame, table: str | Column, seconds: float, at: dateti
 
 def sales_load(bronze_sales: DataFrame, csv_lines: DataFrame,
                parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows to append with new ids, per-file counts) for routed sales files.
+    """(rows to append with new ids and their file as ``origin``, per-file counts) for routed sales files.
     ``parsed`` may carry the already parsed lines (``csv_files.sales_rows``)."""
     parsed = parsed if parsed is not None else csv_files.sales_rows(csv_lines)
     rows, outcomes = csv_files.read_files(parsed, csv_lines, "sales")
     appended = merge.assign_ids(rows, "file_name", "line_no", merge.max_id(bronze_sales),
-                                spans=outcomes.filter("accepted"))
+                                spans=outcomes.filter("accepted")).withColumn("origin", F.col("file_name"))
     counts = outcomes.select("file_name", "accepted", F.col("data_rows").alias("inserted"),
                              F.lit(0).alias("updated"), F.lit(0).alias("skipped"), "reason")
     return appended, counts
@@ -64,19 +64,24 @@ def campaign_load(bronze_map: DataFrame, csv_lines: DataFrame,
     return with_ids, counts
 
 
-def feedback_load(bronze_feedback: DataFrame, files: DataFrame,
-                  checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(the whole merged bronze feedback with ids, per-file counts) for feedback files.
+def feedback_load(bronze_feedback: DataFrame, files: DataFrame, checked: DataFrame | None = None,
+                  last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(the merged bronze feedback with ids, per-file counts) for feedback files.
 
-    The last record per complete key wins; a row keeps its first id, and a new
-    row's id follows its first record's (file_name, position).  ``checked`` may
-    carry the already parsed files (``feedback_json.validate_feedback_files``).
+    The last record per complete key wins; a row keeps its first id and, if it has one,
+    its ``origin``.  A new row's id follows its first record's (file_name, position) and
+    lies above ``last_id``, by default the largest in ``bronze_feedback``.  ``checked``
+    may carry the already parsed files (``feedback_json.validate_feedback_files``).
     """
     checked = checked if checked is not None else feedback_json.validate_feedback_files(files)
     records = feedback_json.records_of(checked.filter("accepted"), ["file_name"])
+    carry = ("origin",) if "origin" in bronze_feedback.columns else ()
     merged = merge.upsert_last_wins(bronze_feedback, records, FEEDBACK_KEY, ["file_name", "position"],
-                                    ["comment"])
-    bronze = with_row_ids(merged, merge.max_id(bronze_feedback)).select("id", *FEEDBACK_KEY, "comment", "action", "first_file_name")
+                                    ["comment"], carry=carry)
+    last_id = merge.max_id(bronze_feedback) if last_id is None else last_id
+    bronze = with_row_ids(merged, last_id).select(
+        "id", *FEEDBACK_KEY, "comment", "action", "first_file_name",
+        *[F.when(F.col("action") == "inserted", F.col("first_file_name")).otherwise(F.col(c)).alias(c) for c in carry])
     inserted = (bronze.filter(F.col("action") == "inserted")
                 .groupBy(F.col("first_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("inserted")))
     sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
@@ -95,11 +100,21 @@ def with_row_ids(merged: DataFrame, start_after: int) -> DataFrame:
     return merged.filter(F.col("origin_id").isNotNull()).withColumn("id", F.col("origin_id")).unionByName(new)
 
 
-def append_log(store: LayerStore, log: DataFrame) -> None:
-    """Append log rows with new ids, increasing in (file_name, table_name) order."""
+def append_log(store: LayerStore, log: DataFrame, part: str | None = None) -> None:
+    """Append log rows with new ids, increasing in (file_name, table_name) order.
+
+    With ``part``, a repeated call takes the place of the first one.
+    """
     keyed = log.withColumn("_entry", F.struct("file_name", "table_name")).withColumn("_one", F.lit(1))
-    with_ids = merge.assign_ids(keyed, "_entry", "_one", merge.max_id(store.table("ingestion_log")))
-    store.append("ingestion_log", with_ids)
+    earlier = store.rows("ingestion_log")
+    start = merge.max_id(earlier.where(F.col("part") != part) if part else earlier)
+    store.append("ingestion_log", merge.assign_ids(keyed, "_entry", "_one", start), part)
+
+
+def file_log(outcomes: DataFrame, table: str, seconds: float, at: datetime) -> DataFrame:
+    """Log rows of files whose accepted rows were all inserted: (file_name, accepted, data_rows, reason)."""
+    nothing = [F.lit(0).alias(c) for c in ("updated", "skipped")]
+    return _log_rows(outcomes.select("file_name", "accepted", F.col("data_rows").alias("inserted"), *nothing, "reason"), table, seconds, at)
 
 
 def log_rejections(store: LayerStore, verdicts: DataFrame, started: datetime) -> None:
@@ -111,11 +126,11 @@ def log_rejections(store: LayerStore, verdicts: DataFrame, started: datetime) ->
 
 
 def _finish(store: LayerStore, counts: DataFrame, table: str, started: float, at: datetime) -> DataFrame:
-    """Materialise the per-file log (one small row per file) before bronze changes,
-    because the counts are computed against the bronze table being written."""
-    log = _log_rows(counts, table, time.time() - started, at).cache()
-    log.count()
-    return log
+    """The per-file log, written before bronze changes: its counts are computed against
+    the bronze table that is about to be written."""
+    log, path = _log_rows(counts, table, time.time() - started, at), fresh_location(store.spark, "load-log")
+    log.write.parquet(path)
+    return store.spark.read.schema(log.schema).parquet(path)
 
 
 def load_sales_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -> DataFrame:
@@ -136,19 +151,39 @@ def load_campaign_files(store: LayerStore, csv_lines: DataFrame, at: datetime) -
         inserted, counts = campaign_load(store.table("campaign_product"), csv_lines, parsed)
         with kept(inserted) as inserted:
             log = _finish(store, counts, "campaign_product", started, at)
-            store.replace("campaign_product", store.table("campaign_product").unionByName(
-                store.conform("campaign_product", inserted)))
+            store.append("campaign_product", inserted)
     append_log(store, log)
     return log
 
 
+def upsert_feedback_files(store: LayerStore, files: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bronze feedback rows to write, per-file counts): only the parts of the table that the files touch."""
+    bronze = store.rows("feedback")
+    last_id = merge.max_id(bronze)
+    if not store.is_adopted("feedback"):
+        # At most as many names as the table has parts.
+        touched = [r[0] for r in feedback_json.records_of(checked.filter("accepted"), ["file_name"])
+                   .select(store.bucket()).distinct().collect()]
+        bronze = bronze.where(F.col("part").isin(touched)) if touched else bronze.limit(0)
+    return feedback_load(bronze, files, checked, last_id)
+
+
+def write_feedback(store: LayerStore, merged: DataFrame) -> int:
+    """Write merged feedback: the touched parts, or the whole table while it lies outside the store."""
+    return store.replace("feedback", merged) if store.is_adopted("feedback") else store.replace_parts("feedback", merged)
+
+
 def load_feedback_files(store: LayerStore, files: DataFrame, at: datetime) -> DataFrame:
-    """Upsert accepted feedback files, last comment winning; return and log one row per file."""
+    """Upsert accepted feedback files, last comment winning; return and log one row per file.
+
+    Bronze feedback is dealt to parts by its key, and only the parts that the files have
+    records for are read and written.
+    """
     started = time.time()
     with kept(feedback_json.validate_feedback_files(files)) as checked:
-        bronze, counts = feedback_load(store.table("feedback"), files, checked)
-        with kept(bronze) as bronze:
+        merged, counts = upsert_feedback_files(store, files, checked)
+        with kept(merged) as merged:
             log = _finish(store, counts, "feedback", started, at)
-            store.replace("feedback", bronze)
+            write_feedback(store, merged)
     append_log(store, log)
     return log

@@ -10,17 +10,19 @@ from __future__ import annotations
 import time
 import traceback
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft.config import kept
+from tillcraft.functions.money import mean_score
 from tillcraft.operators import merge
 from tillcraft.plans import gold
 from tillcraft.plans.loads import LOG_COLUMNS, append_log, load_campaign_files, load_feedback_files, load_sales_files
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import unscored_silver_feedback
 from tillcraft.plans.silver_sales import build_silver_sales
-from tillcraft.schemas import TABLE_KEYS
+from tillcraft.schemas import LAYER_TABLES, TABLE_KEYS
 from tillcraft.sources.routing import file_kind
 from tillcraft.sources.store import LayerStore
 
@@ -36,8 +38,11 @@ def step_log(spark: SparkSession, layer: str, table: str, rows: int, status: str
         "ingested_at timestamp_ntz").withColumn("duration_seconds", F.col("duration_seconds").cast("decimal(12,2)"))
 
 
-def run_step(store: LayerStore, layer: str, table: str, build, at: datetime) -> DataFrame:
-    """Run one build step, log it, and keep going when it fails."""
+def run_step(store: LayerStore, layer: str, table: str, build, at: datetime, part: str | None = None) -> DataFrame:
+    """Run one build step, log it, and keep going when it fails.
+
+    With ``part``, the log row of a repeated step takes the place of the first one.
+    """
     started = time.time()
     try:
         rows, status, error = build(), "SUCCESS", None
@@ -45,7 +50,7 @@ def run_step(store: LayerStore, layer: str, table: str, build, at: datetime) ->
         rows, status, error = 0, "FAILED", traceback.format_exc(limit=3)
     log = step_log(store.spark, layer, table, rows if status == "SUCCESS" else 0, status, error,
                     time.time() - started, at)
-    append_log(store, log)
+    append_log(store, log, part)
     return log
 
 
@@ -82,11 +87,8 @@ def write_gold(store: LayerStore, table: str, fresh: DataFrame, at: datetime) ->
 
 
 def write_gold_feedback(store: LayerStore, at: datetime) -> int:
-    silver = store.table("silver_feedback")
-    missing = silver.filter(F.col("campaign_id").isNull()).count()
-    if missing:
-        raise ValueError(f"{missing} clean feedback rows have no campaign_id; NOT NULL would refuse the write")
-    return write_gold(store, "gold_feedback_by_campaign", gold.feedback_by_campaign(silver), at)
+    """Write the campaign measures; the table refuses them if clean feedback lacks a campaign id."""
+    return write_gold(store, "gold_feedback_by_campaign", gold.feedback_by_campaign(store.table("silver_feedback")), at)
 
 
 def refresh_all(store: LayerStore, csv_lines: DataFrame, feedback_files: DataFrame,
@@ -111,3 +113,38 @@ def refresh_all(store: LayerStore, csv_lines: DataFrame, feedback_files: DataFra
     for log in logs[1:]:
         out = out.unionByName(log.select(*LOG_COLUMNS))
     return out
+
+
+def table_digest(df: DataFrame) -> DataFrame:
+    """(row_count, value_checksum) of a table: equal for equal rows in any order, repeats counted.
+
+    Two 64-bit hashes of every row are summed up, nulls included; ids, run times and
+    durations do not count.
+    """
+    volatile = {"id", "transformed_at", "aggregated_at", "ingested_at", "duration_seconds"}
+    values = [part for c in df.columns if c not in volatile for part in (F.col(c), F.col(c).isNull())]
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")), F.lit(0)).cast("string") for salt in (1, 2)]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.concat_ws(":", *sums).alias("value_checksum"))
+
+
+def digests(store: LayerStore) -> DataFrame:
+    """(table_name, row_count, value_checksum) of every layer table."""
+    return reduce(DataFrame.unionByName, [table_digest(store.table(t)).select(F.lit(t).alias("table_name"), "*") for t in LAYER_TABLES])
+
+
+def compare_runs(runs: list[list]) -> list[tuple]:
+    """(run, table_name, row_count, value_checksum, unchanged) for the digests after each run; null in the first."""
+    out, before = [], {}
+    for run, tables in enumerate(runs, 1):
+        now = {r["table_name"]: (r["row_count"], r["value_checksum"]) for r in tables}
+        out += [(run, table, *state, before[table] == state if before else None) for table, state in now.items()]
+        before = now
+    return out
+
+
+def pushed_share(store: LayerStore) -> DataFrame:
+    """Silver feedback per campaign and product, with the rows that pushes created."""
+    pushed = store.rows("feedback").where(F.col("origin").startswith("push/")).select(F.col("id").alias("source_id"), F.lit(True).alias("pushed"))
+    return (store.table("silver_feedback").join(pushed, "source_id", "left").groupBy("campaign_id", "product")
+            .agg(F.count(F.lit(1)).alias("feedback_count"), F.count_if("pushed").alias("pushed_count"),
+                 mean_score(F.col("sentiment_score")).alias("avg_sentiment_score")))

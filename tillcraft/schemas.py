@@ -89,3 +89,14 @@ TABLE_KEYS = {
     "gold_sales_by_product": ["product"],
     "gold_feedback_by_campaign": ["campaign_id", "product"],
 }
+
+# Rules that every write of a silver or gold table keeps: columns that are never null,
+# and a key that no two rows share.  In ``NULLS_EQUAL`` tables null key parts are equal.
+NOT_NULL = {
+    "silver_sales": ["username", "sale_date", "country", "product", "quantity", "unit_price"],
+    "silver_feedback": ["username"],
+    "gold_sales_by_month": ["year", "month", "country", "product"],
+    "gold_sales_by_product": ["product"],
+    "gold_feedback_by_campaign": ["campaign_id"],
+}
+NULLS_EQUAL = {"gold_feedback_by_campaign"}

@@ -42,7 +42,7 @@ def _lines(csv_lines: DataFrame) -> DataFrame:
             .filter(F.col("text") != ""))
 
 
-def _bind(csv_lines: DataFrame, columns: list[str]) -> DataFrame:
+def bind(csv_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Data lines with their header, each wanted column picked by name.
 
     Adds ``_missing`` (header lacks a wanted column) and ``_too_many`` (more
@@ -71,11 +71,16 @@ def _number(c: str) -> Column:
     return F.col(c).try_cast("decimal(38,12)")
 
 
+def typed_cells() -> dict[str, Column]:
+    """The sales cells that are not text, typed; null when a cell cannot be read."""
+    return {"sale_date": F.try_to_date(F.col("sale_date"), "yyyy-MM-dd"),
+            "quantity": _number("quantity").try_cast("int"),
+            "unit_price": _number("unit_price").try_cast(schemas.MONEY_IN),
+            "total_amount": _number("total_amount").try_cast(schemas.MONEY_IN)}
+
+
 def _typed_sales(bound: DataFrame) -> DataFrame:
-    date = F.try_to_date(F.col("sale_date"), "yyyy-MM-dd")
-    quantity = _number("quantity").try_cast("int")
-    unit_price = _number("unit_price").try_cast(schemas.MONEY_IN)
-    total = _number("total_amount").try_cast(schemas.MONEY_IN)
+    date, quantity, unit_price, total = typed_cells().values()
     problems = [
         (F.col("_missing"), "missing column"),
         (F.col("_too_many"), "more fields than the header"),
@@ -136,12 +141,12 @@ def _file_outcomes(rows: DataFrame, csv_lines: DataFrame, kind: str, columns: li
 
 def sales_rows(csv_lines: DataFrame) -> DataFrame:
     """Typed sales rows of every sales file with a per-row ``_problem`` (null when fine)."""
-    return _typed_sales(_bind(files_of_kind(csv_lines, "sales"), SALES_COLUMNS))
+    return _typed_sales(bind(files_of_kind(csv_lines, "sales"), SALES_COLUMNS))
 
 
 def campaign_rows(csv_lines: DataFrame) -> DataFrame:
     """Campaign map rows of every map file with a per-row ``_problem``."""
-    bound = _bind(files_of_kind(csv_lines, "campaign_product"), CAMPAIGN_COLUMNS)
+    bound = bind(files_of_kind(csv_lines, "campaign_product"), CAMPAIGN_COLUMNS)
     problems = [(F.col("_missing"), "missing column"),
                 (F.col("_too_many"), "more fields than the header")]
     return bound.select("file_name", "line_no", "campaign_id", "product",

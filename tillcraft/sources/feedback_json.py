@@ -12,26 +12,28 @@ from pyspark.sql import Column, DataFrame, functions as F
 REJECTION = "not an array of complete feedback records"
 FEEDBACK_KEYS = ["username", "feedback_date", "campaign_id", "comment"]
 RECORDS_SCHEMA = "array<map<string,string>>"
+# Keeps the type of every value, so that a number is not taken for a text.
+TYPED_RECORDS_SCHEMA = "array<map<string,variant>>"
 # Strict JSON: no single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def _records(body: Column) -> Column:
-    """The records of a body that is exactly one JSON array; null for anything else.
+def array_of(body: Column, schema: str) -> Column:
+    """A body that is exactly one JSON array, read with ``schema``; null for anything else.
 
     The body is parsed as the only element of one more array, so a second array
     after the first is seen.
     """
-    arrays = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{RECORDS_SCHEMA}>", JSON_OPTIONS)
-    return F.when(F.size(arrays) == 1, arrays[0])
+    arrays = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.when((F.size(arrays) == 1) & _ends_cleanly(body), arrays[0])
 
 
-def _texts_only(body: Column) -> Column:
-    """All four values are JSON strings in every record, not numbers or booleans."""
-    types = F.schema_of_variant(F.try_parse_json(body))
-    return F.coalesce(F.forall(
-        F.array(*[F.lit(key) for key in FEEDBACK_KEYS]),
-        lambda key: F.contains(types, F.concat(key, F.lit(": STRING")))), F.lit(False))
+def _texts_of(records: Column) -> Column:
+    """Records of typed values as maps of the four keys, null where a value is not a JSON string."""
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return F.transform(records, lambda record: F.create_map(
+        *[part for key in FEEDBACK_KEYS for part in (F.lit(key), text(record[key]))]))
 
 
 def _ends_cleanly(body: Column) -> Column:
@@ -41,7 +43,8 @@ def _ends_cleanly(body: Column) -> Column:
     return body.rlike(r"\]\s*$")
 
 
-def _valid_date(value: Column) -> Column:
+def valid_date(value: Column) -> Column:
+    """Whether a text is a date as yyyy-MM-dd."""
     return F.try_to_date(value, "yyyy-MM-dd").isNotNull()
 
 
@@ -52,12 +55,12 @@ def _complete(record: Column, allow_nulls: bool) -> Column:
         if not allow_nulls:
             ok = ok & record[key].isNotNull()
     date = record["feedback_date"]
-    ok = ok & (date.isNull() | _valid_date(date)) if allow_nulls else ok & _valid_date(date)
+    ok = ok & (date.isNull() | valid_date(date)) if allow_nulls else ok & valid_date(date)
     return ok
 
 
 def records_of(parsed: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One typed row per record of checked bodies (``_records``), 1-based positions."""
+    """One typed row per record of checked bodies (column ``_records``), 1-based positions."""
     return (parsed.select(*id_cols, F.posexplode("_records").alias("_pos", "_r"))
             .select(*id_cols, (F.col("_pos") + 1).cast("int").alias("position"),
                     F.col("_r")["username"].alias("username"),
@@ -72,9 +75,8 @@ def validate_feedback_files(files: DataFrame) -> DataFrame:
     Accepted: a JSON array whose elements are all objects holding the four
     keys (null values allowed) with any non-null date a valid yyyy-MM-dd.
     """
-    parsed = files.withColumn("_records", _records(F.col("body")))
-    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, True), F.lit(False)))
-                    & _ends_cleanly(F.col("body")), F.lit(False))
+    parsed = files.withColumn("_records", array_of(F.col("body"), RECORDS_SCHEMA))
+    ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, True), F.lit(False))), F.lit(False))
     return parsed.withColumn("accepted", ok)
 
 
@@ -91,10 +93,9 @@ def validate_payloads(posts: DataFrame) -> DataFrame:
     body = F.col("body")
     lone = F.ltrim(body).startswith("{")
     wrapped = F.when(lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    parsed = posts.withColumn("_records", _records(wrapped))
+    parsed = posts.withColumn("_records", _texts_of(array_of(wrapped, TYPED_RECORDS_SCHEMA)))
     ok = F.coalesce(F.forall("_records", lambda r: F.coalesce(_complete(r, False), F.lit(False)))
-                    & (~lone | (F.size("_records") == 1)) & _texts_only(wrapped)
-                    & _ends_cleanly(wrapped), F.lit(False))
+                    & (~lone | (F.size("_records") == 1)), F.lit(False))
     return parsed.withColumn("accepted", ok)
 
 
