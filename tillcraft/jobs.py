@@ -19,7 +19,7 @@ from tillcraft.functions import money
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
-from tillcraft.plans import feedback_jobs, gold, language_profiles, loads, refresh, reports, upkeep
+from tillcraft.plans import feedback_jobs, gold, insights, language_profiles, loads, refresh, reports, upkeep
 from tillcraft.plans.scoring import CommentScorer
 from tillcraft.plans.silver_feedback import SILVER_FEEDBACK_COLUMNS, unscored_silver_feedback
 from tillcraft.plans.silver_sales import SILVER_SALES_COLUMNS, build_silver_sales
@@ -762,3 +762,38 @@ def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-buyer transactions, revenue, quantity, first and last sale and active months."""
     return reports.buyer_activity(_silver_sales(spark, data_dir))
+
+
+# ---------------------------------------------------------------- questions across the layers
+
+
+def find_split_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and products whose revenue is split over spellings that differ in case or outer spaces."""
+    return insights.split_names(_silver_sales(spark, data_dir))
+
+
+def find_lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of customer comments that the lexicon and the language lists lack."""
+    return insights.lexicon_gaps(_scored_feedback(spark, data_dir, keep_lang=True), read_input(spark, data_dir, "lexicon_terms"),
+                                 read_input(spark, data_dir, "language_terms"))
+
+
+def find_stale_gold_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which dashboards showed outdated figures because a build step had failed."""
+    return insights.stale_gold_periods(read_input(spark, data_dir, "load_runs"))
+
+
+def find_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy together more often than chance."""
+    return insights.bought_together(_silver_sales(spark, data_dir))
+
+
+def attribute_feedback_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign product that each customer bought before giving feedback."""
+    return insights.attribute_to_purchases(_unscored_feedback(spark, data_dir), read_input(spark, data_dir, "campaign_links"),
+                                           _silver_sales(spark, data_dir))
+
+
+def compare_spending_after_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending in the 90 days before and after feedback, per campaign and sentiment."""
+    return insights.spending_after_feedback(silver_feedback(spark, data_dir), _silver_sales(spark, data_dir))

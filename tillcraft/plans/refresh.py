@@ -24,7 +24,7 @@ from tillcraft.plans.silver_feedback import unscored_silver_feedback
 from tillcraft.plans.silver_sales import build_silver_sales
 from tillcraft.schemas import LAYER_TABLES, TABLE_KEYS
 from tillcraft.sources.routing import file_kind
-from tillcraft.sources.store import LayerStore
+from tillcraft.sources.store import LayerStore, RuleBroken
 
 UNSCORED = {"sentiment_score": None, "sentiment_label": None}
 
@@ -115,6 +115,28 @@ def refresh_all(store: LayerStore, csv_lines: DataFrame, feedback_files: DataFra
     return out
 
 
+def write_checked(store: LayerStore, table: str, rows: DataFrame, at: datetime) -> tuple[int, int, bool, int]:
+    """Write a silver or gold table whole and log it: (candidate rows, violations, published, rows in the table afterwards).
+
+    A write that breaks a rule of the table is logged as FAILED and leaves the table as it was.
+    """
+    outcome = []
+
+    def build() -> int:
+        try:
+            count = store.replace(table, rows)
+            outcome.extend((count, 0, True))
+            return count
+        except RuleBroken as refused:
+            outcome.extend((refused.rows, sum(refused.violations.values()), False))
+            raise
+
+    log = run_step(store, table.split("_")[0], table, build, at).first()
+    if not outcome:
+        raise RuntimeError(log["error_message"])
+    return (*outcome, store.table(table).count())
+
+
 def table_digest(df: DataFrame) -> DataFrame:
     """(row_count, value_checksum) of a table: equal for equal rows in any order, repeats counted.
 

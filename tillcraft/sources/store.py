@@ -37,12 +37,12 @@ OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class RuleBroken(ValueError):
-    """A write would break NOT NULL or UNIQUE rules; ``violations`` counts the rows per rule."""
+    """A write of ``rows`` rows would break NOT NULL or UNIQUE rules; ``violations`` counts the rows per rule."""
 
-    def __init__(self, table: str, violations: dict[str, int]):
+    def __init__(self, table: str, violations: dict[str, int], rows: int):
         rules = ", ".join(f"{rule} ({count} rows)" for rule, count in sorted(violations.items()))
         super().__init__(f"{table} refuses the write: {rules}")
-        self.violations = violations
+        self.violations, self.rows = violations, rows
 
 
 class LayerStore:
@@ -137,16 +137,21 @@ class LayerStore:
     def _read(self, table: str, path: str) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.qualified(table)).schema).parquet(path)
 
-    def _audit(self, table: str, rows: DataFrame) -> None:
+    def _audit(self, table: str, rows: DataFrame, count: int) -> None:
         if table in schemas.NOT_NULL:
             broken = {r["rule"]: r["violations"] for r in merge.table_violations(rows, table).collect() if r["violations"]}
             if broken:
-                raise RuleBroken(table, broken)
+                raise RuleBroken(table, broken, count)
 
-    def _overwrite(self, table: str, rows: DataFrame) -> None:
-        """Put rows in place of the parts that they belong to."""
-        with session_setting(self.spark, OVERWRITE_MODE, "dynamic"):
-            rows.write.mode("overwrite").insertInto(self.qualified(table))
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+        """Add rows, or put them in place of the parts that they belong to.
+
+        The rows of a stream's batch have a session of their own: the setting must hold
+        there, and this store's session must look for the new files.
+        """
+        with session_setting(rows.sparkSession, OVERWRITE_MODE, "dynamic"):
+            rows.write.insertInto(self.qualified(table), overwrite=overwrite)
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def append(self, table: str, df: DataFrame, part: str | None = None) -> int:
         """Append rows; returns the number appended.
@@ -163,11 +168,11 @@ class LayerStore:
             key = schemas.TABLE_KEYS[table]
             same = reduce(lambda a, b: a & b, [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in key])
             known = others.alias("old").join(rows.select(*key).alias("new"), same, "left_semi")
-            self._audit(table, rows.unionByName(known))
-            self._overwrite(table, rows) if part else rows.write.insertInto(self.qualified(table))
+            self._audit(table, rows.unionByName(known), count)
+            self._insert(table, rows, overwrite=part is not None)
             return count
         rows, seen = self._counted(table, rows)
-        self._overwrite(table, rows) if part else rows.write.insertInto(self.qualified(table))
+        self._insert(table, rows, overwrite=part is not None)
         return int(seen.get["rows"])
 
     def replace_parts(self, table: str, df: DataFrame) -> int:
@@ -178,7 +183,7 @@ class LayerStore:
         """
         staged = f"{self.location}/{table}/staged-{uuid.uuid4().hex[:12]}"
         count = self._write(table, self._stored_form(table, df), staged)
-        self._overwrite(table, self._read(table, staged))
+        self._insert(table, self._read(table, staged), overwrite=True)
         return count
 
     def replace(self, table: str, df: DataFrame) -> int:
@@ -189,7 +194,7 @@ class LayerStore:
         """
         path = f"{self.location}/{table}/v{uuid.uuid4().hex[:12]}"
         count = self._write(table, self._stored_form(table, df), path)
-        self._audit(table, self._read(table, path))
+        self._audit(table, self._read(table, path), count)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(table))
         self._adopted.pop(table, None)
