@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillcraft import schemas
 from tillcraft.config import fresh_location, read_input
-from tillcraft.functions import money
+from tillcraft.functions import dates, money
 from tillcraft.functions.language import LanguageModel
 from tillcraft.operators import clean, merge
 from tillcraft.operators.paging import LOG_PAGE_MAX, number_all, page
@@ -702,9 +702,10 @@ def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feedback dates and run timestamps rendered as ISO text."""
-    feedback = read_input(spark, data_dir, "feedback_entries")
-    return feedback.select("id", F.date_format("feedback_date", "yyyy-MM-dd").alias("feedback_date"))
+    """Feedback dates and receipt times of pushed records rendered as ISO text."""
+    _, records = feedback_jobs.pushed_records(read_input(spark, data_dir, "feedback_posts"))
+    return records.select("post_id", "position", dates.iso_date(F.col("feedback_date")).alias("feedback_date"),
+                          dates.iso_timestamp(F.col("received_at")).alias("received_at"))
 
 
 def filter_unscored(spark: SparkSession, data_dir: str) -> DataFrame:

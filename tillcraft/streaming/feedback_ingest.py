@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillcraft.config import fresh_location, kept
+from tillcraft.config import kept
 from tillcraft.operators import merge
 from tillcraft.plans.feedback_jobs import ARRIVAL, numbered_by_arrival, pushed_records
 from tillcraft.plans.loads import FEEDBACK_KEY
@@ -62,7 +62,7 @@ class FeedbackIngest:
         Recent feedback is in bronze first then, and where a key was pushed more than once
         its latest quarter wins.  Calling it again with the same payloads adds nothing.
         """
-        spark, landing = self.store.spark, fresh_location(self.store.spark, "backlog")
+        spark, landing = self.store.spark, f"{self.store.location}/backlog"
         quarter = F.trunc("received_at", "quarter")
         quarters = [r[0] for r in posts.select(quarter.alias("q")).distinct().orderBy(F.desc("q")).collect()]
         for first_day in quarters:
