@@ -63,7 +63,6 @@ class Automaton:
             for symbol in spelled:
                 node = node.setdefault(symbol, {})
             node["" if spelled == label else WORD_END] = token
-        self.longest = max((len(x.removesuffix(WORD_END)) for x in vocabulary), default=0)
         for rank, (first, second) in enumerate(merges):
             self._add_gadget(rank, first, second)
 
@@ -143,28 +142,24 @@ class Automaton:
     def prefix_counts(self, word: str) -> list[int]:
         """Token count of ``word[:i]`` as a word of its own, for i from 1 to its length.
 
-        Dynamic programming from left to right: the accepted path to a position is
-        the path to one earlier position and one more arc.
+        Dynamic programming from left to right: every position has one accepted path,
+        and each arc that goes on from it ends a path to a later position.
         """
-        ids, longest = self.ids, self.longest
-        last, tokens, whole = [-1], [0], []
-        for end in range(1, len(word) + 1):
-            open_end = closed = None
-            for start in range(max(0, end - longest), end):
-                piece = word[start:end]
-                if open_end is None and last[start] is not None:
-                    token = ids.get(piece)
-                    if token is not None and (not start or self.has_arc(last[start], token)):
-                        open_end = token, tokens[start] + 1
-                if closed is None and last[start] is not None:
-                    token = ids.get(piece + WORD_END)
-                    if token is not None and (not start or self.has_arc(last[start], token)):
-                        closed = tokens[start] + 1
-                if open_end and closed:
+        n, arcs = len(word), self.arcs
+        last: list[int | None] = [-1] + [None] * n
+        tokens, whole = [0] * (n + 1), [0] * n
+        for start in range(n):
+            state, node, count = last[start], self.tree, tokens[start] + 1
+            for end in range(start, n):
+                node = node.get(word[end])
+                if node is None:
                     break
-            last.append(open_end[0])
-            tokens.append(open_end[1])
-            whole.append(closed)
+                token = node.get("")
+                if token is not None and last[end + 1] is None and (state < 0 or arcs.get((state, token)) or self.has_arc(state, token)):
+                    last[end + 1], tokens[end + 1] = token, count
+                token = node.get(WORD_END)
+                if token is not None and not whole[end] and (state < 0 or arcs.get((state, token)) or self.has_arc(state, token)):
+                    whole[end] = count
         return whole
 
 
@@ -202,6 +197,7 @@ class WordTokenizer:
         self.symbols = dict(enumerate(byte_symbols()))
         self.pieces = WordMemory(lambda piece: self.automaton.segment(self._spell(piece)))
         self.packed = WordMemory(self._pack)
+        self.piece_counts = WordMemory(self.automaton.prefix_counts)
         self.counts = WordMemory(self._count_prefixes)
 
     def compose(self, text: str) -> str:
@@ -245,6 +241,8 @@ class WordTokenizer:
 
     def _count_prefixes(self, word: str) -> array:
         """Token counts of ``word[:1]``, ``word[:2]`` and so on."""
+        if word.isascii() and word.isalpha():
+            return array("I", self.piece_counts[word.lower()])
         counts, base, before = array("I"), 0, ""
         for part in self._parts(word):
             if part in self.special:
@@ -264,14 +262,14 @@ class WordTokenizer:
         low = lower(part)
         for piece in PIECES.findall(low):
             spelled = self._spell(piece)
-            found = self.automaton.prefix_counts(spelled)
+            found = self.piece_counts[spelled]
             if len(spelled) != len(piece):
                 ends = np.cumsum([len(c.encode()) for c in piece]) - 1
                 found = [found[i] for i in ends]
             if piece[0] == "'" and piece[-1].isalpha():
                 # A contraction cut short is an apostrophe and letters of their own.
                 for cut in range(1, len(piece)):
-                    found[cut - 1] = sum(self.automaton.prefix_counts(x)[-1] for x in PIECES.findall(piece[:cut]))
+                    found[cut - 1] = sum(self.piece_counts[x][-1] for x in PIECES.findall(piece[:cut]))
             counts += [base + n for n in found]
             base = counts[-1]
         if len(low) != len(part):
@@ -293,10 +291,14 @@ class WordTokenizer:
         return counts
 
     def budget(self, text: str, limit: int) -> tuple[int, int]:
-        """(token count of the text, longest prefix in characters with ``limit`` tokens at most)."""
+        """(token count of the text, longest prefix in characters with ``limit`` tokens at most).
+
+        Both are read from the prefix counts of its words; nothing is encoded.
+        """
         composed = self.compose(text)
         words = self.words(composed)
-        ends = np.cumsum(np.fromiter(map(len, map(self.packed.__getitem__, words)), np.int64, len(words)) // 4)
+        tables = list(map(self.counts.__getitem__, words))
+        ends = np.cumsum(np.fromiter((table[-1] for table in tables), np.int64, len(words)))
         total = int(ends[-1]) if words else 0
         if total <= limit:
             return total, len(composed)
@@ -306,7 +308,7 @@ class WordTokenizer:
             at = composed.index(word, at) + len(word)
         start = composed.index(words[over], at)
         left = limit - (int(ends[over - 1]) if over else 0)
-        fits = [i for i, n in enumerate(self.counts[words[over]], 1) if n <= left]
+        fits = [i for i, n in enumerate(tables[over], 1) if n <= left]
         return total, start + (fits[-1] if fits else 0)
 
 

@@ -61,8 +61,9 @@ def token_budget(df: DataFrame, vocabulary: str, limit: int, text: str = "text")
     """``df`` with ``n_tokens``, and with ``n_chars_within``: how many characters of
     the composed text can stay if it may have ``limit`` tokens at most.
 
-    Counts are kept for the prefixes that end with a word; the word that crosses
-    the limit is looked up in its own table of prefix counts.
+    Every word has a table with the exact count at each of its prefixes.  Their last
+    entries give the counts at the ends of words, and the table of the word that
+    crosses the limit says where the text has to stop; nothing is encoded.
     """
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = tokenizer(vocabulary)
