@@ -37,7 +37,7 @@ def test_tokens_match_the_library(spark):
     samples = [None, *("".join(r.choices(PARTS, k=r.randint(0, 12))) for _ in range(300))]
     vocabulary = tokens.read_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(samples)], "n int, text string, ids string")
+    df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(samples)], "n int, text string, IDS string")
     rows = tokens.prefix_token_counts(tokens.decode(tokens.encode(df, vocabulary), vocabulary), vocabulary).collect()
     budgets = {x.n: x for x in tokens.token_budget(df, vocabulary, 4).collect()}
     for row in rows:
@@ -130,13 +130,29 @@ def test_toxicity_on_held_out_texts(spark):
     def text(toxic):
         return " ".join(r.choices(plain, k=60) + (r.choices(rude, k=3) if toxic else []))
     labels = np.array([i % 5 == 0 for i in range(600)]).astype(int)
-    model = toxicity.fit([text(y) for y in labels], labels)
+    texts = [text(y) for y in labels]
+    model = toxicity.fit(texts, labels)
     held = spark.createDataFrame([(i % 2, text(i % 2)) for i in range(100)] + [(0, None), (0, "")], "toxic int, text string")
     rows = toxicity.score(held, model).collect()
     assert all((row.score >= 0.5) == row.toxic and 0 <= row.score <= 1 for row in rows)
     assert len(toxicity.fit([], np.array([], int)).voters) == 0
 
 
+def test_votes_alone_tell_wrong_labels():
+    """Made-up votes of five voters: the label model never sees a label and finds the classes and the weak voter."""
+    random_ = np.random.default_rng(2)
+    truth = random_.random(4000) < 0.2
+    accuracy = np.array([0.95, 0.9, 0.9, 0.85, 0.6])
+    votes = np.where(random_.random((4000, 5)) < accuracy, truth[:, None], ~truth[:, None]).astype(float)
+    votes[:, 4] *= random_.random(4000) < 0.5
+    posterior, accuracies, correlations = toxicity.label_model(votes)
+    assert ((posterior > 0.5) == truth).mean() > 0.97 and accuracies[:3].min() > 0.85 > 0.8 > accuracies[4]
+    copied = toxicity.label_model(np.column_stack([votes, votes[:, 3]]))[2]
+    assert copied[3, 5] > 0.9 and copied[3, 5] == (copied - 2 * np.eye(6)).max()
+    odds, labels = np.array([-3.0, -1.0, 2.0, 5.0]), np.array([0, 0, 0, 1])
+    assert toxicity.best_cut(odds, labels) == 3.5
+
+
 # Names that operators use for columns of their own.
 CLASHING = ["place", "text_sum", "Spans", "chance", "rate", "copies", "distribution", "mixed_source", "reference_lang", "n_words", "fingerprint", "first", "text_"]
 

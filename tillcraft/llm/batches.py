@@ -22,10 +22,11 @@ def with_columns(df: DataFrame, adds: str, reads: list[str],
 
     ``compute`` gets one Arrow array for each column in ``reads`` and returns one
     for each added column.  Other columns pass through; an input column that has
-    the name of an added one is replaced.
+    the name of an added one, in upper or lower case, is replaced.
     """
     added = StructType.fromDDL(adds)
-    kept = [f for f in df.schema.fields if f.name not in added.names]
+    replaced = {name.lower() for name in added.names}
+    kept = [f for f in df.schema.fields if f.name.lower() not in replaced]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(start, AT_ONCE) for b in batches for start in range(0, len(b), AT_ONCE)):

@@ -1,8 +1,12 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look for one word or word beginning each; the labels at hand are one
-more voter.  A generative model estimates how accurate the voters are and which of them
-fire together, and a linear classifier learns from its posterior labels.
+Many weak voters look at a text.  Lexicon voters look for one word or word beginning
+each: insults that are given, and beginnings that labelled documents suggest, for
+languages without a list.  Pattern voters look for how such words are used.  A
+generative model sees nothing but the votes: it estimates how accurate the voters are
+and which of them fire together.  A linear classifier learns from its posterior labels.
+The labels at hand have no vote there; they choose the score above which a text counts
+as toxic.
 """
 
 from __future__ import annotations
@@ -30,11 +34,19 @@ MARKS = ".,;:!?\"'()[]"
 MIN_SUPPORT = 5
 MIN_PRECISION = 0.7
 MAX_VOTERS = 300
-LABEL_ERROR = 0.01
+
+# Common English insults.
+INSULTS = ["clown", "coward", "disgusting", "filthy", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid",
+           "trash", "vermin", "worthless"]
+# Pattern voters: so many words of the lexicon in a text, and so many different ones.
+USES, KINDS = (2, 4), (2, 3)
 
 
 class Model(NamedTuple):
-    """Voters as (word beginning, occurrences it takes), and the classifier over log counts."""
+    """Lexicon voters as (word beginning, occurrences it takes), and the classifier over log counts.
+
+    ``accuracies`` and ``correlations`` are those of the lexicon voters, then the pattern voters.
+    """
 
     voters: list[tuple[str, int]]
     accuracies: np.ndarray
@@ -101,17 +113,24 @@ def matcher(terms: list[str]) -> WordMemory:
     return WordMemory(lambda word: [places[b] for b in beginnings(word) if b in places])
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(posterior probability of the positive class, accuracies, correlations).
+def cast_votes(counts: np.ndarray, terms: list[str], voters: list[tuple[str, int]]) -> np.ndarray:
+    """Whether each voter fires for each text (lexicon voters first), from how often terms occur in it."""
+    place = {term: number for number, term in enumerate(terms)}
+    uses, kinds = counts.sum(axis=1), (counts > 0).sum(axis=1)
+    return np.column_stack([*(counts[:, place[term]] >= least for term, least in voters), *(uses >= n for n in USES),
+                            *(kinds >= n for n in KINDS)]).astype(float)
+
+
+def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(posterior probability of the positive class, accuracies, correlations), from votes alone.
 
-    The given labels count as one more voter, right in all but ``LABEL_ERROR`` of cases.
     Each voter fires with one probability in either class; expectation maximisation
-    finds them.  Voters that still fire together within a class are correlated: their
-    evidence is shared out among them, so that near copies do not count twice.
+    finds them, starting from the texts that any voter fires for.  Voters that still fire
+    together within a class are correlated: their evidence is shared out among them, so
+    that near copies do not count twice.
     """
     n, voters = votes.shape
-    given = np.where(labels == 1, 1, -1) * np.log((1 - LABEL_ERROR) / LABEL_ERROR)
-    posterior = 1 / (1 + np.exp(-given))
+    posterior = np.where(votes.any(axis=1), 0.9, 0.02)
     share, correlations = np.ones(voters), np.eye(voters)
     fires = np.zeros((2, voters))
     for step in range(rounds):
@@ -125,12 +144,22 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tupl
             share = 1 / np.clip(correlations, 0, None).sum(0).clip(1)
         log = np.log(fires), np.log(1 - fires)
         odds = votes @ (share * (log[0][1] - log[0][0])) + (1 - votes) @ (share * (log[1][1] - log[1][0]))
-        posterior = 1 / (1 + np.exp(-np.clip(odds + given + np.log(prior / (1 - prior)), -30, 30)))
+        posterior = 1 / (1 + np.exp(-np.clip(odds + np.log(prior / (1 - prior)), -30, 30)))
     prior = posterior.mean()
     accuracies = prior * fires[1] + (1 - prior) * (1 - fires[0])
     return posterior, accuracies, correlations
 
 
+def best_cut(odds: np.ndarray, labels: np.ndarray) -> float:
+    """The odds above which texts agree best with their labels; in the middle of the best stretch."""
+    order = np.argsort(odds)
+    odds, labels = odds[order], labels[order]
+    right = np.concatenate([[labels.sum()], labels.sum() + np.cumsum(1 - 2 * labels)])
+    best = np.flatnonzero(right == right.max())
+    at = int(best[len(best) // 2])
+    return float((odds[max(at - 1, 0)] + odds[min(at, len(odds) - 1)]) / 2)
+
+
 def fit_classifier(features: np.ndarray, targets: np.ndarray, penalty: float = 0.1, steps: int = 25) -> np.ndarray:
     """Weights (the last one is the bias) of a ridge logistic regression on soft labels, by Newton steps."""
     table = np.column_stack([features, np.ones(len(features))])
@@ -146,24 +175,24 @@ def fit_classifier(features: np.ndarray, targets: np.ndarray, penalty: float = 0
 
 
 def fit(texts: list[str], labels: np.ndarray) -> Model:
-    """Voters from labelled texts, then label model and classifier.
+    """Voters, then label model, classifier and threshold.
 
-    Without any voter the model scores every text with the share of toxic labels.
+    If no voter fires for any text, the model scores every text with the share of toxic labels.
     """
     single = without_copies(texts)
     texts, labels = [texts[i] for i in single], labels[single]
-    voters = find_voters(texts, labels)
+    suggested = find_voters(texts, labels)
+    voters = [(f"{word}$", 1) for word in INSULTS] + [v for v in suggested if v[0].removesuffix("$") not in INSULTS]
     terms = sorted({term for term, _ in voters})
-    if not voters:
+    known = matcher(terms)
+    counts = np.array([count_terms(text, known, len(terms)) for text in texts]).reshape(len(texts), len(terms))
+    if not counts.any():
         share = (float(labels.sum()) + 0.5) / (len(labels) + 1) if len(labels) else 0.01
         return Model([], np.empty(0), np.empty((0, 0)), [], np.empty(0), float(np.log(share / (1 - share))))
-    known = matcher(terms)
-    counts = np.array([count_terms(text, known, len(terms)) for text in texts])
-    place = {term: number for number, term in enumerate(terms)}
-    votes = np.column_stack([counts[:, place[term]] >= least for term, least in voters]).astype(float)
-    posterior, accuracies, correlations = label_model(votes, labels)
+    posterior, accuracies, correlations = label_model(cast_votes(counts, terms, voters))
     weights = fit_classifier(np.log1p(counts), posterior)
-    return Model(voters, accuracies, correlations, terms, weights[:-1], float(weights[-1]))
+    cut = best_cut(np.log1p(counts) @ weights[:-1] + weights[-1], labels)
+    return Model(voters, accuracies, correlations, terms, weights[:-1], float(weights[-1]) - cut)
 
 
 def fit_on_sample(documents: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id",
