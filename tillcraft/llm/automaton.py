@@ -139,26 +139,34 @@ class Automaton:
                 dead.add(ends.pop())
                 state = path[-1] if path else -1
 
+    @functools.cached_property
+    def labels_from(self) -> dict:
+        """The tree of arc labels: for each symbol the tree below it, the token that ends there
+        inside a word, and the one that ends there at a word's end."""
+        def compiled(node: dict) -> dict:
+            return {symbol: (compiled(below), below.get(""), below.get(WORD_END))
+                    for symbol, below in node.items() if symbol not in ("", WORD_END)}
+        return compiled(self.tree)
+
     def prefix_counts(self, word: str) -> list[int]:
         """Token count of ``word[:i]`` as a word of its own, for i from 1 to its length.
 
         Dynamic programming from left to right: every position has one accepted path,
         and each arc that goes on from it ends a path to a later position.
         """
-        n, arcs = len(word), self.arcs
+        n, arcs, root = len(word), self.arcs, self.labels_from
         last: list[int | None] = [-1] + [None] * n
         tokens, whole = [0] * (n + 1), [0] * n
         for start in range(n):
-            state, node, count = last[start], self.tree, tokens[start] + 1
+            state, below, count = last[start], root, tokens[start] + 1
             for end in range(start, n):
-                node = node.get(word[end])
+                node = below.get(word[end])
                 if node is None:
                     break
-                token = node.get("")
+                below, token, final = node
                 if token is not None and last[end + 1] is None and (state < 0 or arcs.get((state, token)) or self.has_arc(state, token)):
                     last[end + 1], tokens[end + 1] = token, count
-                token = node.get(WORD_END)
-                if token is not None and not whole[end] and (state < 0 or arcs.get((state, token)) or self.has_arc(state, token)):
+                if final is not None and not whole[end] and (state < 0 or arcs.get((state, final)) or self.has_arc(state, final)):
                     whole[end] = count
         return whole
 
@@ -241,9 +249,14 @@ class WordTokenizer:
 
     def _count_prefixes(self, word: str) -> array:
         """Token counts of ``word[:1]``, ``word[:2]`` and so on."""
-        if word.isascii() and word.isalpha():
-            return array("I", self.piece_counts[word.lower()])
         counts, base, before = array("I"), 0, ""
+        if word.isascii() and word.isprintable() and "'" not in word and "<|" not in word:
+            # Each character is one symbol here.
+            for piece in PIECES.findall(word.lower()):
+                found = self.piece_counts[piece]
+                counts.extend([base + n for n in found] if base else found)
+                base = counts[-1]
+            return counts
         for part in self._parts(word):
             if part in self.special:
                 # Cut short, the special string is ordinary text that runs on from what precedes it.
