@@ -34,7 +34,7 @@ SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 # Entries of the per-process word memories; a full memory starts again from empty.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
 
 
