@@ -101,6 +101,12 @@ def test_repeated_substrings(documents, texts):
     assert suffixes.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_more_text_is_sorted_in_more_buckets(spark):
+    texts = spark.createDataFrame([("é" * 50,)] * 90 + [(None,)] * 10, "text string")
+    assert suffixes.bucket_count(texts, "text", bucket_bytes=100) == 90
+    assert suffixes.bucket_count(texts.limit(0), "text") == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_quality_counts(documents, texts):
     rows = {r.doc_id: r for r in quality.judge(documents).where("doc_id is not null").collect()}
     for doc_id, text in texts:

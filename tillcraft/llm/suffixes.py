@@ -32,6 +32,10 @@ SKETCH_ROWS, SKETCH_BITS = 2, 27
 SPLITTER_DOCUMENTS = 2_000
 LEADING = 32
 
+# Bytes of text whose suffixes one bucket sorts.  They are sorted in memory and take many
+# times as much there, so a longer corpus gets more buckets, not larger ones.
+BUCKET_BYTES = 4 << 20
+
 DECIDED = ["place", "text", "start", "size", "anchor", "window"]
 
 # A random number for each byte value (splitmix64 of 1 to 256).
@@ -168,11 +172,17 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wi
     return apart(df, [text, doc_id], lambda documents: _cut(documents, text, doc_id, window))
 
 
+def bucket_count(df: DataFrame, text: str, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """How many buckets the suffixes of ``text`` are dealt to."""
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
+
+
 def _cut(df: DataFrame, text: str, doc_id: str, window: int) -> DataFrame:
     gram = max(1, int(window * GRAM_SHARE))
     documents = windows.with_place(df, doc_id, text).withColumn("text_", F.col(text))
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(df, text)
 
     def chunks(texts: pa.Array) -> Iterator[windows.Chunk]:
         return windows.chunks(map(byte_hashes, texts_of(texts)), window)
