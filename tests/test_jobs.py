@@ -195,3 +195,17 @@ def test_backfill_by_day_ends_like_one_ordered_load(spark, sf0001):
                        if None in (r["username"], r["campaign_id"], r["feedback_date"]))
     assert got_keyed == model
     assert got_loose == sorted(c or "" for c in loose)
+
+
+def test_backfill_takes_a_day_without_records(spark, sf0001):
+    from datetime import date, datetime
+
+    from tillcraft.plans import feedback_jobs
+    # Made up for the test: a whole file, and the next day a cut and an empty one.
+    whole = '[{"username": "new", "feedback_date": "2024-01-02", "campaign_id": "new", "comment": "good"}]'
+    files = spark.createDataFrame([("feedback_1.json", datetime(2024, 1, 1), whole), ("feedback_2.json", datetime(2024, 1, 2), "[{"),
+                                   ("feedback_3.json", datetime(2024, 1, 2), "[]")], "file_name string, landed_at timestamp_ntz, body string")
+    report = feedback_jobs.backfill_by_landing_day(jobs._seeded_store(spark, sf0001), files, jobs.scorer(spark, sf0001))
+    first, second = sorted(tuple(r) for r in report.collect())
+    assert first[:-1] == (date(2024, 1, 1), 1, 0, 1, 0)
+    assert second == (date(2024, 1, 2), 2, 1, 0, 0, first[-1])
