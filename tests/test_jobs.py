@@ -209,3 +209,13 @@ def test_backfill_takes_a_day_without_records(spark, sf0001):
     first, second = sorted(tuple(r) for r in report.collect())
     assert first[:-1] == (date(2024, 1, 1), 1, 0, 1, 0)
     assert second == (date(2024, 1, 2), 2, 1, 0, 0, first[-1])
+
+
+def test_only_missing_scores_are_filled_in_one_pass(spark, sf0001):
+    from tillcraft.plans import refresh
+    silver = spark.createDataFrame([(1, "good", None, None), (2, "good", "0.1", "old"), (3, None, None, None)],
+                                   "source_id int, comment string, sentiment_score string, sentiment_label string")
+    filled = refresh.with_missing_scores(silver, jobs.scorer(spark, sf0001))
+    got = {r["source_id"]: (r["comment"], r["sentiment_label"]) for r in filled.collect()}
+    assert got == {1: ("good", "positive"), 2: ("good", "old"), 3: (None, None)}
+    assert filled.columns == silver.columns
